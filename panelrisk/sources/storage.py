@@ -1,0 +1,104 @@
+"""Paths on whatever file system Spark is set up for, and the cluster's shared working folder."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from contextlib import closing
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Location:
+    """A file or folder, reached through Hadoop so that local, HDFS and object paths all work."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+    @cached_property
+    def _path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def children(self) -> list[str]:
+        """The sorted names in this folder, without the hidden ones that Spark also skips."""
+        if not self.is_folder():
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def fingerprint(self) -> list[int] | None:
+        """Bytes, files and time of the last write, or None if nothing is there."""
+        if not self.exists():
+            return None
+        # Object stores keep no time for a folder, but they do for the marker of a Spark write.
+        marker = self / "_SUCCESS"
+        stamped = marker if self.is_folder() and marker.exists() else self
+        content = self._files.getContentSummary(self._path)
+        written = self._files.getFileStatus(stamped._path).getModificationTime()
+        return [content.getLength(), content.getFileCount(), written]
+
+    def first_line(self, encoding: str = "UTF-8") -> str:
+        """The first line of a text file, without its line end."""
+        text = self._java("java.io.InputStreamReader")(self._files.open(self._path), encoding)
+        with closing(self._java("java.io.BufferedReader")(text)) as reader:
+            return reader.readLine() or ""
+
+    def write_line(self, line: str) -> None:
+        """Make this a file that holds one line of UTF-8 text."""
+        with closing(self._files.create(self._path, True)) as stream:
+            stream.write(f"{line}\n".encode())
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that must still be free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="panelrisk-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, safe from the loss of executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
