@@ -5,6 +5,9 @@ Spark sorts NaN above every number, so a single one that leaked out would head a
 
 from __future__ import annotations
 
+# Below the logarithm of the smallest positive double.
+_LOG_OF_ZERO = -746
+
 
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite."""
@@ -29,11 +32,16 @@ def logistic(log_odds: str) -> str:
 
 
 def magnitude_cell(value: str, resolution: int) -> str:
-    """Snap a number to a logarithmic grid with ``resolution`` cells per factor of e.
+    """The number of a value's cell on a logarithmic grid with ``resolution`` cells per factor of e.
 
-    The map never reverses the order of two numbers, and all doubles together fall into fewer than
-    3,000 x ``resolution`` cells. Counts per cell are therefore a histogram of bounded size that
-    needs no knowledge of the range and does not depend on the order of the rows.
+    Cells rise with the values, and all doubles together fall into fewer than 3,000 x ``resolution``
+    of them. Counts per cell are therefore a histogram of bounded size that needs no knowledge of
+    the range and does not depend on the order of the rows.
     """
-    magnitude = f"exp(rint(ln(abs({value})) * {resolution}) / {resolution})"
-    return f"CASE WHEN {value} = 0 THEN 0D ELSE signum({value}) * {magnitude} END"
+    distance = f"rint((ln(abs({value})) - {_LOG_OF_ZERO}) * {resolution})"
+    return f"if({value} = 0, 0, int(signum({value}) * {distance}))"
+
+
+def cell_centre(cell: str, resolution: int) -> str:
+    """The value in the middle of a ``magnitude_cell``."""
+    return f"(signum({cell}) * exp(abs({cell}) / {resolution} + {_LOG_OF_ZERO}))"

@@ -7,7 +7,7 @@ from panelrisk.functions.sql import only_if
 
 # A plain cast would also accept '1d', '12f', '0x1p3' and 'Infinity'.
 DECIMAL_TEXT = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-INTEGER_TEXT = r"^[0-9]++\z"
+INTEGER_TEXT = r"^-?[0-9]++\z"
 MONTH_DAY_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 # Years outside this span are placeholders, such as 12/31/9999.

@@ -34,9 +34,14 @@ def array_of(values: Iterable[Constant]) -> str:
     return f"array({', '.join(map(literal, values))})"
 
 
+def is_in(value: str, choices: Iterable[Constant]) -> str:
+    """SQL's ``IN``, for filters; it reaches the scan."""
+    return f"{value} IN ({', '.join(map(literal, choices))})"
+
+
 def is_one_of(value: str, choices: Iterable[Constant]) -> str:
     """Like ``IN``, but false instead of null for a null value."""
-    return f"coalesce({value} IN ({', '.join(map(literal, choices))}), false)"
+    return f"({' OR '.join(f'{value} <=> {literal(choice)}' for choice in choices)})"
 
 
 def only_if(condition: str, value: str) -> str:

@@ -6,43 +6,64 @@ reduced before the shuffle, and the same expressions serve batch and streaming q
 
 from __future__ import annotations
 
-from panelrisk.functions.numeric import finite, safe_ratio
+from typing import NamedTuple
+
+from panelrisk.functions.numeric import safe_ratio
 from panelrisk.functions.sql import only_if
 
 
-def _where_known(value: str, other: str) -> str:
-    return only_if(f"{value} IS NOT NULL", other)
+class Summary(NamedTuple):
+    """What one row says about a measure. The row is one observation or stands for many."""
+
+    first: str
+    last: str
+    low: str
+    high: str
+    total: str
+    size: str
+
+    @classmethod
+    def of_value(cls, value: str) -> Summary:
+        """A single observation, which may be null."""
+        return cls(value, value, value, value, value, f"if({value} IS NULL, 0D, 1D)")
+
+    @classmethod
+    def of_group(cls, value: str, order: str) -> Summary:
+        """The aggregates that condense a group of observations into one row."""
+        ends = earliest(value, order), latest(value, order)
+        extremes = f"min({value})", f"max({value})"
+        return cls(*ends, *extremes, f"sum({value})", f"double(count({value}))")
 
 
 def earliest(value: str, order: str) -> str:
     """The non-null value that comes first in the order."""
-    return f"min_by({value}, {_where_known(value, order)})"
+    return f"min_by({value}, {only_if(f'{value} IS NOT NULL', order)})"
 
 
 def latest(value: str, order: str) -> str:
     """The non-null value that comes last in the order."""
-    return f"max_by({value}, {_where_known(value, order)})"
+    return f"max_by({value}, {only_if(f'{value} IS NOT NULL', order)})"
 
 
-def mean(value: str) -> str:
+def mean(measure: Summary) -> str:
     """The mean, or null without values."""
-    return finite(f"avg({value})")
+    return safe_ratio(f"sum({measure.total})", f"sum({measure.size})")
 
 
-def slope(value: str, time: str) -> str:
+def slope(measure: Summary, time: str) -> str:
     """Least-squares slope against time: null below two distinct times, exactly 0 if constant.
 
-    ``time`` should be a small whole number, such as years before the as-of year. The sums are then
+    ``time`` should be a small whole number, such as years from the as-of year. The sums are then
     exact for whole amounts, whereas ``regr_slope`` leaves noise that varies with the row order.
     """
-    x = _where_known(value, f"double({time})")
-    spread = f"(count({value}) * sum({x} * {x}) - sum({x}) * sum({x}))"
-    joint = f"(count({value}) * sum({x} * {value}) - sum({x}) * sum({value}))"
-    fitted = f"if(min({value}) = max({value}), 0D, {safe_ratio(joint, spread)})"
-    return only_if(f"{spread} > 0", fitted)
+    n, y = f"sum({measure.size})", f"sum({measure.total})"
+    x, xy = f"sum({measure.size} * {time})", f"sum({measure.total} * {time})"
+    spread = f"({n} * sum({measure.size} * {time} * {time}) - {x} * {x})"
+    fitted = safe_ratio(f"{n} * {xy} - {x} * {y}", spread)
+    return only_if(f"{spread} > 0", f"if(min({measure.low}) = max({measure.high}), 0D, {fitted})")
 
 
-def relative_change(value: str, order: str) -> str:
+def relative_change(measure: Summary, order: str) -> str:
     """(last - first) / |first| as a fraction: null below two values or if the first is 0."""
-    first, last = earliest(value, order), latest(value, order)
-    return only_if(f"count({value}) > 1", safe_ratio(f"{last} - {first}", f"abs({first})"))
+    first, last = earliest(measure.first, order), latest(measure.last, order)
+    return only_if(f"sum({measure.size}) > 1", safe_ratio(f"{last} - {first}", f"abs({first})"))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelrisk.functions.sql import columns
+from panelrisk.operators.cohorts import AS_OF
 from panelrisk.plans import audits, coverage, directory, enrollment, features, finance, labels
 from panelrisk.plans.study import LABEL, STUDY, Study
 from panelrisk.sources.raw_files import RawFolder
@@ -22,6 +23,14 @@ MODEL_READY_PANEL = "model_ready_panel"
 LABELED_PANEL = "labeled_panel"
 TRAINING_MATRIX = "training_matrix"
 INFERENCE_MATRIX = "inference_matrix"
+TABLES = (
+    FINANCE_PANEL,
+    ENROLLMENT_PANEL,
+    MODEL_READY_PANEL,
+    LABELED_PANEL,
+    TRAINING_MATRIX,
+    INFERENCE_MATRIX,
+)
 
 PANEL_ORDER = ("unitid", "survey_year", "line_id")
 
@@ -107,3 +116,10 @@ def read_matrices(workspace: Workspace) -> DataFrame:
     """Both stored matrices as one; the label is null in the rows of the inference matrix."""
     training, inference = workspace.read(TRAINING_MATRIX), workspace.read(INFERENCE_MATRIX)
     return training.unionByName(inference, allowMissingColumns=True)
+
+
+def export_table(workspace: Workspace, name: str, table: DataFrame) -> DataFrame:
+    """Write a panel or matrix as ``<name>_csv`` by institution and year; return it as reloaded."""
+    order = [key for key in (*PANEL_ORDER, AS_OF) if key in table.columns]
+    workspace.export(f"{name}_csv", table, order)
+    return workspace.read_export(f"{name}_csv", table.schema)

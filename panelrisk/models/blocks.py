@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
-from panelrisk.functions.sql import array_of
+from panelrisk.functions.sql import array_of, is_in
 from panelrisk.models.scoring import feature_array, to_matrix
 from panelrisk.operators.folds import training_sets
 from panelrisk.sources.storage import materialize
@@ -127,7 +127,7 @@ class Blocks:
         """One pass. Per fit, ``conclude(fit, total)`` of the sum of ``measure(fit, block)``."""
         parts, count = self.stored, self.per_fit
         if fits is not None:
-            parts = parts.where(f"array_contains({array_of(fits)}, fit)")
+            parts = parts.where(is_in("fit", fits))
         if count == 1:
             parts = _mapped(parts, lambda fit, block: conclude(fit, measure(fit, block)))
         else:

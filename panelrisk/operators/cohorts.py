@@ -26,21 +26,17 @@ class Panel:
         return f"struct({self.year}, {self.sequence})" if self.sequence else self.year
 
 
-def presence(panel: Panel, as_of_years: Sequence[int]) -> dict[str, str]:
-    """Aggregates per entity: ``last_year``, and ``present_in``, its as-of years with a row.
-
-    ``present_in`` holds a null for each other as-of year.
-    """
-    years = ", ".join(only_if(f"bool_or({panel.year} = {year})", str(year)) for year in as_of_years)
-    return {"last_year": f"max({panel.year})", "present_in": f"CAST(array({years}) AS ARRAY<INT>)"}
-
-
 def entity_history(
     rows: DataFrame, panel: Panel, as_of_years: Sequence[int] = (), **aggregates: str
 ) -> DataFrame:
-    """One row per non-null entity with its ``presence`` and any further aggregates."""
+    """One row per non-null entity with ``last_year``, ``present_in`` and any further aggregates.
+
+    ``present_in`` lists the as-of years in which the entity has a row, with a null for each other.
+    """
+    years = ", ".join(only_if(f"bool_or({panel.year} = {year})", str(year)) for year in as_of_years)
+    presence = {"last_year": f"max({panel.year})", "present_in": f"array({years})::ARRAY<INT>"}
     known = rows.where(f"{panel.entity} IS NOT NULL")
-    return known.groupBy(panel.entity).agg(*columns(**presence(panel, as_of_years), **aggregates))
+    return known.groupBy(panel.entity).agg(*columns(**presence, **aggregates))
 
 
 def exit_year(has_left: str, exit_date: str = "date(NULL)") -> str:

@@ -1,57 +1,89 @@
 """Features of the calendar years that lead up to, and include, an as-of year.
 
-Each row is sent to the as-of years whose window it falls into, and one aggregation then serves all
-cohorts. No range join is needed, and rows outside every window are dropped in the scan.
+The rows are condensed to one per entity and year, which leaves no entity large. Each of those is
+sent to the as-of years whose window it falls into, and one aggregation then serves all cohorts. No
+range join is needed, and years outside every window are dropped in the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from panelrisk.functions import trends
-from panelrisk.functions.sql import array_of, columns, derive
+from panelrisk.functions.sql import array_of, columns, derive, is_in
+from panelrisk.functions.trends import Summary
 from panelrisk.operators.cohorts import AS_OF, Panel
 
 
+def _condensed_columns(measure: str) -> Summary:
+    return Summary(*(f"_{measure}_{part}" for part in Summary._fields))
+
+
 @dataclass(frozen=True)
 class LookBack:
-    """Which statistics to take of which measures, over a window of ``years`` years."""
+    """Which statistics to take of which measures, over a window of ``years`` years.
+
+    A panel without a ``sequence`` must have at most one row per entity and year.
+    """
 
     panel: Panel
     last: tuple[str, ...] = ()
     mean: tuple[str, ...] = ()
     trend: tuple[str, ...] = ()
+    count: tuple[str, ...] = ()
     years: int = 3
 
     @property
-    def features(self) -> dict[str, str]:
-        """The aggregate behind each feature name, in output order."""
-        order, time = self.panel.chronology, f"{self.panel.year} - {AS_OF}"
-        return {
-            **{f"{m}__last": trends.latest(m, order) for m in self.last},
-            **{f"{m}__mean{self.years}": trends.mean(m) for m in self.mean},
-            **{f"{m}__slope": trends.slope(m, time) for m in self.trend},
-            **{f"{m}__pct{self.years}": trends.relative_change(m, order) for m in self.trend},
-        }
+    def features(self) -> tuple[str, ...]:
+        """The names of the features, in output order."""
+        return tuple(self._aggregates(Summary.of_value, self.panel.year))
 
-    def as_of(self, rows: DataFrame, as_of_years: Sequence[int], **aggregates: str) -> DataFrame:
-        """The features, and any further aggregates, per entity and as-of year with rows in view."""
-        in_view = sorted({year - age for year in as_of_years for age in range(self.years)})
-        spread = self._spread(rows.where(rows[self.panel.year].isin(in_view)))
-        return self._summarize(spread.where(spread[AS_OF].isin(list(as_of_years))), aggregates)
+    def windows(self, rows: DataFrame, as_of_years: Sequence[int] | None = None) -> DataFrame:
+        """One row per entity and as-of year (by default, any year) that has rows in its window.
 
-    def trailing(self, rows: DataFrame, **aggregates: str) -> DataFrame:
-        """The same for every year in which the entity has a row."""
-        present = f"bool_or({self.panel.year} = {AS_OF})"
-        summary = self._summarize(self._spread(rows), {**aggregates, "_present": present})
-        return summary.where("_present").drop("_present")
+        Beside the features it has ``window_rows`` and ``last_year``, the latest year among them.
+        """
+        panel = self.panel
+        if as_of_years is not None:
+            in_view = {year - age for year in as_of_years for age in range(self.years)}
+            rows = rows.where(is_in(panel.year, sorted(in_view)))
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        aged = derive(rows, _age=f"explode({array_of(range(self.years))})")
-        return derive(aged, **{AS_OF: f"{self.panel.year} + _age"})
+        # A stream allows only one aggregation without a watermark, so it is not condensed.
+        summary, order, window_rows = Summary.of_value, panel.chronology, "count(*)"
+        if not rows.isStreaming:
+            if panel.sequence:
+                rows = self._condense(rows)
+                summary, order, window_rows = _condensed_columns, panel.year, "sum(_rows)"
+            rows = rows.repartition(panel.entity)
 
-    def _summarize(self, spread: DataFrame, aggregates: dict[str, str]) -> DataFrame:
-        return spread.groupBy(self.panel.entity, AS_OF).agg(*columns(**self.features, **aggregates))
+        offsets = derive(rows, _offset=f"explode({array_of(range(1 - self.years, 1))})")
+        spread = derive(offsets, **{AS_OF: f"{panel.year} - _offset"})
+        if as_of_years is not None:
+            spread = spread.where(is_in(AS_OF, as_of_years))
+        return spread.groupBy(panel.entity, AS_OF).agg(
+            *columns(
+                **self._aggregates(summary, order),
+                window_rows=window_rows,
+                last_year=f"max({panel.year})",
+            )
+        )
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        parts = {}
+        for measure in (*self.last, *self.mean, *self.trend):
+            parts |= zip(_condensed_columns(measure), Summary.of_group(measure, self.panel.sequence))
+        by_year = rows.groupBy(self.panel.entity, self.panel.year)
+        return by_year.agg(*columns(**parts, _rows="count(*)"))
+
+    def _aggregates(self, summary: Callable[[str], Summary], order: str) -> dict[str, str]:
+        years = self.years
+        return {
+            **{f"{m}__last": trends.latest(summary(m).last, order) for m in self.last},
+            **{f"{m}__mean{years}": trends.mean(summary(m)) for m in self.mean},
+            **{f"{m}__slope": trends.slope(summary(m), "_offset") for m in self.trend},
+            **{f"{m}__pct{years}": trends.relative_change(summary(m), order) for m in self.trend},
+            **{f"{m}__count": f"bigint(sum({summary(m).size}))" for m in self.count},
+        }

@@ -51,7 +51,7 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         max_value="max({0})",
     )
     values = rows.unpivot([], list(measures), "measure", "value")
-    quartiles = exact_quantiles(values, ["measure"], "value", 4, p25=1, p50=2, p75=3)
+    quartiles = exact_quantiles(values, ["measure"], "value", 4, {"p25": 1, "p50": 2, "p75": 3})
     return moments.join(quartiles, "measure", "left").select(
         "measure", "n", "mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value"
     )

@@ -12,7 +12,7 @@ from panelrisk.functions.parsing import is_blank, number
 from panelrisk.functions.sql import columns, derive, literal, only_if
 from panelrisk.operators.reshape import ensure_pooled, with_pooled
 from panelrisk.plans import enrollment, finance
-from panelrisk.sources.raw_files import Header, SurveyFile, split_cells
+from panelrisk.sources.raw_files import Header, SurveyFile, cells_of
 from panelrisk.sources.tables import AMOUNTS, small_table
 
 _ROWS = {"row_count": "count(*)", "null_unitids": "count_if(unitid IS NULL)"}
@@ -121,8 +121,7 @@ def layout_drift(
     ]
     layout = small_table(lines.sparkSession, fields, records)
     cells = (
-        split_cells(lines, headers)
-        .selectExpr("file_no", "posexplode(cells) AS (place, cell)")
+        lines.selectExpr("file_no", f"posexplode({cells_of('line', headers)}) AS (place, cell)")
         .groupBy("file_no", "place")
         .agg(*columns(reached="count(*)", filled="count_if(cell != '')"))
     )

@@ -56,9 +56,9 @@ def steepest_declines(
     in_scope = history.join(in_segment, "custkey", "left").where(
         "in_segment IS NULL OR exit_year IS NOT NULL"
     )
-    trends = LookBack(SPENDING, last=("spend",), trend=("spend",)).as_of(spend, as_of)
+    trends = LookBack(SPENDING, last=("spend",), trend=("spend",)).windows(spend, as_of)
     candidates = cohorts.at_risk(in_scope).join(
-        trends.where("spend__pct3 IS NOT NULL"), ["custkey", cohorts.AS_OF]
+        trends.where("spend__pct3 IS NOT NULL").drop("last_year"), ["custkey", cohorts.AS_OF]
     )
     order = [F.expr(at_decimals("spend__pct3", 9)), "custkey"]
     return top_rows(candidates, order, study.list_length, "risk_rank").selectExpr(

@@ -25,21 +25,23 @@ EXCLUDED_BY_SECTOR = is_one_of("sector", PUBLIC_OR_FOR_PROFIT_SECTORS)
 EXCLUDED_BY_CONTROL = is_one_of("control", PUBLIC_OR_FOR_PROFIT_CONTROLS)
 IS_EXCLUDED = f"({EXCLUDED_BY_SECTOR} OR {EXCLUDED_BY_CONTROL})"
 
-# Anything but the explicit code counts as a closing date being set, even null or junk.
-CLOSING_SIGNALS = {
-    "closedat_set": f"trim(closedat) IS DISTINCT FROM '{NOT_APPLICABLE}'",
-    "deathyr_set": f"coalesce(deathyr != {NOT_APPLICABLE}, false)",
-    "inactive": f"cyactive <=> {INACTIVE}",
-}
+CLOSING_SIGNALS = ("closedat_set", "deathyr_set", "inactive")
 STATUS = ("closed_by_2024", "closed_date")
 
 
-def with_status(register: DataFrame) -> DataFrame:
-    """Add the three closing signals, ``closed_by_2024`` if any holds, and ``closed_date``."""
+def with_status(register: DataFrame, null_date_is_set: bool = True) -> DataFrame:
+    """Add the three closing signals, ``closed_by_2024`` if any holds, and ``closed_date``.
+
+    Any closing date but the explicit code counts as set, even junk and, by default, null.
+    """
+    signals = derive(
+        register,
+        closedat_set=f"coalesce(trim(closedat) != '{NOT_APPLICABLE}', {null_date_is_set})",
+        deathyr_set=f"coalesce(deathyr != {NOT_APPLICABLE}, false)",
+        inactive=f"cyactive <=> {INACTIVE}",
+    )
     return derive(
-        derive(register, **CLOSING_SIGNALS),
-        closed_by_2024=" OR ".join(CLOSING_SIGNALS),
-        closed_date=month_day_year("closedat"),
+        signals, closed_by_2024=" OR ".join(CLOSING_SIGNALS), closed_date=month_day_year("closedat")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelrisk.functions.numeric import finite
-from panelrisk.functions.sql import columns, derive, only_if
+from panelrisk.functions.sql import columns, derive, is_in, only_if
 from panelrisk.functions.trends import earliest
 
 FILE_SCHEMA = {"unitid": "bigint", "effylev": "int", "efytotlt": "double", "xeytotlt": "string"}
@@ -14,7 +14,7 @@ FILE_SCHEMA = {"unitid": "bigint", "effylev": "int", "efytotlt": "double", "xeyt
 TOTAL = 1
 LEVELS = {"total_enrollment": TOTAL, "undergrad_enrollment": 2, "grad_enrollment": 4}
 
-IS_KEPT = f"unitid IS NOT NULL AND effylev IN {tuple(LEVELS.values())}"
+IS_KEPT = f"unitid IS NOT NULL AND {is_in('effylev', LEVELS.values())}"
 HAS_HEADCOUNT = f"coalesce({', '.join(LEVELS)}) IS NOT NULL"
 
 

@@ -53,19 +53,19 @@ ENROLLMENT_FEATURES = (*ENROLLMENT.features, *_FROM_ENROLLMENT)
 FEATURES = (*FINANCE_FEATURES, *ENROLLMENT_FEATURES, *_FROM_BOTH)
 
 
-def finance_block(model_ready: DataFrame, as_of_years: Sequence[int], **more: str) -> DataFrame:
-    """The finance features, and ``more`` aggregates, of everyone with filings in a window."""
-    return derive(FINANCE.as_of(model_ready, as_of_years, **more), **_FROM_FINANCE)
+def finance_block(model_ready: DataFrame, as_of_years: Sequence[int]) -> DataFrame:
+    """The finance features, ``window_rows`` and ``last_year`` of everyone who filed in a window."""
+    return derive(FINANCE.windows(model_ready, as_of_years), **_FROM_FINANCE)
 
 
 def enrollment_block(enrollment: DataFrame, as_of_years: Sequence[int]) -> DataFrame:
     """The enrollment features of everyone with headcounts in a window."""
-    return derive(ENROLLMENT.as_of(enrollment, as_of_years), **_FROM_ENROLLMENT)
+    return derive(ENROLLMENT.windows(enrollment, as_of_years), **_FROM_ENROLLMENT)
 
 
 def for_members(members: DataFrame, block: DataFrame) -> DataFrame:
     """A block's features for each cohort member; members that it lacks stay, with nulls."""
-    return members.join(block, list(MATRIX_KEYS), "left")
+    return members.join(block.drop("window_rows", "last_year"), list(MATRIX_KEYS), "left")
 
 
 def with_enrollment(members: DataFrame, enrollment_features: DataFrame) -> DataFrame:
@@ -89,14 +89,11 @@ def feature_matrix(
 def enrollment_trends(enrollment: DataFrame) -> DataFrame:
     """The trailing three-year trend of total enrollment for every institution and year."""
     total = ("total_enrollment",)
-    window = LookBack(YEARLY, last=total, mean=total, trend=total)
-    # With one row per year no institution is large, and a shuffle here moves a third of the rows
-    # that one after the windows are spread would move.
-    trends = window.trailing(enrollment.repartition("unitid"), points="count(total_enrollment)")
-    return trends.selectExpr(
+    trends = LookBack(YEARLY, last=total, mean=total, trend=total, count=total).windows(enrollment)
+    return trends.where("last_year = as_of_year").selectExpr(
         "unitid",
         "as_of_year AS survey_year",
-        "int(points) AS points",
+        "int(total_enrollment__count) AS points",
         "total_enrollment__last AS last_total",
         "total_enrollment__mean3 AS mean_total",
         "total_enrollment__slope AS slope",

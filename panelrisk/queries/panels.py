@@ -60,8 +60,7 @@ def latest_metadata_from_export(
     """Export the labeled panel as CSV, and take each institution's latest name and state from it."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
     labeled = directory.attach_register(inputs.model_ready(), inputs.register())
-    workspace.export("labeled_panel_csv", labeled, panels.PANEL_ORDER)
-    reloaded = workspace.read_export("labeled_panel_csv", labeled.schema)
+    reloaded = panels.export_table(workspace, panels.LABELED_PANEL, labeled)
     return (
         reloaded.select("unitid", "survey_year", "instnm", "stabbr")
         .groupBy("unitid")

@@ -9,7 +9,10 @@ SELECT
             AND isfinite(TRY_CAST(as_text AS DOUBLE))
         THEN TRY_CAST(as_text AS DOUBLE)
     END AS as_number,
-    if(as_number = floor(as_number), TRY_CAST(as_text AS BIGINT), NULL) AS as_bigint,
+    CASE
+        WHEN as_number % 1 = 0 AND TRY_CAST(as_text AS DECIMAL(38, 10)) % 1 = 0
+        THEN TRY_CAST(as_text AS BIGINT)
+    END AS as_bigint,
     TRY_CAST(as_bigint AS INT) AS as_int
 FROM file_cells AS body
 JOIN file_cells AS head USING (file_name, column_no)

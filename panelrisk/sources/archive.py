@@ -37,7 +37,7 @@ class Archive:
     def scan(self) -> tuple[list[Header], DataFrame]:
         """Headers and non-empty data lines as ``RawFolder.scan`` gives them, read in place."""
         headers = [Header.parse(e.header_bytes.decode(e.text_encoding)) for e in self._entries]
-        decodings = ", ".join(decoded("line_bytes", file.encoding) for file in self.files)
+        decodings = ", ".join(decoded("line_bytes", file.charset) for file in self.files) or "''"
         lines = _numbered(self._lines, self.files).select(
             "file_no", "line_id", *columns(line=f"elt(file_no + 1, {decodings})")
         )

@@ -10,6 +10,7 @@ when joined in order. Either way it is read by as many tasks as its size calls f
 
 from __future__ import annotations
 
+import codecs
 import csv
 import re
 from collections import Counter
@@ -18,14 +19,19 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelrisk.functions.parsing import typed
 from panelrisk.functions.sql import array_of, columns, derive, literal
 from panelrisk.sources.storage import Location
-from panelrisk.sources.tables import Schema
+from panelrisk.sources.tables import Schema, ddl
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-PART_NAME = r"^part-([0-9]+)"
+
+# A quote inside a cell is doubled. Without the second option, Spark drops NUL characters as escapes.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+PART_NAME = r"^part-([0-9]+)[0-9A-Za-z_.-]*$"
 
 # monotonically_increasing_id() counts a task's rows in its low 33 bits. The other 30 bits of a
 # line_id number the pieces into which Spark cuts the file.
@@ -42,6 +48,11 @@ class SurveyFile:
     year: int
     encoding: str = "UTF-8"
 
+    @property
+    def charset(self) -> str:
+        """The encoding under the name that Spark knows, also for 'latin-1' or 'utf-8-sig'."""
+        return codecs.lookup(self.encoding).name.upper().removesuffix("-SIG").replace("ISO", "ISO-")
+
 
 @dataclass(frozen=True)
 class Header:
@@ -65,21 +76,21 @@ class Header:
         return self.names.index(name) if name in self.names else None
 
 
-def decoded(raw: str, encoding: str) -> str:
+def decoded(raw: str, charset: str) -> str:
     """The text that bytes stand for. Bytes that are not valid UTF-8 spoil only their own cell."""
-    if encoding.upper() == "UTF-8":
+    if charset == "UTF-8":
         return f"make_valid_utf8(string({raw}))"
-    return f"decode(binary({raw}), {literal(encoding)})"
+    return f"decode(binary({raw}), {literal(charset)})"
 
 
-def split_cells(lines: DataFrame, headers: Sequence[Header]) -> DataFrame:
-    """Replace the column ``line`` by ``cells``, the array of its unquoted cells."""
-    fields = [f"c{place}" for place in range(max(1, *(len(header.names) for header in headers)))]
-    record = f"""from_csv(line, '{" string, ".join(fields)} string', map('escape', '"'))"""
-    quoted = f"transform(array({record}), r -> array(r.{', r.'.join(fields)}))"
-    # Exploding an array of one keeps the optimizer from splitting the line again for each filter.
-    cells = f"""explode(if(contains(line, '"'), {quoted}, array(split(line, ','))))"""
-    return derive(lines, cells=cells).drop("line")
+def cells_of(line: str, headers: Sequence[Header]) -> str:
+    """The array of a line's unquoted cells. Only a line with quotes needs the full CSV parser."""
+    width = max((len(header.names) for header in headers), default=0)
+    fields = [f"c{place}" for place in range(max(width, 1))]
+    options = ", ".join(literal(word) for option in QUOTING.items() for word in option)
+    record = f"from_csv({line}, {literal(ddl(dict.fromkeys(fields, 'string')))}, map({options}))"
+    quoted = f"transform(array({record}), r -> array({', '.join(f'r.{f}' for f in fields)}))[0]"
+    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
 class RawFolder:
@@ -120,15 +131,14 @@ class RawFolder:
             if absent:
                 raise ValueError(f"{file.name} lacks the columns {absent}")
 
-        def of_file(values) -> str:
-            return f"int({array_of(values)}[file_no])"
-
-        cells = {
-            name: f"get(cells, {of_file(header.position(name) for header in headers)})"
-            for name in schema
-        }
-        text = split_cells(lines, headers).select(
-            "line_id", *columns(survey_year=of_file(file.year for file in self.files), **cells)
+        places = ", ".join(array_of(map(header.position, schema)) for header in headers)
+        wanted = ", ".join(f"get(cells, places[{n}]) AS {name}" for n, name in enumerate(schema))
+        # Inlining an array of one record keeps the optimizer from splitting the line again for
+        # each filter, and from copying the parsing of the cells into the scan of every file.
+        text = derive(lines, places=f"array({places})[file_no]").selectExpr(
+            "line_id",
+            f"{array_of(file.year for file in self.files)}[file_no] AS survey_year",
+            f"inline_outer(transform(array({cells_of('line', headers)}), cells -> struct({wanted})))",
         )
         return derive(text, **{name: typed(name, data_type) for name, data_type in schema.items()})
 
@@ -136,22 +146,31 @@ class RawFolder:
         """Each file's header, and all non-empty data lines as ``file_no, line_id, line``."""
         headers, scans = [], []
         for file_no, (file, location) in enumerate(zip(self.files, self.locations())):
-            parts = _numbered_parts(location)
-            opening = location / parts[min(parts)] if parts else location
-            headers.append(Header.parse(opening.first_line(file.encoding)))
-
-            pieces_per_part = _PIECES // (max(parts, default=0) + 1)
-            fields = {"file_no": str(file_no), "line": decoded("value", file.encoding)}
-            first = self.spark.read.text(opening.path)
-            first = first.select(*columns(line_id=_line_id("0", pieces_per_part), **fields))
-            scans.append(first.where("line_id > 0"))
-            if len(parts) > 1:
-                part = f"bigint(regexp_extract(_metadata.file_name, r'{PART_NAME}'))"
-                rest = self.spark.read.text(location.path).where(f"{part} > {min(parts)}")
-                scans.append(rest.select(*columns(line_id=_line_id(part, pieces_per_part), **fields)))
+            header, lines = _scan_file(location, file.charset)
+            headers.append(header)
+            scans.append(lines.selectExpr(f"{file_no} AS file_no", "*"))
         return headers, reduce(DataFrame.union, scans).where("line != ''")
 
 
+def _scan_file(location: Location, charset: str) -> tuple[Header, DataFrame]:
+    """A file's header, and its other lines as ``line_id, line``."""
+    parts = _numbered_parts(location)
+    pieces_per_part = _PIECES // (max(parts, default=0) + 1)
+
+    def numbered(text: DataFrame, part: str) -> DataFrame:
+        line_id, line = _line_id(part, pieces_per_part), decoded("value", charset)
+        return text.selectExpr(f"{line_id} AS line_id", f"{line} AS line")
+
+    # Scanned on its own, the opening part's first line is the one row with line_id 0.
+    opening = location / parts[min(parts)] if parts else location
+    lines = numbered(location.spark.read.text(opening.path), "0").where("line_id > 0")
+    if len(parts) > 1:
+        others = F.col("_metadata.file_name") != parts[min(parts)]
+        part = f"bigint(regexp_extract(_metadata.file_name, r'{PART_NAME}'))"
+        lines = lines.union(numbered(location.spark.read.text(location.path).where(others), part))
+    return Header.parse(opening.first_line(charset)), lines
+
+
 def _numbered_parts(location: Location) -> dict[int, str]:
     """The names of a file's parts by their number; nothing for a plain file."""
     if not location.is_folder():

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from panelrisk.operators.bounded import collect_at_most
 from panelrisk.operators.ordering import sorted_rows
 from panelrisk.sources.keyed_table import KeyedTable
+from panelrisk.sources.raw_files import QUOTING
 from panelrisk.sources.storage import Location, new_folder
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ MAX_REPORT_ROWS = 10_000
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "escape": '"',
+    **QUOTING,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

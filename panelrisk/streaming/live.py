@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelrisk.functions.sql import columns, only_if
+from panelrisk.functions.sql import columns, derive, only_if
 from panelrisk.functions.trends import latest
 from panelrisk.models import trees
 from panelrisk.operators import cohorts
@@ -67,12 +67,10 @@ def forward_scores(
     """
     as_of = [study.last_year]
     headcounts = materialize(features.enrollment_block(enrollment_by_year, as_of))
-    # Later filings cannot change membership: an exit inferred from them is later still.
-    windows = features.finance_block(
-        finance.model_ready(finance.with_numbers(filings)),
-        as_of,
-        window_rows="count(*)",
-        **cohorts.presence(FILINGS, as_of),
+    # The window is history enough: with a filing in the as-of year, an inferred exit lies after it.
+    windows = derive(
+        features.finance_block(finance.model_ready(finance.with_numbers(filings)), as_of),
+        present_in=f"array({only_if(f'last_year = {cohorts.AS_OF}', 'last_year')})",
     )
 
     def scored(changed: DataFrame) -> DataFrame:

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrisk.queries import statements
+from panelrisk.queries.index import all_queries
 from panelrisk.sources.tables import SCHEMAS, small_table, table_path
+from panelrisk.sources.workspace import Workspace
+from tests.odd_tables import as_arrow
 
 
 def data_folder(scale: str) -> str:
@@ -23,12 +32,46 @@ def frame(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFra
     return small_table(spark, dict(field.split(maxsplit=1) for field in schema.split(",")), records)
 
 
+def input_rows(spark: SparkSession, table: str, records: list[dict]) -> DataFrame:
+    """Rows of an input table; the columns that a record leaves out are null."""
+    return spark.createDataFrame(as_arrow(table, records))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action on this very DataFrame, the one that ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def rows_of(rows: DataFrame, *names: str) -> list[tuple]:
     """The named columns, or all, as tuples in a fixed order with nulls last."""
     tuples = [tuple(row) for row in rows.select(*(names or rows.columns)).collect()]
     return sorted(tuples, key=lambda row: [(value is None, value) for value in row])
 
 
+def run_queries(
+    spark: SparkSession, data_dir: str, names: Iterable[str], out_dirs: dict[str, str] | None = None
+) -> dict[str, Future]:
+    """Each query's finished result as Arrow. On small data they are quickest side by side."""
+
+    def run(name: str) -> pa.Table:
+        options = {"out_dir": out_dirs[name]} if name in (out_dirs or {}) else {}
+        return all_queries()[name](spark, data_dir, **options).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+def exported(workspace: Workspace, name: str) -> list[dict]:
+    """The rows of a CSV export in the order of its parts, read without Spark."""
+    rows = []
+    for part in sorted(Path(workspace.path(name)).glob("part-*")):
+        with part.open(encoding="utf-8", newline="") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
 def run_statement(statement: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the folder's tables under their names."""
     with duckdb.connect() as database:
@@ -38,6 +81,15 @@ def run_statement(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def stored(table: str, data_dir: str) -> pd.DataFrame:
+    return pd.read_parquet(table_path(data_dir, table))
+
+
+def stated(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements."""
+    return run_statement(statements.statement(name), data_dir).to_pandas()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ by rounding noise."""
     assert actual.column_names == expected.column_names, actual.column_names
