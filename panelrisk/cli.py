@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from panelrisk.jobs import end_to_end, panels, publishing
+from panelrisk.jobs.end_to_end import ALL_STEPS
 from panelrisk.models import trees
 from panelrisk.plans import directory
 from panelrisk.plans.features import FEATURES
@@ -83,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--last-year", type=int, default=STUDY.last_year)
         job.add_argument("--training-years", type=int, nargs="+", default=STUDY.training_years)
         job.add_argument("--horizon", type=int, default=STUDY.horizon)
-    run.add_argument("--steps", nargs="+", choices=end_to_end.ALL_STEPS, default=end_to_end.ALL_STEPS)
+    run.add_argument("--steps", nargs="+", choices=ALL_STEPS, default=ALL_STEPS)
     rescore.add_argument("--model", required=True, help="a table of tree nodes, as run writes it")
 
     export = command(_export)

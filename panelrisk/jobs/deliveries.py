@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from panelrisk.functions.sql import columns, derive
 from panelrisk.operators.reshape import last_row_per_key
 from panelrisk.plans import finance, labels
-from panelrisk.sources.storage import materialize
 from panelrisk.sources.tables import AMOUNTS
 from panelrisk.sources.workspace import Workspace
+from panelrisk.storage import materialize
 
 YEARLY_PANEL = "model_ready_by_year"
 EXIT_YEARS = "exit_years"
@@ -38,9 +38,8 @@ def add_survey_years(filings: DataFrame, register: DataFrame, workspace: Workspa
     before = stored.selectExpr(
         "unitid", "last_year AS previous_last_year", "exit_year AS previous_exit_year"
     )
-    extended = derive(
-        delivered.join(before, "unitid", "left"), last_year="greatest(last_year, previous_last_year)"
-    )
+    paired = delivered.join(before, "unitid", "left")
+    extended = derive(paired, last_year="greatest(last_year, previous_last_year)")
     table.upsert(labels.exits(extended).select(*labels.EXIT_COLUMNS))
 
     change_kind = """CASE

@@ -14,8 +14,8 @@ from panelrisk.operators.cohorts import AS_OF
 from panelrisk.plans import audits, coverage, directory, enrollment, features, finance, labels
 from panelrisk.plans.study import LABEL, STUDY, Study
 from panelrisk.sources.raw_files import RawFolder
-from panelrisk.sources.storage import materialize
 from panelrisk.sources.workspace import Workspace
+from panelrisk.storage import materialize
 
 FINANCE_PANEL = "finance_panel"
 ENROLLMENT_PANEL = "enrollment_panel"
@@ -67,7 +67,7 @@ def write_model_ready_panel(typed_filings: DataFrame, workspace: Workspace) -> D
 
 def write_labeled_panel(register: DataFrame, workspace: Workspace) -> DataFrame:
     """Attach register details and closed status to the stored model-ready panel."""
-    labeled = directory.attach_register(workspace.read(MODEL_READY_PANEL), register)
+    labeled = directory.label_filings(workspace.read(MODEL_READY_PANEL), register)
     stored = workspace.write(LABELED_PANEL, labeled)
     counts = columns(
         panel_rows="count(*)",

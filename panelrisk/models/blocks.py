@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 from panelrisk.functions.sql import array_of, is_in
 from panelrisk.models.scoring import feature_array, to_matrix
 from panelrisk.operators.folds import training_sets
-from panelrisk.sources.storage import materialize
+from panelrisk.storage import materialize
 
 Arrays = dict[Any, np.ndarray]
 

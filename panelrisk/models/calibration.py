@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 
-from panelrisk.functions.sql import columns, derive, only_if
-from panelrisk.sources.storage import materialize
+from panelrisk.functions.sql import columns, derive
+from panelrisk.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -26,9 +26,8 @@ class Calibration:
         if self.model is None:
             return derive(rows, **{name: "double(NULL)"})
         mapped = self.model.transform(derive(rows, _score=score))
-        # Interpolation can overshoot by a rounding error.
-        probability = only_if(f"{score} IS NOT NULL", "least(_calibrated, 1D)")
-        return mapped.select(*rows.columns, *columns(**{name: probability}))
+        # The last bits depend on how the fit was partitioned, and must not decide ties.
+        return mapped.select(*rows.columns, *columns(**{name: "rint(_calibrated * 1e14) / 1e14"}))
 
 
 def fit_calibration(cases: DataFrame) -> Calibration:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from panelrisk.functions.scores import at_decimals
 from panelrisk.functions.sql import array_of, columns, derive, literal
 from panelrisk.models.scoring import with_predictions
-from panelrisk.models.trees import LEAF, Ensemble
+from panelrisk.models.trees import LEAF, Ensemble, goes_left
 from panelrisk.operators.bounded import collect_at_most
 
 TOP_DRIVERS = 3
@@ -41,10 +41,10 @@ def _leaf_paths(tree: np.ndarray, by_feature: np.ndarray) -> Iterator[tuple[floa
         if feature == LEAF:
             yield value, path
             continue
-        values, left, right = by_feature[feature], 2 * node_no, 2 * node_no + 1
-        goes_left = ~(values > threshold) if null_goes_left else values <= threshold
+        left, right = 2 * node_no, 2 * node_no + 1
+        to_left = goes_left(by_feature[feature], threshold, null_goes_left)
         share, follows = path.get(feature, (1.0, True))
-        for child, goes in ((left, goes_left), (right, ~goes_left)):
+        for child, goes in ((left, to_left), (right, ~to_left)):
             part = cover[child] / (cover[left] + cover[right])
             paths[child] = {**path, feature: (share * part, follows & goes)}
 
@@ -155,7 +155,7 @@ def with_drivers(explained: DataFrame, catalog: Catalog, count: int = TOP_DRIVER
 def importance(
     explained: DataFrame, by: Sequence[str], features: Sequence[str], catalog: Catalog
 ) -> DataFrame:
-    """Per group and feature, its mean absolute attribution and how often it is among ``drivers``."""
+    """Per group and feature, its mean absolute attribution and how often it is in ``drivers``."""
     cells = explained.selectExpr(*by, "drivers.place AS named", "attributions").selectExpr(
         *by, "named", "posexplode_outer(attributions) AS (place, attribution)"
     )

@@ -7,9 +7,9 @@ that it reaches add up to its log-odds.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,11 @@ def is_leaf(tree: np.ndarray) -> np.ndarray:
     return tree["feature"] == LEAF
 
 
+def goes_left(values: np.ndarray, threshold: float, null_goes_left: bool) -> np.ndarray:
+    """Which rows a split sends left. Null is NaN here, with which every comparison is false."""
+    return ~(values > threshold) if null_goes_left else values <= threshold
+
+
 def reached_leaves(tree: np.ndarray, by_feature: np.ndarray) -> np.ndarray:
     """For a matrix of features by rows: each row's leaf, numbered from 0 in node order."""
     leaf_no = int(is_leaf(tree).sum())
@@ -51,11 +56,9 @@ def reached_leaves(tree: np.ndarray, by_feature: np.ndarray) -> np.ndarray:
             leaf_no -= 1
             outcome[node_no] = number(leaf_no)
         else:
-            # Every comparison with NaN is false.
-            values = by_feature[feature]
-            goes_left = ~(values > threshold) if null_goes_left else values <= threshold
+            to_left = goes_left(by_feature[feature], threshold, null_goes_left)
             left, right = outcome.pop(2 * node_no), outcome.pop(2 * node_no + 1)
-            outcome[node_no] = right + goes_left * (left - right)
+            outcome[node_no] = right + to_left * (left - right)
     return np.broadcast_to(outcome[1], by_feature.shape[1]).astype(np.intp)
 
 
@@ -89,19 +92,22 @@ def from_nodes(nodes: DataFrame, features: Sequence[str]) -> Ensemble:
     if unknown:
         raise ValueError(f"the model uses features that the matrix lacks: {unknown}")
 
-    def record(row) -> tuple:
-        feature = LEAF if row.is_leaf else index[row.feature]
-        return row.node_no, feature, row.threshold, row.null_goes_left, row.leaf_value, row.cover
-
-    trees = []
-    rows.sort(key=lambda row: (row.tree_no, row.node_no))
-    for tree_no, members in groupby(rows, key=lambda row: row.tree_no):
-        tree = np.array([record(row) for row in members], NODE)
-        splits = tree["node_no"][~is_leaf(tree)].tolist()
-        if tree["node_no"].tolist() != [1, *(2 * n + side for n in splits for side in (0, 1))]:
-            raise ValueError(f"tree {tree_no} needs a root and exactly two children per split")
-        trees.append(tree)
-    return Ensemble(tuple(features), trees)
+    by_tree = defaultdict(dict)
+    for row in rows:
+        by_tree[row.tree_no][row.node_no] = row
+
+    def from_root(tree_no: int) -> np.ndarray:
+        records, reachable = [], [1]
+        for node_no in reachable:
+            if (row := by_tree[tree_no].get(node_no)) is None:
+                raise ValueError(f"tree {tree_no} lacks its node {node_no}")
+            feature = LEAF if row.is_leaf else index[row.feature]
+            records.append((node_no, feature, *(row[name] for name in NODE.names[2:])))
+            if not row.is_leaf:
+                reachable += [2 * node_no, 2 * node_no + 1]
+        return np.array(records, NODE)
+
+    return Ensemble(tuple(features), [from_root(tree_no) for tree_no in sorted(by_tree)])
 
 
 def to_nodes(spark: SparkSession, ensemble: Ensemble) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tables that show a reader how a ranked list would have done.
 
-*Cases* are rows with a ``score`` from 0 to 1 and a non-null boolean ``outcome``. ``by`` names the
-lists, of which there must be at least one column. Ties are broken by rising ``entity``.
+*Cases* are rows with a ``score`` from 0 to 1 and a non-null boolean ``outcome``. ``by`` names one
+or more columns that tell the lists apart. Ties are broken by rising ``entity``.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ HISTOGRAM_BINS = 24
 def top_k_catches(
     cases: DataFrame, by: Sequence[str], entity: str, depths: Sequence[int] = REVIEW_DEPTHS
 ) -> DataFrame:
-    """Exits caught among the first k of each list. The hit rate divides by k even if it is shorter."""
+    """Exits caught among the first k of each list. Even a shorter list's hit rate divides by k."""
     top = top_rows_per_group(cases, by, [F.desc("score"), entity], max(depths), "place")
     catches = (
         derive(top, k=f"explode({array_of(depths)})")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelrisk.sources.storage import materialize
+from panelrisk.storage import materialize
 
 # Summaries have a few narrow columns, so this is some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 500_000

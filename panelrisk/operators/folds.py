@@ -19,7 +19,7 @@ FINAL = -1
 
 
 def assign_folds(rows: DataFrame, entity: str, folds: int = len(FOLDS)) -> DataFrame:
-    """Add ``group_rows`` and ``fold``: entities are dealt out in turn, those with most rows first."""
+    """Add ``group_rows`` and ``fold``: entities are dealt out in turn, the largest first."""
     sizes = rows.groupBy(entity).agg(*columns(group_rows="count(*)"))
     turns = ranked(sizes, [], [F.desc("group_rows"), entity], "turn")
     dealt = turns.select(entity, "group_rows", *columns(fold=f"int((turn - 1) % {folds})"))

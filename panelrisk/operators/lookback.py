@@ -72,9 +72,11 @@ class LookBack:
         )
 
     def _condense(self, rows: DataFrame) -> DataFrame:
+        """One row per entity and year. The optimizer prunes the parts that no feature needs."""
         parts = {}
         for measure in (*self.last, *self.mean, *self.trend):
-            parts |= zip(_condensed_columns(measure), Summary.of_group(measure, self.panel.sequence))
+            aggregates = Summary.of_group(measure, self.panel.sequence)
+            parts.update(zip(_condensed_columns(measure), aggregates))
         by_year = rows.groupBy(self.panel.entity, self.panel.year)
         return by_year.agg(*columns(**parts, _rows="count(*)"))
 

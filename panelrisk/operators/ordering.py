@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.sql import columns, derive
 from panelrisk.operators.bounded import attach_summary
-from panelrisk.sources.storage import materialize
+from panelrisk.storage import materialize
 
 Order = Sequence[Column | str]
 
@@ -80,7 +80,7 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Order, **amounts:
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
-    """The first ``limit`` rows, numbered from 1. Each task keeps a heap; nothing is fully sorted."""
+    """The first ``limit`` rows, numbered from 1. Each task keeps a heap instead of sorting."""
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return rows.orderBy(*order).limit(limit).withColumn(name, place)
 

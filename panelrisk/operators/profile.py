@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from panelrisk.functions.numeric import finite
 from panelrisk.functions.sql import columns, literal
 from panelrisk.operators.quantiles import exact_quantiles
+from panelrisk.operators.reshape import complete
 
 
 def value_counts(rows: DataFrame, column: str, field: str) -> DataFrame:
     """The frequency of each non-null value, as text under the heading ``field``."""
-    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).agg(*columns(row_count="count(*)"))
-    return counts.select(*columns(field=literal(field), field_value=f"string({column})"), "row_count")
-
-
-def shape(rows: DataFrame, entity: str, year: str) -> DataFrame:
-    """One row with the number of rows, the exact number of entities and the span of years."""
-    return rows.agg(
-        *columns(
-            row_count="count(*)",
-            entities=f"count(DISTINCT {entity})",
-            first_year=f"min({year})",
-            last_year=f"max({year})",
-        )
+    counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
+    return counts.select(
+        *columns(field=literal(field), field_value=f"string({column})", row_count="count")
     )
 
 
+def entity_spans(rows: DataFrame, entity: str, year: str) -> DataFrame:
+    """Per entity, null included, its number of rows and its first and last year."""
+    spans = columns(row_count="count(*)", first_year=f"min({year})", last_year=f"max({year})")
+    return rows.groupBy(entity).agg(*spans)
+
+
+def shapes(spans: Mapping[str, DataFrame], entity: str) -> DataFrame:
+    """Per named ``stage``, from its ``entity_spans``: rows, exact entities and span of years."""
+    named = (
+        rows.select(*columns(stage=literal(stage)), entity, "row_count", "first_year", "last_year")
+        for stage, rows in spans.items()
+    )
+    totals = columns(
+        row_count="sum(row_count)",
+        entities=f"count({entity})",
+        first_year="min(first_year)",
+        last_year="max(last_year)",
+    )
+    summary = reduce(DataFrame.union, named).groupBy("stage").agg(*totals)
+    return complete(summary, ["row_count", "entities"], stage=list(spans))
+
+
 def _per_measure(rows: DataFrame, measures: Sequence[str], **templates: str) -> DataFrame:
     """One row per measure from a single pass; ``{0}`` in an aggregate stands for the measure."""
     fields = ", ".join(f"{template} AS {name}" for name, template in templates.items())

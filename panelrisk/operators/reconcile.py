@@ -1,4 +1,4 @@
-"""Measures that a form asks for directly in some years and that must be pieced together in others."""
+"""Measures that a form asks for directly in some years and that are pieced together in others."""
 
 from __future__ import annotations
 

@@ -16,9 +16,11 @@ _POSITIVES = f"count_if({LABEL} = 1)"
 
 
 def excluded(filings: DataFrame, register: DataFrame) -> DataFrame:
-    """The filers that are out of scope, the test that excludes them and the rows that this drops."""
+    """The filers that are out of scope, the test that excludes them and the rows they lose."""
     institutions = labels.history(filings, register, dropped_rows="count(*)")
-    reasons = columns(by_sector=directory.EXCLUDED_BY_SECTOR, by_control=directory.EXCLUDED_BY_CONTROL)
+    reasons = columns(
+        by_sector=directory.EXCLUDED_BY_SECTOR, by_control=directory.EXCLUDED_BY_CONTROL
+    )
     return institutions.where(directory.IS_EXCLUDED).select(
         "unitid", "control", "sector", *reasons, "dropped_rows"
     )
@@ -57,13 +59,19 @@ def rollup(filings: DataFrame, register: DataFrame) -> DataFrame:
 
 def closures_by_last_year(institutions: DataFrame) -> DataFrame:
     """The closed institutions of a history, counted by the last year in which they filed."""
-    counts = columns(closed_institutions="count(*)", unlisted_institutions="count_if(NOT in_hd2024)")
-    return institutions.where("closed_by_2024").groupBy("last_year").agg(*counts)
+    closed = institutions.where("closed_by_2024")
+    return closed.groupBy("last_year").agg(
+        *columns(closed_institutions="count(*)", unlisted_institutions="count_if(NOT in_hd2024)")
+    )
 
 
 def cohort_sizes(members: DataFrame, study: Study = STUDY) -> DataFrame:
     """Size and positives of each training cohort, and of all of them stacked."""
-    counts = {"row_count": "count(*)", "institutions": "count(DISTINCT unitid)", "positives": _POSITIVES}
+    counts = {
+        "row_count": "count(*)",
+        "institutions": "count(DISTINCT unitid)",
+        "positives": _POSITIVES,
+    }
     summary = with_pooled(members, AS_OF, "cohort").groupBy("cohort").agg(*columns(**counts))
     every_cohort = complete(summary, list(counts), cohort=[*map(str, study.training_years), POOLED])
     return derive(every_cohort, positive_rate="try_divide(positives, row_count)")
@@ -130,4 +138,5 @@ def include_only_loss(members: DataFrame) -> DataFrame:
             strict_positives=f"count_if({strict} AND {LABEL} = 1)",
         )
     )
-    return derive(counts, positives_lost_share="try_divide(positives - strict_positives, positives)")
+    lost = "try_divide(positives - strict_positives, positives)"
+    return derive(counts, positives_lost_share=lost)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from panelrisk.functions.calendar import utc_month
 from panelrisk.functions.parsing import is_blank, number
-from panelrisk.functions.sql import columns, derive, literal, only_if
+from panelrisk.functions.sql import columns, derive, literal
 from panelrisk.operators.reshape import ensure_pooled, with_pooled
 from panelrisk.plans import enrollment, finance
 from panelrisk.sources.raw_files import Header, SurveyFile, cells_of
@@ -17,8 +17,9 @@ from panelrisk.sources.tables import AMOUNTS, small_table
 
 _ROWS = {"row_count": "count(*)", "null_unitids": "count_if(unitid IS NULL)"}
 
-# 2**14 registers give a standard error of 0.8% in 16 kB at most.
-_SKETCH_BITS = 14
+# A theta sketch of the 2**13 smallest hashes has a standard error of 1.1% and takes 64 kB. Unlike
+# Spark's HLL sketch, it gives the same estimate however the rows are ordered or partitioned.
+_SKETCH_BITS = 13
 
 
 def finance_by_year(filings: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def arrivals(typed: DataFrame) -> DataFrame:
             *columns(
                 **_ROWS,
                 complete_rows="count_if(unitid IS NOT NULL AND all_fields_reported)",
-                mean_reported_fields=f"avg({only_if('unitid IS NOT NULL', 'reported_field_count')})",
+                mean_reported_fields="avg(reported_field_count) FILTER (WHERE unitid IS NOT NULL)",
             )
         )
     )
@@ -89,9 +90,10 @@ def arrivals(typed: DataFrame) -> DataFrame:
 def estimated_institutions(rows: DataFrame, survey: str) -> DataFrame:
     """Rows and estimated distinct institutions per year, and over all years by merged sketches."""
     years = rows.groupBy("survey_year").agg(
-        *columns(n="count(*)", sketch=f"hll_sketch_agg(unitid, {_SKETCH_BITS})")
+        *columns(n="count(*)", sketch=f"theta_sketch_agg(unitid, {_SKETCH_BITS})")
     )
-    counts = {"row_count": "sum(n)", "institutions": "hll_sketch_estimate(hll_union_agg(sketch))"}
+    estimate = f"theta_sketch_estimate(theta_union_agg(sketch, {_SKETCH_BITS}))"
+    counts = {"row_count": "sum(n)", "institutions": estimate}
     periods = with_pooled(years, "survey_year", "period").groupBy("period").agg(*columns(**counts))
     return ensure_pooled(periods, "period", list(counts)).select(
         *columns(survey=literal(survey)), "period", *counts

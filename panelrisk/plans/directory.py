@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelrisk.functions.parsing import month_day_year
-from panelrisk.functions.sql import columns, derive, is_one_of
+from panelrisk.functions.sql import derive, is_one_of
+from panelrisk.operators.lookup import lookup_join
 from panelrisk.operators.reshape import first_row_per_key, merge_snapshots
 from panelrisk.sources.tables import SCHEMAS
 
@@ -45,20 +46,26 @@ def with_status(register: DataFrame, null_date_is_set: bool = True) -> DataFrame
     )
 
 
-def attach_register(rows: DataFrame, register: DataFrame) -> DataFrame:
-    """Add details and status to rows of any grain. An unlisted institution counts as closed.
+def _listings(register: DataFrame) -> DataFrame:
+    return with_status(register).selectExpr("unitid", *DETAILS, "act", *STATUS, "true AS in_hd2024")
 
-    The register grows with the data, so the join strategy is left to Spark: it broadcasts a
-    register that it measures as small, and otherwise splits an outsized institution's rows.
-    """
-    added = [*DETAILS, "act", *STATUS]
-    listed = with_status(register).select("unitid", *added, *columns(in_hd2024="true"))
-    joined = rows.join(listed, "unitid", "left").select(*rows.columns, *added, "in_hd2024")
+
+def _with_unlisted_closed(joined: DataFrame) -> DataFrame:
     return derive(
         joined, closed_by_2024="coalesce(closed_by_2024, true)", in_hd2024="in_hd2024 IS NOT NULL"
     )
 
 
+def attach_register(institutions: DataFrame, register: DataFrame) -> DataFrame:
+    """Add details and status to one row per institution. An unlisted one counts as closed."""
+    return _with_unlisted_closed(institutions.join(_listings(register), "unitid", "left"))
+
+
+def label_filings(filings: DataFrame, register: DataFrame) -> DataFrame:
+    """The same for filings, of which a single institution may hold a large share."""
+    return _with_unlisted_closed(lookup_join(filings, _listings(register), "unitid"))
+
+
 def merged(current: DataFrame, prior: DataFrame) -> DataFrame:
     """Both editions as one, so that institutions that have vanished keep a name."""
     return merge_snapshots(current, prior, "unitid", DETAILS)

@@ -27,7 +27,12 @@ FINANCE = LookBack(
         "expenses_to_revenue",
         "assets_to_liabilities",
     ),
-    mean=("operating_margin", "expenses_to_revenue", "assets_to_liabilities", "reported_field_count"),
+    mean=(
+        "operating_margin",
+        "expenses_to_revenue",
+        "assets_to_liabilities",
+        "reported_field_count",
+    ),
     trend=("f2d16", "total_expenses", "expendable_net_assets"),
 )
 LOGGED = ("f2d16", "f2a02", "f2a03", "total_expenses", "expendable_net_assets", "endowment_eoy")

@@ -13,7 +13,7 @@ from panelrisk.models.trees import Ensemble
 from panelrisk.operators.cohorts import AS_OF
 from panelrisk.operators.ordering import ranked, top_rows
 from panelrisk.plans.study import LABEL, MATRIX_KEYS
-from panelrisk.sources.storage import materialize
+from panelrisk.storage import materialize
 
 OUTCOME = "actual_closed_by_2024"
 TOP_TABLE_ROWS = 50

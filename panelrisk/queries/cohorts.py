@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.jobs import panels
+from panelrisk.jobs.concurrency import side_by_side
 from panelrisk.plans import audits, customers, features, labels
 from panelrisk.plans.study import LABEL, MATRIX_KEYS, STUDY
 from panelrisk.queries.inputs import Inputs
@@ -63,8 +64,11 @@ def enrollment_trends_all_years(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _stored_panels(inputs: Inputs, out_dir: str | None) -> Workspace:
     workspace = Workspace(inputs.spark, out_dir)
-    panels.write_enrollment_panel(inputs.headcounts(), workspace)
-    panels.write_model_ready_panel(inputs.typed_filings(), workspace)
+    side_by_side(
+        inputs.spark,
+        lambda: panels.write_enrollment_panel(inputs.headcounts(), workspace),
+        lambda: panels.write_model_ready_panel(inputs.typed_filings(), workspace),
+    )
     panels.write_labeled_panel(inputs.register(), workspace)
     return workspace
 

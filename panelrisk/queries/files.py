@@ -56,7 +56,9 @@ def files_to_feature_matrices(
     return panels.read_matrices(workspace)
 
 
-def files_to_watchlists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def files_to_watchlists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run every step from the raw files, and return both watchlists as published."""
     workspace = Workspace(spark, out_dir)
     catalog = Inputs(spark, data_dir).catalog()

@@ -14,8 +14,8 @@ from panelrisk.models.blocks import TrainingSet
 from panelrisk.models.explanation import Catalog
 from panelrisk.plans import directory, enrollment, features, finance, labels
 from panelrisk.plans.study import STUDY
-from panelrisk.sources.storage import materialize
 from panelrisk.sources.tables import read_table
+from panelrisk.storage import materialize
 
 
 @dataclass(frozen=True)

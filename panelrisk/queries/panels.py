@@ -57,9 +57,9 @@ def merged_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_metadata_from_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the labeled panel as CSV, and take each institution's latest name and state from it."""
+    """Export the labeled panel as CSV, and read back each institution's latest name and state."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    labeled = directory.attach_register(inputs.model_ready(), inputs.register())
+    labeled = directory.label_filings(inputs.model_ready(), inputs.register())
     reloaded = panels.export_table(workspace, panels.LABELED_PANEL, labeled)
     return (
         reloaded.select("unitid", "survey_year", "instnm", "stabbr")
@@ -87,7 +87,7 @@ def add_survey_year(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def upsert_revised_filings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_count: int = 2
 ) -> DataFrame:
-    """Merge the filings, in deliveries by arrival time, into one return per institution and year."""
+    """Merge the filings, delivered by arrival time, into one return per institution and year."""
     filings, workspace = Inputs(spark, data_dir).filings(), Workspace(spark, out_dir)
     arrival = "unix_micros(received_at)"
     shares = array_of(number / delivery_count for number in range(delivery_count))

@@ -6,13 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.functions.sql import columns, literal
 from panelrisk.operators import profile
 from panelrisk.plans import audits, coverage, directory
 from panelrisk.plans.finance import DERIVED_MEASURES
 from panelrisk.plans.study import STUDY
 from panelrisk.queries.inputs import Inputs
-from panelrisk.sources.storage import materialize
+from panelrisk.storage import materialize
 
 
 def finance_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,21 +40,21 @@ def panel_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, institutions and span of years of each stage, to reconcile one with the next."""
     inputs = Inputs(spark, data_dir)
-    model_ready = inputs.model_ready()
+
+    def spans(rows: DataFrame, year: str = "survey_year") -> DataFrame:
+        return profile.entity_spans(rows, "unitid", year)
+
+    model_ready = spans(inputs.model_ready())
     # A matrix has exactly one row per cohort member, so its features need not be computed.
     stages = {
-        "finance_filings": (inputs.filings(), "survey_year"),
-        "enrollment_panel": (inputs.enrollment(), "survey_year"),
-        "model_ready_panel": (model_ready, "survey_year"),
-        "labeled_panel": (directory.attach_register(model_ready, inputs.register()), "survey_year"),
-        "training_matrix": (inputs.members(STUDY.training_years), "as_of_year"),
-        "inference_matrix": (inputs.members([STUDY.last_year]), "as_of_year"),
+        "finance_filings": spans(inputs.filings()),
+        "enrollment_panel": spans(inputs.enrollment()),
+        "model_ready_panel": model_ready,
+        "labeled_panel": directory.attach_register(model_ready, inputs.register()),
+        "training_matrix": spans(inputs.members(STUDY.training_years), "as_of_year"),
+        "inference_matrix": spans(inputs.members([STUDY.last_year]), "as_of_year"),
     }
-    shapes = (
-        profile.shape(rows, "unitid", year).select(*columns(stage=literal(stage)), "*")
-        for stage, (rows, year) in stages.items()
-    )
-    return reduce(DataFrame.union, shapes).withColumnRenamed("entities", "institutions")
+    return profile.shapes(stages, "unitid").withColumnRenamed("entities", "institutions")
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +99,5 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scope_filter_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positives that would be lost by requiring a nonprofit code instead of excluding others."""
+    """The positives lost if a nonprofit code were required instead of other codes excluded."""
     return audits.include_only_loss(Inputs(spark, data_dir).members(STUDY.training_years))

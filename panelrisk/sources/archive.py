@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from panelrisk.functions.sql import columns
 from panelrisk.operators.bounded import collect_at_most
 from panelrisk.sources.raw_files import Header, RawFolder, SurveyFile, decoded
-from panelrisk.sources.storage import Location
 from panelrisk.sources.tables import read_table
+from panelrisk.storage import Location
 
 # There is one file per survey and year.
 MAX_FILES = 10_000

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelrisk.operators.reshape import last_row_per_key
-from panelrisk.sources.storage import Location
+from panelrisk.storage import Location
 
 VERSION = "version"
 MARKER = "_committed"
@@ -45,6 +45,9 @@ class KeyedTable:
         names = [name for name in rows.columns if name != VERSION]
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
+            if len(matching.columns) < len(self.keys):
+                # Part of a key may be hot. Spark splits a skewed join only ahead of a shuffle.
+                rows = rows.repartition(*self.keys)
         if len(folders) > 1:
             rows = last_row_per_key(rows, self.keys, [VERSION])
         return rows.select(*names)

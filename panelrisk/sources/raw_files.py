@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from panelrisk.functions.parsing import typed
 from panelrisk.functions.sql import array_of, columns, derive, literal
-from panelrisk.sources.storage import Location
 from panelrisk.sources.tables import Schema, ddl
+from panelrisk.storage import Location
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# A quote inside a cell is doubled. Without the second option, Spark drops NUL characters as escapes.
+# A quote inside a cell is doubled. Without the second option, Spark takes NUL for an escape.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 PART_NAME = r"^part-([0-9]+)[0-9A-Za-z_.-]*$"
@@ -133,12 +133,13 @@ class RawFolder:
 
         places = ", ".join(array_of(map(header.position, schema)) for header in headers)
         wanted = ", ".join(f"get(cells, places[{n}]) AS {name}" for n, name in enumerate(schema))
+        record = f"transform(array({cells_of('line', headers)}), cells -> struct({wanted}))"
         # Inlining an array of one record keeps the optimizer from splitting the line again for
         # each filter, and from copying the parsing of the cells into the scan of every file.
         text = derive(lines, places=f"array({places})[file_no]").selectExpr(
             "line_id",
             f"{array_of(file.year for file in self.files)}[file_no] AS survey_year",
-            f"inline_outer(transform(array({cells_of('line', headers)}), cells -> struct({wanted})))",
+            f"inline_outer({record})",
         )
         return derive(text, **{name: typed(name, data_type) for name, data_type in schema.items()})
 

@@ -13,7 +13,7 @@ from panelrisk.operators.bounded import collect_at_most
 from panelrisk.operators.ordering import sorted_rows
 from panelrisk.sources.keyed_table import KeyedTable
 from panelrisk.sources.raw_files import QUOTING
-from panelrisk.sources.storage import Location, new_folder
+from panelrisk.storage import Location, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ class Workspace:
         return self.spark.read.parquet(self.path(name))
 
     def export(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
-        """Write CSV in place of any earlier export. The parts follow in order, each with a header."""
+        """Write CSV in place of any earlier export, as ordered parts that each have a header."""
         writer = sorted_rows(rows, order).write.options(**CSV_DIALECT)
         writer.csv(self.path(name), mode="overwrite")
 

@@ -1,5 +1,5 @@
 """Structured Streaming versions of the batch plans, for returns that keep arriving.
 
 Returns can be years late and must still count, so no query sets a watermark. State grows with the
-number of keys; on a cluster, keep it in Spark's RocksDB state store.
+number of keys, and belongs in Spark's RocksDB state store, which ``build_session`` selects.
 """

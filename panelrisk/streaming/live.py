@@ -10,28 +10,41 @@ from panelrisk.models import trees
 from panelrisk.operators import cohorts
 from panelrisk.plans import coverage, directory, enrollment, features, finance, labels
 from panelrisk.plans.study import FILINGS, STUDY, Study
-from panelrisk.sources.storage import materialize
 from panelrisk.sources.workspace import Workspace
+from panelrisk.storage import materialize
 from panelrisk.streaming import sinks
 from panelrisk.streaming.sinks import LiveTable
 
+_COPY_SALTS = 256
 
-def model_ready_panel(filings: DataFrame, workspace: Workspace, every: str | None = None) -> LiveTable:
+
+def model_ready_panel(
+    filings: DataFrame, workspace: Workspace, every: str | None = None
+) -> LiveTable:
     """Append each line once, however often and in whichever batches it is delivered."""
     counts = columns(delivered_rows="count(*)", dropped_null_keys="count_if(unitid IS NULL)")
     panel = finance.model_ready(finance.with_numbers(filings.observe("filings", *counts)))
-    return sinks.append(panel.dropDuplicates(["line_id"]), workspace, "live_model_ready", every)
+    # A stream drops duplicates only after its shuffle. The salted first step keeps a flood of
+    # copies of one line from meeting in a single task.
+    salted = derive(panel, _salt=f"spark_partition_id() % {_COPY_SALTS}")
+    once = salted.dropDuplicates(["line_id", "_salt"]).drop("_salt").dropDuplicates(["line_id"])
+    return sinks.append(once, workspace, "live_model_ready", every)
 
 
-def enrollment_panel(counts: DataFrame, workspace: Workspace, every: str | None = None) -> LiveTable:
+def enrollment_panel(
+    counts: DataFrame, workspace: Workspace, every: str | None = None
+) -> LiveTable:
     """Keep the wide panel current. A late line wins if it comes earlier in line order."""
-    panel, keys = enrollment.wide_panel(counts), ["unitid", "survey_year"]
-    return sinks.upsert(panel, workspace, "live_enrollment", keys, every=every)
+    panel = enrollment.wide_panel(counts)
+    return sinks.upsert(panel, workspace, "live_enrollment", ["unitid", "survey_year"], every=every)
 
 
-def filing_coverage(filings: DataFrame, workspace: Workspace, every: str | None = None) -> LiveTable:
+def filing_coverage(
+    filings: DataFrame, workspace: Workspace, every: str | None = None
+) -> LiveTable:
     """Keep counts of volume, missing keys and completeness per month of arrival and survey year."""
-    counts, keys = coverage.arrivals(finance.with_numbers(filings)), ["received_month", "survey_year"]
+    counts = coverage.arrivals(finance.with_numbers(filings))
+    keys = ["received_month", "survey_year"]
     return sinks.upsert(counts, workspace, "live_coverage", keys, every=every)
 
 

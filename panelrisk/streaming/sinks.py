@@ -35,7 +35,8 @@ class LiveTable:
             ended = self.query.awaitTermination(_POLL_SECONDS)
             # Spark remembers only the latest batches, so they are picked up along the way.
             for batch in self.query.recentProgress:
-                observed |= {(batch.batchId, key): row for key, row in batch.observedMetrics.items()}
+                for key, row in batch.observedMetrics.items():
+                    observed[batch.batchId, key] = row
         totals = Counter()
         for row in observed.values():
             totals.update(row.asDict())
@@ -46,7 +47,9 @@ class LiveTable:
         return self.read()
 
 
-def _writer(rows: DataFrame, workspace: Workspace, name: str, every: str | None) -> DataStreamWriter:
+def _writer(
+    rows: DataFrame, workspace: Workspace, name: str, every: str | None
+) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", workspace.path(f"_progress/{name}"))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 

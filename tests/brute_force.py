@@ -76,7 +76,7 @@ class Trees:
         for tree in self.trees.values():
             players = sorted({node["feature"] for node in tree.values() if not node["is_leaf"]})
             count = len(players)
-            subsets = [frozenset(s) for size in range(count + 1) for s in combinations(players, size)]
+            subsets = [frozenset(s) for k in range(count + 1) for s in combinations(players, k)]
             worth = {subset: self.worth(tree, row, subset) for subset in subsets}
             for subset in subsets:
                 for player in set(players) - subset:

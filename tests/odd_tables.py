@@ -58,8 +58,8 @@ def build(seed: int = 1) -> Tables:
         "directory_prior": [_listing(random, i) for i in [*IDS, 900] if random.random() < 0.8],
         "outside_ratings": _ratings(random),
         "feature_catalog": [
-            {"feature": name, "feature_no": no, "display_name": random.choice([None, f"it's ${no}"])}
-            for name, no in zip(FEATURES, random.sample(range(1, 38), 37))
+            {"feature": name, "feature_no": n, "display_name": random.choice([None, f"it's ${n}"])}
+            for name, n in zip(FEATURES, random.sample(range(1, 38), 37))
         ],
         "model_nodes": random_trees(random, FEATURES[8:21], trees=6, depth=4),
         "orders": [_order(random) for _ in range(900)],
@@ -75,7 +75,8 @@ def _amount(random: Random) -> str | None:
     if random.random() < 0.25:
         return random.choice(JUNK)
     value = random.choice([0, 100, -250, random.randint(1, 10**7), random.randint(1, 10**7)])
-    return random.choice(["{}", "{}", " {} ", "{:+}", "{:09}", "{}.5", "{}.", "{:.2E}"]).format(value)
+    spellings = ["{}", "{}", " {} ", "{:+}", "{:09}", "{}.5", "{}.", "{:.2E}"]
+    return random.choice(spellings).format(value)
 
 
 def _filing(random: Random) -> dict:
@@ -96,12 +97,19 @@ def _headcount(random: Random) -> dict:
     }
 
 
+def _arrival(random: Random, year: int) -> datetime:
+    """Up to three years late, on one side or the other of the turn of a month."""
+    turn = datetime(year + random.randint(1, 3), random.randint(1, 2), 1, tzinfo=UTC)
+    return turn - timedelta(microseconds=random.randint(0, 1))
+
+
 def _delivered(random: Random, content, per_year: int) -> list[dict]:
     """Lines with gaps, null ids, copies, late arrivals and one id that holds a third of them."""
+    starts, ends = [2014] * 5 + [2024], [2018, 2022, 2025, 2025]
     keys = [
         (unitid, year)
         for unitid in [*IDS, None]
-        for year in range(random.choice([2014] * 5 + [2024]), random.choice([2018, 2022, 2025, 2025]))
+        for year in range(random.choice(starts), random.choice(ends))
         for _ in range(per_year)
         if random.random() < 0.9
     ]
@@ -111,8 +119,7 @@ def _delivered(random: Random, content, per_year: int) -> list[dict]:
             "line_id": random.randrange(-(2**63), 2**63),
             "unitid": unitid,
             "survey_year": year,
-            "received_at": datetime(year + random.randint(1, 3), random.randint(1, 2), 1, tzinfo=UTC)
-            - timedelta(microseconds=random.randint(0, 1)),
+            "received_at": _arrival(random, year),
             **content(random),
         }
         for unitid, year in keys
@@ -185,17 +192,18 @@ def _order(random: Random) -> dict:
     day = datetime(1995, 1, 1) + timedelta(days=random.randrange(2300))
     return {
         "o_custkey": random.choice([None, *range(90)]),
-        "o_totalprice": random.choice([None, nan, 0.0, -50.0, 100.0, 100.0, random.randint(1, 999)]),
+        "o_totalprice": random.choice([None, nan, 0, -50, 100, 100, random.randint(1, 999)]),
         "o_orderdate": day if random.random() < 0.95 else None,
     }
 
 
 def _archive(random: Random, tables: Tables) -> Tables:
     """The same rows as CSV files with drifting headers, blank lines and lines cut short."""
+    listings = tables["directory_current"] + tables["directory_prior"]
     sources = {
         "finance": (tables["finance_filings"], finance.FILE_SCHEMA),
         "enrollment": (tables["enrollment_counts"], enrollment.FILE_SCHEMA),
-        "directory": (tables["directory_current"] + tables["directory_prior"], directory.FILE_SCHEMA),
+        "directory": (listings, directory.FILE_SCHEMA),
     }
     files, lines = [], []
     for file in STUDY.files:
@@ -208,14 +216,15 @@ def _archive(random: Random, tables: Tables) -> Tables:
         body = ["", "  ", ",", header]
         for row in rows:
             if row.get("survey_year", file.year) == file.year:
-                written = random.choice(["{}"] * 9 + [" {}.0", "{}.5", "{}e19"]).format(row["unitid"])
-                cells = row | {"unitid": written, "instnm": random.choice(NAMES)}
+                spell = random.choice(["{}"] * 9 + [" {}.0", "{}.5", "{}e19"]).format
+                cells = row | {"unitid": spell(row["unitid"]), "instnm": random.choice(NAMES)}
                 kept = names if random.random() < 0.9 else names[:2]
                 body.append(_line([cells.get(name) for name in kept], quoting))
         mark = "\ufeff" if file.encoding == "UTF-8" and file.year % 2 == 0 else ""
-        entry = (file.name, file.survey, file.year, file.encoding, (mark + header).encode(file.encoding))
+        first, *others = (line.encode(file.encoding) for line in [mark + header, *body])
+        entry = (file.name, file.survey, file.year, file.encoding, first)
         files.append(dict(zip(SCHEMAS["survey_files"], entry)))
-        lines += [{"file_name": file.name, "line_bytes": line.encode(file.encoding)} for line in body]
+        lines += [{"file_name": file.name, "line_bytes": line} for line in others]
     lines.append({"file_name": "2020/unlisted.csv", "line_bytes": b"1,2,3"})
     random.shuffle(lines)
     numbers = random.sample(range(-(10**6), 10**6), len(lines))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from panelrisk.plans.coverage import estimated_institutions
 from panelrisk.plans.finance import DERIVED_MEASURES
-from tests.support import run_queries, stated, stored
+from tests.support import rows_of, run_queries, stated, stored
 
 QUERIES = [
     "approx_measure_quartiles",
@@ -47,16 +48,25 @@ def test_quartiles(results, data_dir):
 
 
 def test_institution_counts(results, data_dir):
+    estimates = results["approx_institution_counts"]
     for survey, table in (("finance", "finance_filings"), ("enrollment", "enrollment_counts")):
         lines = stored(table, data_dir)
         periods = {str(year): rows for year, rows in lines.groupby("survey_year")} | {"all": lines}
-        found = {r["period"]: r for r in results["approx_institution_counts"] if r["survey"] == survey}
+        found = {r["period"]: r for r in estimates if r["survey"] == survey}
         assert found.keys() == periods.keys()
         for period, rows in periods.items():
             assert found[period]["row_count"] == len(rows)
             assert found[period]["institutions"] == pytest.approx(rows.unitid.nunique(), 0.05, 2)
 
 
+def test_repeating_and_moving_rows_leaves_an_estimated_count_as_it_is(spark):
+    lines = spark.range(60_000, numPartitions=1).selectExpr("id AS unitid", "2020 AS survey_year")
+    once = rows_of(estimated_institutions(lines, "s"), "period", "institutions")
+    repeated = estimated_institutions(lines.union(lines).repartition(5), "s")
+    assert rows_of(repeated, "period", "institutions") == once
+    assert once[0][1] == pytest.approx(60_000, rel=0.05)
+
+
 def test_decile_edges(results, data_dir):
     ratings = stored("outside_ratings", data_dir).query("0 <= score <= 1")
     assert len(results["approx_decile_edges"]) == 9 * ratings.as_of_year.nunique()

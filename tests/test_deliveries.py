@@ -11,12 +11,13 @@ from panelrisk.sources.keyed_table import KeyedTable
 from tests.support import assert_same_rows, rows_of, run_statement
 
 
-def test_a_year_delivered_twice_adds_nothing_and_leaves_other_years_alone(spark, odd_data, workspace):
+def test_a_year_delivered_twice_adds_nothing_and_rewrites_no_other(spark, odd_data, workspace):
     inputs = Inputs(spark, odd_data)
     panel = Path(workspace.path(deliveries.YEARLY_PANEL))
 
     def deliver(years: str):
-        return deliveries.add_survey_years(inputs.filings().where(years), inputs.register(), workspace)
+        filings = inputs.filings().where(years)
+        return deliveries.add_survey_years(filings, inputs.register(), workspace)
 
     deliver("survey_year != 2021")
     stored_first = set(panel.glob("*/*.parquet"))

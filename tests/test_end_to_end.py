@@ -71,7 +71,8 @@ def test_the_resumed_matrices_are_those_that_the_files_call_for(resumed, odd_dat
 def test_the_steps_report_what_they_stored(resumed):
     workspace = resumed[0]
     finance = workspace.read(panels.FINANCE_PANEL).toPandas()
-    by_year = {r["survey_year"]: r["row_count"] for r in workspace.read_report(panels.FINANCE_PANEL)}
+    report = workspace.read_report(panels.FINANCE_PANEL)
+    by_year = {row["survey_year"]: row["row_count"] for row in report}
     assert by_year == finance.survey_year.value_counts().to_dict()
     assert workspace.read_report(panels.MODEL_READY_PANEL) == [
         {"panel_rows": finance.unitid.count(), "dropped_null_keys": finance.unitid.isna().sum()}
@@ -80,7 +81,7 @@ def test_the_steps_report_what_they_stored(resumed):
     assert len(exported(workspace, publishing.BACKTEST)) == sizes["2019"]
 
 
-def test_reruns_replace_output_and_a_revised_file_redoes_only_what_it_feeds(spark, tmp_path, workspace):
+def test_reruns_replace_output_and_a_revised_file_redoes_what_it_feeds(spark, tmp_path, workspace):
     files = [SurveyFile("f.csv", "finance", 2020), SurveyFile("e.csv", "enrollment", 2020)]
     (tmp_path / "f.csv").write_text("UNITID,F2D16\n1,10\n")
     (tmp_path / "e.csv").write_text("UNITID,EFFYLEV,EFYTOTLT,XEYTOTLT\n1,1,5,R\n")

@@ -21,15 +21,15 @@ KEYS = ["unitid", "as_of_year"]
 
 def chain(features: list[str]) -> list[dict]:
     """One tree whose leftmost path splits on every feature in turn."""
-    common = {"tree_no": 99, "threshold": 0.6, "null_goes_left": True}
+    common = {"tree_no": 99, "threshold": 0.6, "null_goes_left": True, "leaf_value": 0.0}
     depth = len(features)
     splits = [
         {"node_no": 1 << n, "is_leaf": False, "feature": name, "cover": depth - n + 1}
         for n, name in enumerate(features)
     ]
     ends = [1 << depth, *((2 << n) + 1 for n in range(depth))]
-    leaves = [{"node_no": n, "is_leaf": True, "feature": "", "cover": 1} for n in ends]
-    return [common | n | {"leaf_value": float(n["is_leaf"] * n["node_no"] % 7)} for n in splits + leaves]
+    leaves = [{"node_no": n, "is_leaf": True, "leaf_value": n % 7, "cover": 1} for n in ends]
+    return [common | node for node in splits + leaves]
 
 
 def test_attributions_are_shapley_values_even_on_long_and_recurring_paths(spark):
@@ -61,7 +61,7 @@ def test_unusable_models_are_refused(spark):
     nodes = chain(["a", "b"])
     with pytest.raises(ValueError, match=r"lacks: \['b'\]"):
         trees.from_nodes(input_rows(spark, "model_nodes", nodes), ["a"])
-    with pytest.raises(ValueError, match="two children"):
+    with pytest.raises(ValueError, match="lacks its node 5"):
         trees.from_nodes(input_rows(spark, "model_nodes", nodes[:-1]), NAMES)
     ensemble = trees.from_nodes(input_rows(spark, "model_nodes", nodes), ["a", "b"])
     with pytest.raises(ValueError, match=r"needs: \['b'\]"):
@@ -111,7 +111,8 @@ def test_top_drivers_go_by_signed_attribution_then_catalog_order(results, expect
 def test_ties_among_drivers_follow_the_catalog(spark):
     rows = spark.range(1).selectExpr("array(-0.2D, 0.5D, -0.1D, -0.1D - 1e-13) AS attributions")
     catalog = explanation.Catalog(list("wxyz"), precedence=[0, 3, 2, 1])
-    assert [d.wording for d in explanation.with_drivers(rows, catalog).first().drivers] == list("xzy")
+    drivers = explanation.with_drivers(rows, catalog).first().drivers
+    assert [entry.wording for entry in drivers] == ["x", "z", "y"]
 
 
 def test_summary_of_drivers(results, expected):

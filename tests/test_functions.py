@@ -37,7 +37,8 @@ def test_whole_numbers_are_exact_and_must_fit(spark):
     refused = dict.fromkeys(["12.5", "pending", f"{2**63}", "1e30", "1e-30", "9007199254740993.5"])
     plain = {"12.0": 12, "-2": -2, "+1.2e1 ": 12, "0e19": 0}
     check(spark, parsing.whole_number("x", "bigint"), "string", plain | big | refused)
-    check(spark, parsing.whole_number("x", "int"), "string", plain | {"2147483648": None, "3e9": None})
+    too_large = dict.fromkeys(["2147483648", "3e9"])
+    check(spark, parsing.whole_number("x", "int"), "string", plain | too_large)
 
 
 def test_dates_are_strictly_month_day_year(spark):
@@ -76,8 +77,9 @@ def test_bands_include_their_upper_edge_and_bins_their_lower(spark):
 
 
 def test_percentages_and_dollars(spark):
-    percents = {0.125: "+12%", 0.375: "+38%", 0.0: "+0%", -0.001: "-0%", 123.0: "+12300%", None: "-"}
-    check(spark, formatting.signed_percent("x"), "double", percents | {2.0**56: f"+{100 << 56}%"})
+    percents = {0.125: "+12%", 0.375: "+38%", 0.0: "+0%", -0.001: "-0%", 123.0: "+12300%"}
+    percents |= {None: "-", 2.0**56: f"+{100 << 56}%"}
+    check(spark, formatting.signed_percent("x"), "double", percents)
     dollars = {1234500.0: "$1,234k", -5000.0: "$-5k", -1.0: "$-0k", 1500.0: "$2k", None: "-"}
     check(spark, formatting.dollar_thousands("x"), "double", dollars)
 

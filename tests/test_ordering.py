@@ -74,8 +74,8 @@ def test_top_rows_per_group(rows, records):
 
 def test_sorting_spreads_copies_of_one_key_over_tasks(spark):
     copies = spark.range(4000, numPartitions=16).selectExpr("if(id % 10 = 0, id, 77) AS key")
-    placed = ordering.sorted_rows(copies, ["key"]).selectExpr("key", "spark_partition_id()").collect()
-    keys, tasks = zip(*placed)
+    placed = ordering.sorted_rows(copies, ["key"]).selectExpr("key", "spark_partition_id()")
+    keys, tasks = zip(*placed.collect())
     assert list(keys) == sorted(keys)
     assert np.bincount(tasks).max() < 1200
 

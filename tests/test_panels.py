@@ -40,9 +40,14 @@ def test_each_level_takes_its_first_headcount(spark):
         4: [(1, nan, "N"), (1, 0.0, None), (1, 7.0, "R")],
         5: [(1, None, "P"), (1, None, "A"), (4, 3.0, "R")],
     }
-    lines = [(unitid, 2020, n, *line) for unitid, own in returns.items() for n, line in enumerate(own)]
-    schema = "unitid int, survey_year int, line_id int, effylev int, efytotlt double, xeytotlt string"
-    assert rows_of(enrollment.wide_panel(frame(spark, schema, lines[::-1])).drop("survey_year")) == [
+    fields = ("unitid", "line_id", "effylev", "efytotlt", "xeytotlt")
+    lines = [
+        dict(zip(fields, (unitid, line_id, *line)))
+        for unitid, own in returns.items()
+        for line_id, line in enumerate(own)
+    ]
+    panel = enrollment.wide_panel(input_rows(spark, "enrollment_counts", lines[::-1]))
+    assert rows_of(panel.drop("survey_year")) == [
         (1, 100, 80, 20, "R"),
         (2, None, 40, None, None),
         (4, 0, None, None, None),
@@ -53,6 +58,7 @@ def test_each_level_takes_its_first_headcount(spark):
 def test_exits_cohorts_and_labels(spark):
     """A label string has a place per cohort: the label, '?' if unknown, '-' for no member."""
     still_open = {"closedat": "-2", "deathyr": -2, "cyactive": 1, "control": 2, "sector": 2}
+    no_codes = dict.fromkeys(still_open) | {"closedat": " -2 "}
     cases = {
         "survivor": (range(2014, 2025), {}, None, "0000?"),
         "vanished": (range(2014, 2018), None, 2018, "11---"),
@@ -63,7 +69,7 @@ def test_exits_cohorts_and_labels(spark):
         "null date": (range(2014, 2024), {"closedat": None}, 2024, "0001-"),
         "skips a year": ([2016, 2018, 2019, 2019, 2024], {}, None, "0-00?"),
         "struck off": (range(2014, 2022), {"deathyr": 2019}, 2022, "0111-"),
-        "no codes": (range(2014, 2025), dict.fromkeys(still_open) | {"closedat": " -2 "}, None, "0000?"),
+        "no codes": (range(2014, 2025), no_codes, None, "0000?"),
     }
     filings, register = [], []
     for unitid, (years, listing, *_) in enumerate(cases.values()):
@@ -76,7 +82,7 @@ def test_exits_cohorts_and_labels(spark):
     )
     exits = dict(rows_of(labels.exits(history), "unitid", "exit_year"))
     members = rows_of(labels.cohort_members(history), "unitid", "as_of_year", LABEL)
-    marks = {(unitid, year): "?" if label is None else str(label) for unitid, year, label in members}
+    marks = {(key, year): "?" if label is None else str(label) for key, year, label in members}
     for unitid, (name, (*_, exit_year, expected)) in enumerate(cases.items()):
         assert exits.get(unitid, "excluded") == exit_year, name
         assert "".join(marks.get((unitid, y), "-") for y in STUDY.cohort_years) == expected, name

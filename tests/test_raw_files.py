@@ -35,7 +35,8 @@ def test_columns_are_matched_by_name_in_any_encoding(spark, tmp_path):
 
 
 def test_every_non_empty_line_is_a_row(spark, tmp_path):
-    lines = [b"unitid,name,amount", b"", b" ", b'3,""', b"#4,\\,.", b"unitid,name,amount", b"5,a\xffb"]
+    header = b"unitid,name,amount"
+    lines = [header, b"", b" ", b'3,""', b"#4,\\,.", header, b"5,a\xffb"]
     raw = raw_folder(spark, tmp_path, {SurveyFile("1/a.csv", "s", 1): b"\n".join(lines)})
     assert [row[2:] for row in rows_of(raw.read(SCHEMA))] == [
         (None, None, None),
@@ -81,7 +82,8 @@ def test_restored_files_equal_the_archive_and_keep_their_order(
         lines = list(archived.get_group(file.name).line_bytes)
         parts = sorted((tmp_path / file.name).glob("part-*"))
         assert len(parts) > 1
-        assert b"".join(map(Path.read_bytes, parts)) == b"\n".join([headers[file.name], *lines, b""])
+        whole = b"\n".join([headers[file.name], *lines, b""])
+        assert b"".join(map(Path.read_bytes, parts)) == whole
         expected = [line.decode(file.encoding) for line in lines if line]
         assert [line for number, _, line in scanned if number == file_no] == expected
 

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from panelrisk.sources.keyed_table import KeyedTable
-from panelrisk.sources.storage import new_folder, shared_folder
+from panelrisk.storage import new_folder, shared_folder
 from tests.odd_tables import NAMES, WIDE_NAMES
 from tests.support import exported, frame, rows_of
 
@@ -19,7 +19,7 @@ AWKWARD_CHARACTERS = ' \t\r\n\\",#\0a\ufeff\u2028\U0001f393'
 def test_any_text_survives_an_export(spark, workspace):
     texts = ["".join(run) for size in range(4) for run in product(AWKWARD_CHARACTERS, repeat=size)]
     texts += NAMES + WIDE_NAMES
-    rows = frame(spark, "id int, name string, again string", [(n, t, t) for n, t in enumerate(texts)])
+    rows = frame(spark, "id int, name string", enumerate(texts)).selectExpr("*", "name AS again")
     workspace.export("names", rows, ["id"])
     reloaded = workspace.read_export("names", rows.schema)
     assert rows_of(reloaded) == [(n, text or None, text or None) for n, text in enumerate(texts)]
@@ -46,7 +46,8 @@ def test_upserts_replace_by_key_and_earlier_reads_stay_as_they_were(spark, works
 def test_an_upsert_that_stopped_halfway_is_invisible(spark, workspace):
     table = workspace.keyed_table("t", ["k"])
     table.upsert(frame(spark, "k int, v string", [(1, "kept")]))
-    frame(spark, "k int, v string", [(1, "uncommitted")]).write.parquet(workspace.path("t/version=2"))
+    uncommitted = frame(spark, "k int, v string", [(1, "lost")])
+    uncommitted.write.parquet(workspace.path("t/version=2"))
     table.upsert(frame(spark, "k int, v string", [(2, "new")]))
     assert rows_of(table.read()) == [(1, "kept"), (2, "new")]
 

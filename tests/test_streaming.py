@@ -64,7 +64,8 @@ def test_a_batch_that_dies_after_storing_is_not_counted_twice(odd_data, workspac
 def test_a_table_of_many_files_is_streamed_in_place(spark, odd_data, workspace, tmp_path):
     filings = Inputs(spark, odd_data).filings()
     filings.repartition(6).write.parquet(table_path(str(tmp_path), "finance_filings"))
-    table = live.model_ready_panel(replay_table(workspace, str(tmp_path), "finance_filings"), workspace)
+    replayed = replay_table(workspace, str(tmp_path), "finance_filings")
+    table = live.model_ready_panel(replayed, workspace)
     table.finish()
     assert len(table.query.recentProgress) == 3 and not workspace.location("_landing").exists()
     unitids = stored("finance_filings", odd_data).unitid

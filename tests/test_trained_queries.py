@@ -104,13 +104,14 @@ def test_attributions_add_up_to_the_final_models_margin(results, final_margins):
 def test_both_lists_share_the_calibration_of_the_held_out_scores(results, final_margins, outputs):
     held_out = results["boosted_oof_scores"]
     fit = brute_force.isotonic(held_out.oof_score, held_out[LABEL])
-    backtest = results["backtest_watchlist"].merge(held_out.query("as_of_year == 2019"), how="outer")
-    forward = results["forward_watchlist"].merge(final_margins.query("as_of_year == 2024"), how="outer")
+    backtest = results["backtest_watchlist"].merge(held_out.query("as_of_year == 2019"), "outer")
+    forward = results["forward_watchlist"].merge(final_margins.query("as_of_year == 2024"), "outer")
     np.testing.assert_allclose(backtest.raw_score, backtest.oof_score)
     np.testing.assert_allclose(forward.raw_score, 1 / (1 + np.exp(-forward.routed)))
     assert list(backtest.actual_closed_by_2024) == list(backtest[LABEL] == 1)
     for entries in (backtest, forward):
-        np.testing.assert_allclose(entries.risk_score, np.interp(entries.raw_score, *fit), atol=1e-9)
+        expected = np.interp(entries.raw_score, *fit)
+        np.testing.assert_allclose(entries.risk_score, expected, atol=1e-9)
     assert_ranked(backtest, outputs["backtest_watchlist"], publishing.BACKTEST)
     assert_ranked(forward, outputs["forward_watchlist"], publishing.FORWARD)
 
@@ -118,14 +119,16 @@ def test_both_lists_share_the_calibration_of_the_held_out_scores(results, final_
 def test_the_first_driver_is_the_largest_attribution(results, sample_data):
     cells = results["trained_model_attributions"].query("as_of_year == 2024")
     largest = cells.loc[cells.groupby("unitid").attribution.idxmax()]
-    named = largest.merge(stored("feature_catalog", sample_data)).merge(results["forward_watchlist"])
+    catalog = stored("feature_catalog", sample_data)
+    named = largest.merge(catalog).merge(results["forward_watchlist"])
     assert list(named.driver_1) == list(named.display_name.fillna(named.feature))
 
 
 def test_reports_agree_with_the_lists(results, outputs):
     closed = results["backtest_watchlist"].sort_values("risk_rank").actual_closed_by_2024
     catches = outputs["backtest_watchlist"].read_report(publishing.BACKTEST)
-    assert [(r["k"], r["caught"]) for r in catches] == [(k, closed[:k].sum()) for k in (25, 50, 100, 200)]
+    expected = {k: closed[:k].sum() for k in (25, 50, 100, 200)}
+    assert {row["k"]: row["caught"] for row in catches} == expected
     highest = outputs["forward_watchlist"].read_report(publishing.FORWARD)
     assert [row["risk_rank"] for row in highest] == list(range(1, 11))
 
@@ -133,7 +136,7 @@ def test_reports_agree_with_the_lists(results, outputs):
 def test_the_network_report_comes_with_its_tables(results, outputs):
     entries, workspace = results["network_watchlist_report"], outputs["network_watchlist_report"]
     assert_ranked(entries, workspace, publishing.BANDED)
-    scored = entries.merge(results["network_oof_scores"].query("as_of_year == 2019"), how="outer")
+    scored = entries.merge(results["network_oof_scores"].query("as_of_year == 2019"), "outer")
     np.testing.assert_allclose(scored.risk_score, scored.oof_score, atol=1e-6)
     sizes = {"top_table": 50, "score_histogram": 24, "decile_exit_rates": 10}
     for name, size in (sizes | {"cumulative_gains": len(entries)}).items():

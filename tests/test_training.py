@@ -36,7 +36,7 @@ def planted() -> pd.DataFrame:
             "noise": random.integers(0, 4, count).astype(float),
             "constant": 1.0,
             "never_known": np.nan,
-            "label": (random.logistic(size=count) < 2 * signal + 3 * missing - 3.5).astype(np.int32),
+            "label": np.int32(random.logistic(size=count) < 2 * signal + 3 * missing - 3.5),
         }
     )
 
@@ -51,9 +51,8 @@ def as_lists(ensemble: trees.Ensemble) -> list:
 
 
 def test_a_pass_adds_up_every_block_once_through_several_levels(spark, planted):
-    blocks = Blocks.pack(
-        training_set(spark, planted), {0: 800, FINAL: 1200}, 70, lambda fit, _, labels: {"y": labels}
-    )
+    data = training_set(spark, planted)
+    blocks = Blocks.pack(data, {0: 800, FINAL: 1200}, 70, lambda fit, _, labels: {"y": labels})
     assert blocks.per_fit > FAN_IN
     totals = blocks.aggregate(
         lambda fit, block: {"rows": len(block["y"]), "ones": block["y"].sum(), "blocks": 1},
@@ -162,7 +161,8 @@ def test_networks_trained_in_blocks_stop_early_and_score_with_their_best_weights
         assert list(history.epoch) == list(range(1, min(history.epoch[best] + 3, 8) + 1))
         held_out = scored[scored.fold == fold]
         assert set(history.validation_rows) == {len(held_out)}
-        assert history.validation_auc[best] == pytest.approx(brute_force.auc(held_out.p, held_out.label))
+        auc = brute_force.auc(held_out.p, held_out.label)
+        assert history.validation_auc[best] == pytest.approx(auc)
 
 
 def test_a_fold_without_training_rows_or_positives_still_gets_scores(spark, planted):
