@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.scores import equal_width_bin, risk_band
-from panelrisk.functions.sql import array_of, columns, derive
+from panelrisk.functions.sql import array_of, columns, derive, only_if
+from panelrisk.operators.cohorts import AS_OF
 from panelrisk.operators.ordering import running_totals, top_rows_per_group
 from panelrisk.operators.quantiles import quantile_bins
 
@@ -104,3 +105,23 @@ def band_summary(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
             exit_rate="try_divide(count_if(outcome), count(outcome))",
         )
     )
+
+
+def reliability(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per risk band, the mean probability promised, the exit rate seen and the Brier score."""
+    return cases.groupBy(*by, *columns(risk_band=risk_band("score"))).agg(
+        *columns(
+            n="count(*)",
+            mean_risk="avg(score)",
+            exit_rate="avg(int(outcome))",
+            brier_score="avg(pow(score - int(outcome), 2))",
+        )
+    )
+
+
+def lead_times(exits: DataFrame, warnings: DataFrame, entity: str) -> DataFrame:
+    """Exits by the years from their first warning to ``exit_year``; null if none came in time."""
+    first = warnings.groupBy(entity).agg(*columns(warned_in=f"min({AS_OF})"))
+    lead = only_if("warned_in < exit_year", "exit_year - warned_in")
+    warned = exits.join(first, entity, "left")
+    return warned.groupBy(*columns(lead_years=lead)).agg(*columns(exits="count(*)"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrisk.queries import (
     cohorts,
     files,
+    monitoring,
     panels,
     profiles,
     ratings,
@@ -19,7 +20,18 @@ from panelrisk.queries import (
     watchlists,
 )
 
-_MODULES = (files, panels, cohorts, profiles, training, scoring, watchlists, ratings, streams)
+_MODULES = (
+    files,
+    panels,
+    cohorts,
+    profiles,
+    training,
+    scoring,
+    watchlists,
+    ratings,
+    monitoring,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -19,17 +19,16 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def replay_table(workspace: Workspace, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """Stream a stored table in several batches, as when a stream is filled with past years.
 
-    A table of enough files is streamed where it lies. Any other is first cut by arrival time into
+    A table of enough files is streamed where it lies. Any other is first cut into smaller files in
     a landing folder, once, so that a resumed stream finds the same files.
     """
     spark = workspace.spark
     stored = read_table(spark, data_dir, table)
     folder, files = table_path(data_dir, table), len(stored.inputFiles())
     if files < batches:
-        landing = workspace.location(f"_landing/{table}")
+        landing = workspace.location(f"landing/{table}")
         if not (landing / "_SUCCESS").exists():
-            pieces = batches * max(stored.rdd.getNumPartitions(), 1)
-            by_arrival = stored.repartitionByRange(pieces, "received_at", "line_id")
-            by_arrival.write.parquet(landing.path, mode="overwrite")
+            writer = stored.write.option("maxRecordsPerFile", ceil(stored.count() / batches))
+            writer.parquet(landing.path, mode="overwrite")
         folder, files = landing.path, len(landing.children())
-    return watch_folder(spark, folder, table, ceil(files / batches))
+    return watch_folder(spark, folder, table, max(round(files / batches), 1))

@@ -67,7 +67,7 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, odd_data, workspace,
     replayed = replay_table(workspace, str(tmp_path), "finance_filings")
     table = live.model_ready_panel(replayed, workspace)
     table.finish()
-    assert len(table.query.recentProgress) == 3 and not workspace.location("_landing").exists()
+    assert len(table.query.recentProgress) == 3 and not workspace.location("landing").exists()
     unitids = stored("finance_filings", odd_data).unitid
     assert workspace.read_report(table.name) == [
         {"delivered_rows": len(unitids), "dropped_null_keys": unitids.isna().sum()}
