@@ -15,7 +15,9 @@ from panelrisk.models.blocks import FAN_IN, Blocks, TrainingSet
 from panelrisk.models.boosting import BoostingSettings
 from panelrisk.models.network import FoldFit, Network, NetworkSettings
 from panelrisk.operators.folds import FINAL
+from panelrisk.operators.scaling import scaling_statistics
 from tests import brute_force
+from tests.support import frame, rows_of
 
 FEATURES = ("signal", "telling_null", "noise", "constant", "never_known")
 FEW_TREES = BoostingSettings(trees=24, max_leaves=7, trees_per_pass=8, trees_per_checkpoint=16)
@@ -127,6 +129,19 @@ def test_one_class_gives_single_leaves_and_no_rows_give_even_odds(spark, planted
     assert {row.p for row in boosting.with_held_out_scores(data, models, "p").collect()} == {0.5}
 
 
+def test_scaling_copes_with_constant_unknown_and_enormous_features(spark):
+    records = [(1, 1, 0.1, 1e308), (1, 2, 0.1, -1e308), (2, 3, None, 0), (2, 10, 0.1, 0)]
+    records += [(2, None, 0.1, None), (0, 999, 999, 999)]
+    rows = frame(spark, "fold int, plain double, constant double, enormous double", records)
+    rows = rows.selectExpr("*", "if(fold = 0, 5D, NULL) AS unknown")
+    assert rows_of(scaling_statistics(rows, rows.columns[1:], [0]).drop("fold")) == [
+        ("constant", 1, 0.1, 0.1, 1),
+        ("enormous", 1, 0, 0, 1e308),
+        pytest.approx(("plain", 1, 2.5, 3.7, np.std([1, 2, 3, 10, 2.5]))),
+        ("unknown", 5, None, 0, 1),
+    ]
+
+
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(0)
     model = Network(NetworkSettings(hidden=(5, 4), dropout=0), np.zeros(3), np.zeros(3), np.ones(3))
