@@ -79,16 +79,20 @@ def with_enrollment(members: DataFrame, enrollment_features: DataFrame) -> DataF
 
 
 def feature_matrix(
-    members: DataFrame, model_ready: DataFrame, enrollment: DataFrame, as_of_years: Sequence[int]
+    members: DataFrame,
+    model_ready: DataFrame,
+    enrollment: DataFrame,
+    as_of_years: Sequence[int],
+    carried: Sequence[str] = (LABEL,),
 ) -> DataFrame:
-    """Keys, features and label of the members of the given cohorts.
+    """The keys, the features and the ``carried`` columns of the members of the given cohorts.
 
     Both panels are reduced to one row per institution and as-of year first, so the joins are one to
     one however many rows an institution has filed.
     """
     with_finance = for_members(members, finance_block(model_ready, as_of_years))
     matrix = with_enrollment(with_finance, enrollment_block(enrollment, as_of_years))
-    return matrix.select(*MATRIX_KEYS, *FEATURES, LABEL)
+    return matrix.select(*MATRIX_KEYS, *FEATURES, *carried)
 
 
 def enrollment_trends(enrollment: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A folder of input tables, and the lazy plans over it that many queries start from."""
+"""A folder of input tables, and the plans over it that many queries start from."""
 
 from __future__ import annotations
 
@@ -8,18 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.functions.scores import is_probability
-from panelrisk.jobs import training
 from panelrisk.models import trees
 from panelrisk.models.blocks import TrainingSet
 from panelrisk.models.explanation import Catalog
+from panelrisk.operators.folds import assign_folds
 from panelrisk.plans import directory, enrollment, features, finance, labels
-from panelrisk.plans.study import STUDY
+from panelrisk.plans.study import LABEL, MATRIX_KEYS, STUDY
 from panelrisk.sources.tables import read_table
 from panelrisk.storage import materialize
 
 
 @dataclass(frozen=True)
 class Inputs:
+    """Each call builds its plan anew; nothing is cached between queries."""
+
     spark: SparkSession
     data_dir: str
 
@@ -60,9 +62,17 @@ class Inputs:
         members = self.members(as_of_years)
         return features.feature_matrix(members, self.model_ready(), self.enrollment(), as_of_years)
 
+    def members_in_folds(self) -> DataFrame:
+        members = self.members(STUDY.training_years).select(*MATRIX_KEYS, LABEL)
+        return assign_folds(materialize(members), "unitid")
+
     def training_set(self) -> TrainingSet:
-        """The training matrix in folds. Unlike the plans above, this computes and stores it."""
-        return training.training_set(materialize(self.matrix(STUDY.training_years)))
+        """The stored training matrix. Folds are dealt before the features make the rows wide."""
+        panels = self.model_ready(), self.enrollment()
+        matrix = features.feature_matrix(
+            self.members_in_folds(), *panels, STUDY.training_years, [LABEL, "fold"]
+        )
+        return TrainingSet(materialize(matrix), MATRIX_KEYS, features.FEATURES, LABEL)
 
     def usable_ratings(self) -> DataFrame:
         """The outside ratings whose score is a probability."""

@@ -6,20 +6,24 @@ WITH cells AS (
         reported_field_count
     INTO NAME m VALUE v
 ),
+in_view AS (
+    SELECT cells.*, as_of_year, survey_year - as_of_year AS x
+    FROM cells
+    JOIN at_risk_cohorts USING (unitid)
+    WHERE x BETWEEN -2 AND 0
+),
 windows AS (
     SELECT
-        members.unitid, as_of_year, m,
+        unitid, as_of_year, m,
         last(v ORDER BY survey_year, line_id) AS newest,
         first(v ORDER BY survey_year, line_id) AS oldest,
         avg(v) AS mean,
-        CASE WHEN min(survey_year) < max(survey_year) THEN
-            if(min(v) = max(v), 0, regr_slope(v, survey_year - as_of_year))
-        END AS slope,
+        if(min(v) = max(v), 0, count(*) * sum(x * v) - sum(x) * sum(v))
+            / nullif(count(*) * sum(x * x) - sum(x) * sum(x), 0) AS slope,
         if(count(*) > 1, (newest - oldest) / nullif(abs(oldest), 0), NULL) AS pct,
         sign(newest) * ln(1 + abs(newest)) AS logged
-    FROM at_risk_cohorts AS members
-    JOIN cells ON cells.unitid = members.unitid AND survey_year BETWEEN as_of_year - 2 AND as_of_year
-    GROUP BY members.unitid, as_of_year, m
+    FROM in_view
+    GROUP BY unitid, as_of_year, m
 )
 SELECT
     unitid, as_of_year,

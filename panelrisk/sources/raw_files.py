@@ -31,7 +31,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # A quote inside a cell is doubled. Without the second option, Spark takes NUL for an escape.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-PART_NAME = r"^part-([0-9]+)[0-9A-Za-z_.-]*$"
+_PART_NUMBER = r"^part-([0-9]+)"
+_PART_NAME = re.compile(_PART_NUMBER + r"[0-9A-Za-z_.-]*")
 
 # monotonically_increasing_id() counts a task's rows in its low 33 bits. The other 30 bits of a
 # line_id number the pieces into which Spark cuts the file.
@@ -167,7 +168,7 @@ def _scan_file(location: Location, charset: str) -> tuple[Header, DataFrame]:
     lines = numbered(location.spark.read.text(opening.path), "0").where("line_id > 0")
     if len(parts) > 1:
         others = F.col("_metadata.file_name") != parts[min(parts)]
-        part = f"bigint(regexp_extract(_metadata.file_name, r'{PART_NAME}'))"
+        part = f"bigint(regexp_extract(_metadata.file_name, r'{_PART_NUMBER}'))"
         lines = lines.union(numbered(location.spark.read.text(location.path).where(others), part))
     return Header.parse(opening.first_line(charset)), lines
 
@@ -177,7 +178,7 @@ def _numbered_parts(location: Location) -> dict[int, str]:
     if not location.is_folder():
         return {}
     names = location.children()
-    parts = {int(match[1]): name for name in names if (match := re.match(PART_NAME, name))}
+    parts = {int(match[1]): name for name in names if (match := _PART_NAME.fullmatch(name))}
     if not parts or len(parts) != len(names):
         raise ValueError(f"{location} must hold files named part-<number>, each number once")
     return parts

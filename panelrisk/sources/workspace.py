@@ -72,12 +72,21 @@ class Workspace:
         return KeyedTable(self.location(name), keys)
 
     def report(self, name: str, summary: DataFrame) -> None:
-        """Log a summary, sorted by its first column, and keep it as ``reports/<name>.json``."""
+        """Record a summary, sorted by its first column."""
         rows = sorted(collect_at_most(summary, MAX_REPORT_ROWS, f"the report {name}"))
-        records = [row.asDict() for row in rows]
+        self.record(name, [row.asDict() for row in rows])
+
+    def record(self, name: str, records: list[dict]) -> None:
+        """Log the records, and keep them as ``reports/<name>.json``."""
         for record in records:
             log.info("%s: %s", name, ", ".join(f"{key}={value}" for key, value in record.items()))
-        self.location(f"reports/{name}.json").write_line(json.dumps(records))
+        self._report_file(name).write_line(json.dumps(records))
 
     def read_report(self, name: str) -> list[dict]:
-        return json.loads(self.location(f"reports/{name}.json").first_line())
+        """The records last kept under the name, if any."""
+        file = self._report_file(name)
+        line = file.first_line() if file.exists() else ""
+        return json.loads(line) if line else []
+
+    def _report_file(self, name: str) -> Location:
+        return self.location(f"reports/{name}.json")

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelrisk.sources.tables import small_table
 from panelrisk.sources.workspace import Workspace
 
 _POLL_SECONDS = 5
@@ -29,23 +28,27 @@ class LiveTable:
     read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
-        """Wait for the stream to end, report the counts that it observed, and read the table."""
-        observed, ended = {}, False
+        """Wait for the stream to end, reporting the counts that it observes, and read the table."""
+        ended = False
         while not ended:
-            ended = self.query.awaitTermination(_POLL_SECONDS)
-            # Spark remembers only the latest batches, so they are picked up along the way.
-            for batch in self.query.recentProgress:
-                for key, row in batch.observedMetrics.items():
-                    observed[batch.batchId, key] = row
-        totals = Counter()
-        for row in observed.values():
-            totals.update(row.asDict())
-        if totals:
-            schema = dict.fromkeys(totals, "bigint")
-            summary = small_table(self.workspace.spark, schema, [tuple(totals.values())])
-            self.workspace.report(self.name, summary)
+            try:
+                ended = self.query.awaitTermination(_POLL_SECONDS)
+            finally:
+                self._report_new_batches()
         return self.read()
 
+    def _report_new_batches(self) -> None:
+        """Add to the totals that earlier polls and earlier runs have left in the report."""
+        reported = Counter(*self.workspace.read_report(self.name))
+        totals = reported.copy()
+        for batch in self.query.recentProgress:
+            if batch.observedMetrics and batch.batchId >= totals["batches"]:
+                totals["batches"] = batch.batchId + 1
+                for counts in batch.observedMetrics.values():
+                    totals.update(counts.asDict())
+        if totals != reported:
+            self.workspace.record(self.name, [dict(totals)])
+
 
 def _writer(
     rows: DataFrame, workspace: Workspace, name: str, every: str | None

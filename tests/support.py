@@ -105,5 +105,4 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert not different, (name, different[:5])
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
-        noise = 1e-6 if name.endswith("slope") else 1e-11
-        np.testing.assert_allclose(actual[name], expected[name], 1e-9, noise, err_msg=name)
+        np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-11, err_msg=name)

@@ -61,14 +61,20 @@ def test_a_batch_that_dies_after_storing_is_not_counted_twice(odd_data, workspac
     assert_same_rows(run().toArrow(), run_statement(statement("stream_filing_coverage"), odd_data))
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, odd_data, workspace, tmp_path):
+def test_a_table_of_many_files_is_streamed_in_place_and_counted_across_runs(
+    spark, odd_data, workspace, tmp_path
+):
     filings = Inputs(spark, odd_data).filings()
-    filings.repartition(6).write.parquet(table_path(str(tmp_path), "finance_filings"))
-    replayed = replay_table(workspace, str(tmp_path), "finance_filings")
-    table = live.model_ready_panel(replayed, workspace)
-    table.finish()
-    assert len(table.query.recentProgress) == 3 and not workspace.location("landing").exists()
-    unitids = stored("finance_filings", odd_data).unitid
+    for files in (6, 1):
+        writer = filings.repartition(files).write
+        writer.parquet(table_path(str(tmp_path), "finance_filings"), mode="append")
+        replayed = replay_table(workspace, str(tmp_path), "finance_filings")
+        table = live.model_ready_panel(replayed, workspace)
+        panel = table.finish()
+    assert not workspace.location("landing").exists()
+    lines = stored("finance_filings", odd_data)
+    assert panel.count() == lines.dropna(subset="unitid").line_id.nunique()
+    dropped = lines.unitid.isna().sum()
     assert workspace.read_report(table.name) == [
-        {"delivered_rows": len(unitids), "dropped_null_keys": unitids.isna().sum()}
+        {"batches": 4, "delivered_rows": 2 * len(lines), "dropped_null_keys": 2 * dropped}
     ]
