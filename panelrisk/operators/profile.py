@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from panelrisk.functions.numeric import finite
 from panelrisk.functions.sql import columns, literal
-from panelrisk.operators.quantiles import exact_quantiles
+from panelrisk.operators.quantiles import approximate_quantile, exact_quantiles
 from panelrisk.operators.reshape import complete
 
 
@@ -78,7 +78,7 @@ def approximate_quartiles(rows: DataFrame, measures: Sequence[str], rank_error:
         measures,
         n="count({0})",
         min_value="min({0})",
-        q=f"percentile_approx({{0}}, array(0.25D, 0.5D, 0.75D), {round(2 / rank_error)})",
+        q=approximate_quantile("{0}", "array(0.25D, 0.5D, 0.75D)", rank_error),
         max_value="max({0})",
     )
     return summary.selectExpr(
