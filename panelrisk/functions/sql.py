@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Constant = str | int | float | None
 
+# The frame of a window that is ordered, to share a sort with others, yet takes in every row.
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def columns(**expressions: str) -> list[Column]:
     """Named expressions as columns, for ``select`` and ``agg``."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from math import ceil
 from typing import Any
@@ -114,6 +115,15 @@ class Blocks:
         spread = _one_task_per_part(rows, fits, per_fit, "part").sortWithinPartitions(*data.keys)
         return cls(materialize(spread.mapInArrow(pack_partition, _SCHEMA)), fits, per_fit)
 
+    @contextmanager
+    def cached(self) -> Iterator[Blocks]:
+        """Also keep the blocks on the executors, for passes too short to be worth a remote read."""
+        self.stored.persist()
+        try:
+            yield self
+        finally:
+            self.stored.unpersist()
+
     def rewrite(self, change: Callable[[int, Arrays], Arrays]) -> Blocks:
         """New blocks, each the result of ``change(fit, block)``."""
         return replace(self, stored=materialize(_mapped(self.stored, change)))

@@ -18,9 +18,9 @@ def distribution_shift(rows: DataFrame, features: Sequence[str], is_recent: str)
     equal distributions, 1 for ones that do not overlap, and null if either side has no values.
     """
     levels = (
-        feature_cells(derive(rows, recent=is_recent), ["recent"], features)
+        feature_cells(derive(rows, _recent=is_recent), ["_recent"], features)
         .groupBy("feature_no", "value")
-        .agg(*columns(earlier="count_if(NOT recent)", recent="count_if(recent)"))
+        .agg(*columns(earlier="count_if(NOT _recent)", recent="count_if(_recent)"))
     )
     walked = running_totals(
         levels,

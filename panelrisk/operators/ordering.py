@@ -65,17 +65,15 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Order, **amounts:
     """
     sliced = _sliced(derive(rows, **amounts), by, order)
     subtotals = sliced.groupBy(*_SLICE).agg(*columns(**{name: f"sum({name})" for name in amounts}))
-    carried = subtotals.select(
-        *_SLICE,
-        *columns(**{f"_{name}": f"coalesce(sum({name}) {_EARLIER_SLICES}, 0)" for name in amounts}),
-        *columns(**{f"{name}_total": f"sum({name}) {_WHOLE_GROUP}" for name in amounts}),
-    )
+    before = {f"_before_{name}": f"coalesce(sum({name}) {_EARLIER_SLICES}, 0)" for name in amounts}
+    totals = {f"{name}_total": f"sum({name}) {_WHOLE_GROUP}" for name in amounts}
+    carried = subtotals.select(*_SLICE, *columns(**before, **totals))
     so_far = Window.partitionBy(*_SLICE).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     # The join and the window need the same partitioning, so they share one shuffle.
     return sliced.join(carried, list(_SLICE)).select(
         *rows.columns,
-        *((F.sum(name).over(so_far) + F.col(f"_{name}")).alias(name) for name in amounts),
-        *(f"{name}_total" for name in amounts),
+        *((F.sum(name).over(so_far) + F.col(f"_before_{name}")).alias(name) for name in amounts),
+        *totals,
     )
 
 

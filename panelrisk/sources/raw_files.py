@@ -13,7 +13,6 @@ from __future__ import annotations
 import codecs
 import csv
 import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -66,9 +65,6 @@ class Header:
     def parse(cls, line: str) -> Header:
         cells = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]), [])
         names = tuple(cell.strip(' "').lower() for cell in cells)
-        repeated = [name for name, times in Counter(names).items() if name and times > 1]
-        if repeated:
-            raise ValueError(f"a header names these columns more than once: {repeated}")
         padded = frozenset(name for name, cell in zip(names, cells) if cell != cell.strip(" "))
         return cls(names, padded)
 
@@ -128,9 +124,10 @@ class RawFolder:
 
         headers, lines = self.scan()
         for file, header in zip(self.files, headers):
-            absent = [name for name in required if name not in header.names]
-            if absent:
+            if absent := [name for name in required if name not in header.names]:
                 raise ValueError(f"{file.name} lacks the columns {absent}")
+            if repeated := [name for name in schema if header.names.count(name) > 1]:
+                raise ValueError(f"{file.name} has the columns {repeated} more than once")
 
         places = ", ".join(array_of(map(header.position, schema)) for header in headers)
         wanted = ", ".join(f"get(cells, places[{n}]) AS {name}" for n, name in enumerate(schema))

@@ -8,7 +8,7 @@ import pytest
 
 from panelrisk.jobs import panels
 from panelrisk.sources.archive import Archive
-from panelrisk.sources.raw_files import Header, RawFolder, SurveyFile
+from panelrisk.sources.raw_files import RawFolder, SurveyFile
 from tests import odd_tables
 from tests.support import rows_of, stored
 
@@ -65,9 +65,11 @@ def test_missing_files_and_columns_are_errors(spark, tmp_path, workspace):
         panels.stack_enrollment_files(raw, workspace)
 
 
-def test_a_header_may_not_name_a_column_twice():
-    with pytest.raises(ValueError, match="unitid"):
-        Header.parse("UNITID,unitid ")
+def test_only_unwanted_columns_may_come_twice(spark, tmp_path):
+    raw = raw_folder(spark, tmp_path, {SurveyFile("1/a.csv", "s", 1): b"NAME,name ,UNITID\na,b,1"})
+    assert rows_of(raw.read({"unitid": "bigint"}), "unitid") == [(1,)]
+    with pytest.raises(ValueError, match="more than once"):
+        raw.read(SCHEMA)
 
 
 def test_restored_files_equal_the_archive_and_keep_their_order(

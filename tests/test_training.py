@@ -13,7 +13,8 @@ import pytest
 from panelrisk.models import binning, boosting, network, trees
 from panelrisk.models.blocks import FAN_IN, Blocks, TrainingSet
 from panelrisk.models.boosting import BoostingSettings
-from panelrisk.models.network import FoldFit, Network, NetworkSettings
+from panelrisk.models.network import FoldFit
+from panelrisk.models.perceptron import Network, NetworkSettings
 from panelrisk.operators.folds import FINAL
 from panelrisk.operators.scaling import scaling_statistics
 from tests import brute_force
