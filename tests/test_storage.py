@@ -13,6 +13,7 @@ from panelrisk.storage import new_folder, shared_folder
 from tests.odd_tables import NAMES, WIDE_NAMES
 from tests.support import exported, frame, rows_of
 
+# The texts built from these are made up for the test.
 AWKWARD_CHARACTERS = ' \t\r\n\\",#\0a\ufeff\u2028\U0001f393'
 
 
