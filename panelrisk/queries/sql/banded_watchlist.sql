@@ -17,4 +17,4 @@ SELECT
 FROM training_matrix
 JOIN outside_ratings USING (unitid, as_of_year)
 LEFT JOIN merged_directory USING (unitid)
-WHERE as_of_year = 2019 AND score BETWEEN 0 AND 1
+WHERE as_of_year = 2019 AND isfinite(score) AND score BETWEEN 0 AND 1

@@ -8,7 +8,7 @@ WITH cases AS (
     FROM at_risk_cohorts
     JOIN stored_model_scores USING (unitid, as_of_year)
     JOIN outside_ratings USING (unitid, as_of_year)
-    WHERE as_of_year < 2024 AND score BETWEEN 0 AND 1
+    WHERE as_of_year < 2024 AND isfinite(score) AND score BETWEEN 0 AND 1
 ),
 placed AS (
     SELECT

@@ -3,7 +3,7 @@
 WITH ratings AS (
     SELECT *, unnest(if(outcome IS NULL, ['ratings'], ['ratings', 'cases'])) AS among
     FROM outside_ratings
-    WHERE score BETWEEN 0 AND 1
+    WHERE isfinite(score) AND score BETWEEN 0 AND 1
 ),
 sorted AS (SELECT among, as_of_year, list(score ORDER BY score) AS scores FROM ratings GROUP BY ALL),
 edges AS (

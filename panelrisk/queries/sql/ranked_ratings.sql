@@ -5,4 +5,4 @@ SELECT
     unitid, score, instnm, stabbr
 FROM outside_ratings
 LEFT JOIN merged_directory USING (unitid)
-WHERE score BETWEEN 0 AND 1
+WHERE isfinite(score) AND score BETWEEN 0 AND 1

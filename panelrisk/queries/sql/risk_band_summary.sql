@@ -1,7 +1,7 @@
 SELECT
     as_of_year,
     CASE
-        WHEN (score > -0.01 AND score <= 1.01) IS NOT TRUE THEN 'unbanded'
+        WHEN (isfinite(score) AND score > -0.01 AND score <= 1.01) IS NOT TRUE THEN 'unbanded'
         WHEN score <= 0.25 THEN 'low'
         WHEN score <= 0.5 THEN 'medium'
         WHEN score <= 0.75 THEN 'high'

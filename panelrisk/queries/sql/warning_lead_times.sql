@@ -4,7 +4,7 @@ WITH warned AS (
     FROM exit_years
     LEFT JOIN outside_ratings AS ratings
         ON ratings.unitid = exit_years.unitid
-        AND as_of_year < exit_year AND score > 0.5 AND score <= 1
+        AND as_of_year < exit_year AND isfinite(score) AND score > 0.5 AND score <= 1
     WHERE exit_year <= 2024
     GROUP BY exit_years.unitid
 )
