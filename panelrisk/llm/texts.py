@@ -15,6 +15,7 @@ from panelrisk.llm.arrays import bounds_of, hash_bytes, ranges
 
 SLICE_BYTES = 1 << 20
 LINE_FEED = 0x0A
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -84,28 +85,30 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, bounds[-1], first), bounds
 
 
-def slices(texts: pa.Array, row_bytes: int = 16) -> Iterator[pa.Array]:
-    """A batch in parts of about ``SLICE_BYTES``, where each row also counts as ``row_bytes``."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + row_bytes
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """A batch in parts of about ``SLICE_BYTES``."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
     parts = bounds_of(sizes)[:-1] // SLICE_BYTES
     starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(texts)]):
-        yield texts[start:stop]
+    return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def valid_text(text: Column | str) -> Column:
+def valid_text(text: str) -> Column:
     """The column as valid UTF-8, which Arrow requires."""
-    return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
+    return F.make_valid_utf8(F.col(text).cast("string"))
 
 
-def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, row_bytes: int = 16
-) -> Column:
-    """A column computed from slices of a text column. No other column leaves the JVM."""
+def map_texts(text: str, compute: Callable[..., pa.Array], returns: str, *beside: str) -> Column:
+    """A column computed from slices of a text column and of those ``beside`` it.
+
+    No other column leaves the JVM.
+    """
 
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch, row_bytes))
+            arrays = batch if beside else (batch,)
+            for part in slices(arrays[0]):
+                yield compute(*(array[part] for array in arrays))
 
     # The mark keeps the optimizer from copying the call into every filter on its result.
-    return F.arrow_udf(by_slices, returns).asNondeterministic()(valid_text(text))
+    return F.arrow_udf(by_slices, returns).asNondeterministic()(valid_text(text), *beside)
