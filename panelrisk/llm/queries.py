@@ -4,9 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.llm import bpe, jaccard
+from panelrisk.functions.sql import columns, derive
+from panelrisk.llm import (
+    bpe,
+    decontamination,
+    extraction,
+    jaccard,
+    language,
+    line_templates,
+    quality,
+    sentence_spans,
+    sharding,
+)
+from panelrisk.llm.frames import text_key
 from panelrisk.llm.tables import rank_file, read_table
 
+SHARDS = 40
+_ROW_OVERHEAD_BYTES = 16
+_REMOVED_BYTES = "aggregate(removed_spans, 0L, (sum, s) -> sum + s.stop - s.start)"
+
 
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
@@ -26,3 +42,68 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's family of near copies, and the number of documents that it resembles."""
     linked = jaccard.with_components(read_table(spark, data_dir, "documents"))
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of 40 shards with equal numbers of rows, in which copies of a text lie together.
+
+    A null text has no bytes. The shards follow the law ``rows``, under which adding one deals all
+    rows anew, so there is no ``grown_shard``.
+    """
+    docs = derive(read_table(spark, data_dir, "documents"), text="coalesce(text, '')")
+    entries = docs.select(
+        "doc_id",
+        text_key().alias("text_key"),
+        *columns(size=f"octet_length(text) + {_ROW_OVERHEAD_BYTES}L", text_crc32="crc32(text)"),
+    )
+    return sharding.assign_shards(entries, SHARDS, link_by=["text_key"]).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs in other documents."""
+    cleaned = line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "text", "n_dropped_lines", *columns(n_removed_bytes=_REMOVED_BYTES)
+    )
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that the corpus has had before."""
+    cleaned = sentence_spans.remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "text", "n_repeated_spans", *columns(n_removed_bytes=_REMOVED_BYTES)
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that has not seen the ``held_out`` third."""
+    docs = read_table(spark, data_dir, "documents")
+    docs = derive(docs, held_out="crc32(string(doc_id)) % 3 <=> 1")
+    model = language.fit_language_model(docs.where("NOT held_out"))
+    identified = language.identify_language(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of the closest."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        *columns(item_ids="leaks.item_id", overlap="coalesce(array_max(leaks.overlap), 0)"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and where on the page it was found."""
+    extracted = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars", "content_path", "by_consensus")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether the rules and the classifier keep it."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = quality.score_quality(docs, quality.fit_quality_model(docs, labels))
+    return scored.select("doc_id", *quality.COUNTS, "base_failed", "kept", "quality_probability")
