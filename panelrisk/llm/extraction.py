@@ -8,6 +8,8 @@ shuffled, so no host's pages ever meet in one task.
 
 from __future__ import annotations
 
+from math import ceil
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from panelrisk.llm.frames import look_up, spare_name, with_fields
 from panelrisk.llm.outline import Outline
 from panelrisk.llm.texts import map_texts
+from panelrisk.operators.ordering import top_rows_per_group
 from panelrisk.storage import materialize
 
 MIN_VOTES = 2
@@ -36,8 +39,10 @@ def winning_paths(
     ballots = pages.select(_host().alias("host"), map_texts("html", _votes, "string").alias("path"))
     tally = materialize(ballots.dropna().groupBy("host", "path").agg(F.count("*").alias("votes")))
     turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
+    order = [F.desc("votes"), "path"]
     return (
-        tally.where(F.col("votes") >= min_votes)
+        top_rows_per_group(tally, ["host"], order, ceil(1 / min_share), "place")
+        .where(F.col("votes") >= min_votes)
         .join(turnout, "host")
         .where(F.col("votes") >= min_share * F.col("turnout"))
         .groupBy("host")

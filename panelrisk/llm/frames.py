@@ -32,6 +32,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
+    """Inner-join rows to an aggregate by the same keys, so that a hot key's rows can be split.
+
+    Adaptive execution splits an outsized key only if both sides come straight from a shuffle. An
+    aggregate does not, unless it is stored first.
+    """
+    return rows.join(materialize(summary), list(keys))
+
+
 def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add as ``name`` the value that a two-column table of unique keys and values has, or null.
 

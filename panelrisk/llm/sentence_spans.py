@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from panelrisk.functions.sql import columns
 from panelrisk.llm.arrays import as_lists, as_structs, hash_runs, owners, salted, seen_before
 from panelrisk.llm.edits import cut_out, doc_key
+from panelrisk.llm.frames import join_summary
 from panelrisk.llm.texts import Spans, Texts, map_texts
 
 _STOPS = np.isin(np.arange(256), list(b".!?"))
@@ -102,5 +103,6 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         .agg(*columns(first_id="min(doc.doc_id)", uses="count(*)"))
         .where("uses > 1")
     )
-    later = spans.join(repeated, ["hash", "check"]).where("again OR NOT doc.doc_id <=> first_id")
+    uses = join_summary(spans, repeated, "hash", "check")
+    later = uses.where("again OR NOT doc.doc_id <=> first_id")
     return cut_out(docs, later.select("doc", "start", "stop"), "n_repeated_spans")

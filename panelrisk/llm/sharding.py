@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.sql import array_of, columns, derive
+from panelrisk.llm.frames import join_summary
 from panelrisk.operators.bounded import attach_summary, collect_at_most
 from panelrisk.operators.ordering import ranked
 from panelrisk.storage import materialize
@@ -74,7 +75,7 @@ def propagate_labels(
     edges = materialize(links.toDF("one", "two", "weight").selectExpr(both_ways, "weight"))
     labels = derive(edges.select("node").distinct(), shard=f"int((node - 1) % {len(capacities)})")
     for number in range(rounds):
-        wishes = materialize(_wishes(edges, labels, number))
+        wishes = materialize(_wishes(edges, materialize(labels), number))
         labels = wishes.select("node", "shard")
         if wishes.where("restless").isEmpty():
             break
@@ -94,7 +95,7 @@ def _group_links(nodes: DataFrame) -> DataFrame:
     """A star for each group. All weigh about the same, so a giant cannot crowd out small ones."""
     members = nodes.selectExpr("node", "explode(array_compact(keys)) AS key")
     groups = members.groupBy("key").agg(*columns(hub="min(node)", others="count(*) - 1"))
-    spokes = members.join(groups.where("others > 0"), "key").where("node != hub")
+    spokes = join_summary(members, groups.where("others > 0"), "key").where("node != hub")
     return spokes.selectExpr("node", "hub", f"ceil({_GROUP_WEIGHT} / others)")
 
 
