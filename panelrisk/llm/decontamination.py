@@ -131,7 +131,7 @@ def flag_contamination(
     found = [docs.limit(0).select(text_key(), F.inline(F.lit(None).cast(_list_of(_MATCH))))]
     if passages := list(_item_passages(benchmark, answer_column)):
         idf = inverse_frequencies(docs)
-        blocks = batched(passages, block_passages)
+        blocks = batched((p for p in passages if idf[terms_of(p.words)].any()), block_passages)
         found += [materialize(_search(docs, block, idf, rule)) for block in blocks]
     best = columns(cosine="max(cosine)", overlap="max(overlap)", has_answer="max(has_answer)")
     leaks = (

@@ -6,24 +6,21 @@ hashed to a fixed number of terms, so nothing that the tasks send or receive gro
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelrisk.llm.arrays import as_lists, bounds_of, owners, ranges
-from panelrisk.llm.texts import Texts, slices, valid_text
+from panelrisk.llm.arrays import bounds_of, owners, ranges
+from panelrisk.llm.sums import sum_over_tasks
+from panelrisk.llm.texts import Texts
 
 TILE_WORDS = 24
 TERM_BITS = 18
 _OVERSAMPLING = 10
-_SUMMED_AT_ONCE = 1 << 13
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,17 +90,22 @@ class LatentSpace:
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """The smoothed inverse frequency of every term over all tiles of the column ``text``."""
+    """The smoothed inverse frequency of every term over all tiles of the column ``text``.
 
-    def count(batches: Iterator[Tiles]) -> np.ndarray:
+    A term that never occurs cannot find anything, and weighs nothing.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros((1 << TERM_BITS) + 1)
-        for tiles in batches:
+        for batch in batches:
+            tiles = Tiles(batch["text"])
             np.add.at(counts, tiles.terms, 1.0)
             counts[-1] += len(tiles)
         return counts
 
-    counts = _summed(docs, count, (1 << TERM_BITS) + 1)
-    return (np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 1).astype(np.float32)
+    counts = sum_over_tasks(docs.select("text"), count, (1 << TERM_BITS) + 1)
+    idf = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 1
+    return np.where(counts[:-1] > 0, idf, 0).astype(np.float32)
 
 
 def fit_latent_space(
@@ -141,9 +143,10 @@ def _gram_product(
     """``A'A @ sketch`` for the corpus's matrix A, scaled to a sum of squares of one."""
     size, column_idf = len(sketch), idf[columns >= 0]
 
-    def multiply(batches: Iterator[Tiles]) -> np.ndarray:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         gram = np.zeros((size, size), np.float32)
-        for tiles in batches:
+        for batch in batches:
+            tiles = Tiles(batch["text"])
             rows, at = tiles.within(columns)
             values = (column_idf[at] / np.sqrt(tiles.squared_norms(idf)[rows])).astype(np.float32)
             sizes = np.bincount(rows)
@@ -151,24 +154,5 @@ def _gram_product(
             np.add.at(gram.ravel(), at[one] * size + at[other], values[one] * values[other])
         return np.append(gram @ sketch, gram.trace())
 
-    total = _summed(docs, multiply, sketch.size + 1)
+    total = sum_over_tasks(docs.select("text"), multiply, sketch.size + 1)
     return total[:-1].reshape(sketch.shape) / (total[-1] or 1)
-
-
-def _summed(docs: DataFrame, fold: Callable[[Iterator[Tiles]], np.ndarray], size: int) -> np.ndarray:
-    """Add up one array from each task. Its pieces are summed side by side, not in one place."""
-    bounds = np.append(np.arange(0, size, _SUMMED_AT_ONCE), size)
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = fold(Tiles(batch[0][part]) for batch in batches for part in slices(batch[0]))
-        yield pa.record_batch({"start": bounds[:-1], "own": as_lists(bounds, own.astype("f4"))})
-
-    sums = (
-        docs.select(valid_text("text").alias("text"))
-        .mapInArrow(pieces, "start bigint, own array<float>")
-        .groupBy("start")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("own")))).alias("total"))
-        .toArrow()
-        .sort_by("start")
-    )
-    return pc.list_flatten(sums["total"]).to_numpy() if len(sums) else np.zeros(size)
