@@ -1,32 +1,27 @@
-"""Hashed n-gram features of whole texts, and linear classifiers over them, fitted by MLlib."""
+"""Hashed n-gram features of whole texts, and logistic regressions over them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, pairwise
-from math import log
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from panelrisk.jobs.concurrency import side_by_side
-from panelrisk.llm.arrays import as_lists, bounds_of, hash_windows
-from panelrisk.llm.texts import Texts, slices, valid_text
-from panelrisk.storage import materialize
+from panelrisk.llm.arrays import bounds_of, hash_windows
+from panelrisk.llm.sums import sum_over_tasks
+from panelrisk.llm.texts import Texts
+from panelrisk.models.scoring import sigmoid, to_matrix
 
-PENALTY, STEPS = 1e-4, 25
+PENALTY = 1e-4
+EPOCHS = 12
+EXAMPLES_PER_TASK = 2000
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_FITS_AT_ONCE = 4
-_EXAMPLES_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -68,30 +63,6 @@ class HashedNgrams:
                 features = hash_windows(hashes, order) >> (64 - self.bits)
                 yield _by_text(features.astype(np.uint32), words.bounds, order)
 
-    def vectorized(self, rows: DataFrame) -> DataFrame:
-        """Replace the column ``text`` by ``features``, a sparse MLlib vector."""
-        stored_as = to_arrow_type(VectorUDT.sqlType())
-
-        def vectors(texts: pa.Array) -> pa.StructArray:
-            features, values = zip(*self.rows(texts))
-            bounds = bounds_of([len(own) for own in features])
-            fields = (
-                np.zeros(len(texts), np.int8),
-                np.full(len(texts), 1 << self.bits, np.int32),
-                as_lists(bounds, np.concatenate(features).astype(np.int32)),
-                as_lists(bounds, np.concatenate(values)),
-            )
-            return pa.StructArray.from_arrays(fields, stored_as.names).cast(stored_as)
-
-        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch["text"]):
-                    kept = batch[part].drop_columns("text")
-                    yield kept.append_column("features", vectors(batch["text"][part]))
-
-        schema = StructType(rows.drop("text").schema.fields).add("features", VectorUDT())
-        return rows.withColumn("text", valid_text("text")).mapInArrow(convert, schema)
-
 
 def _by_text(ngrams: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray]:
     """Each text's n-grams, without those that run into the next text."""
@@ -117,25 +88,48 @@ def fit_classifiers(
 ) -> Classifiers:
     """Fit a classifier of ``text`` for each true-or-false target, with an L2 penalty.
 
-    A target that never varies gets a constant: the odds of its count with one case added to each
-    side, and so even odds if the sample is empty.
+    The sample is dealt into parts of bounded size. Each task fits all targets on its part, and the
+    models are averaged (Mann and others, 2009). That is one job, where MLlib would take one for
+    every target and iteration. A target that never varies gets a constant: the odds of its count
+    with one case added to each side, and so even odds if the sample is empty.
     """
     labelled = sample.select("text", F.array(*targets).cast("array<double>").alias("labels"))
-    positives = [F.count_if(F.col("labels")[at] > 0) for at in range(len(targets))]
-    size, *positives = labelled.agg(F.count("*"), *positives).first()
-    examples = materialize(
-        features.vectorized(labelled.repartition(size // _EXAMPLES_PER_TASK + 1))
-    )
-    weights, intercepts = np.zeros((1 << features.bits, len(targets))), np.zeros(len(targets))
-
-    def fit(at: int) -> None:
-        if 0 < positives[at] < size:
-            learner = LogisticRegression(regParam=PENALTY, maxIter=STEPS, standardization=False)
-            model = learner.fit(examples.withColumn("label", F.col("labels")[at]))
-            weights[:, at], intercepts[at] = model.coefficients.toArray(), model.intercept
-        else:
-            intercepts[at] = log((positives[at] + 1) / (size - positives[at] + 1))
-
-    for some in batched(range(len(targets)), _FITS_AT_ONCE):
-        side_by_side(sample.sparkSession, *(partial(fit, at) for at in some))
-    return Classifiers(features, weights, intercepts)
+    counts = [F.count_if(F.col("labels")[at] > 0) for at in range(len(targets))]
+    size, *counts = labelled.agg(F.count("*"), *counts).first()
+    shape = (1 << features.bits) + 1, len(targets)
+
+    def fit_part(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        examples = [
+            (at, values.astype(np.float32), labels)
+            for batch in batches
+            for (at, values), labels in zip(
+                features.rows(batch["text"]), to_matrix(batch["labels"], shape[1])
+            )
+        ]
+        return _dual_ascent(examples, shape).ravel() * len(examples) / max(size, 1)
+
+    draw, parts = F.xxhash64("text"), max(ceil(size / EXAMPLES_PER_TASK), 1)
+    dealt = labelled.repartitionById(parts, F.pmod(draw, parts).cast("int"))
+    ordered = dealt.sortWithinPartitions(draw, "labels")
+    model = sum_over_tasks(ordered, fit_part, shape[0] * shape[1]).reshape(shape)
+    positives, negatives = np.array(counts), size - np.array(counts)
+    varies = (positives > 0) & (negatives > 0)
+    intercepts = np.where(varies, model[-1], np.log((positives + 1) / (negatives + 1)))
+    return Classifiers(features, model[:-1] * varies, intercepts)
+
+
+def _dual_ascent(examples: Sequence[tuple], shape: tuple[int, int]) -> np.ndarray:
+    """Weights, and intercepts in the last row, by SDCA (Shalev-Shwartz and Zhang, 2013)."""
+    model, duals = np.zeros(shape), np.zeros((len(examples), shape[1]))
+    stiffness, random = PENALTY * len(examples), np.random.default_rng(0)
+    for _ in range(EPOCHS):
+        for number in random.permutation(len(examples)):
+            at, values, labels = examples[number]
+            weights = model.take(at, axis=0)
+            error = labels - sigmoid(values @ weights + model[-1]) - duals[number]
+            # With its intercept an example has squared length 2, and the loss curves by at most 1/4.
+            step = error / (stiffness + 0.5)
+            duals[number] += stiffness * step
+            model[at] = weights + values[:, None] * step
+            model[-1] += step
+    return model
