@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrisk.functions.sql import columns
+from panelrisk.llm.frames import join_summary
 from panelrisk.storage import materialize
 
 
@@ -19,24 +21,20 @@ def component_roots(edges: DataFrame) -> DataFrame:
     while True:
         pointers = materialize(pointers.where("node > root").distinct())
         both_ways = pointers.selectExpr("stack(2, node, root, root, node) AS (node, other)")
-        # In a star, a node is either the smallest of all its neighbours or has just one.
-        unsettled = both_ways.groupBy("node").agg(
-            F.expr("min(other) < node AND count(*) > 1").alias("unsettled")
+        around = materialize(
+            both_ways.groupBy("node").agg(*columns(root="least(min(other), node)", others="count(*)"))
         )
-        if unsettled.where("unsettled").isEmpty():
+        # In a star, a node is either the smallest of all its neighbours or has just one.
+        if around.where("root < node AND others > 1").isEmpty():
             return pointers
-        pointers = _small_stars(_large_stars(both_ways))
-
-
-def _large_stars(both_ways: DataFrame) -> DataFrame:
-    """Point the larger neighbours of each node at the smallest node that it knows."""
-    lowest = both_ways.groupBy("node").agg(F.expr("least(min(other), node)").alias("root"))
-    return both_ways.where("other > node").join(lowest, "node").selectExpr("other AS node", "root")
+        # Large stars: point the larger neighbours of each node at the smallest that it knows.
+        large = both_ways.where("other > node").join(around, "node")
+        pointers = _small_stars(large.selectExpr("other AS node", "root"))
 
 
 def _small_stars(pointers: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     lowest = pointers.groupBy("node").agg(F.min("root").alias("lowest"))
-    return pointers.join(lowest, "node").selectExpr(
+    return join_summary(pointers, lowest, "node").selectExpr(
         "if(root = lowest, node, root) AS node", "lowest AS root"
     )

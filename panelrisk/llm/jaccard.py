@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from panelrisk.functions.sql import columns, derive
 from panelrisk.llm.arrays import as_lists
 from panelrisk.llm.components import component_roots
-from panelrisk.llm.frames import look_up, spare_name, text_key
+from panelrisk.llm.frames import join_summary, look_up, spare_name, text_key
 from panelrisk.llm.shingles import Similarity
 from panelrisk.llm.texts import map_texts
 from panelrisk.storage import materialize
@@ -33,6 +33,8 @@ from panelrisk.storage import materialize
 # A block holds about this many sets, and fewer if they have over a thousand shingles each.
 BLOCK_SETS = 256
 _ORDINARY_SIZE = 1024
+_HASH_BITS = 57
+_PREFIX = "slice(shared, 1, prefix_size)"
 
 
 def with_components(
@@ -76,12 +78,18 @@ def _classes(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFr
     """For each distinct text: ``key``, ``size``, ``links`` and the ``keeper`` of its component."""
     docs = docs.select("doc_id", "text")
     sets = materialize(_distinct_sets(docs, similarity))
-    shingled = materialize(_shingled(docs, _linkable(docs, sets, similarity), similarity))
-    blocked = materialize(_in_blocks(materialize(_grouped(shingled, similarity)), block_sets))
+    shingled = _shingled(docs, _linkable(docs, sets, similarity), similarity)
+    grouped = materialize(_grouped(shingled, similarity))
+    blocks = materialize(_blocks(grouped, block_sets))
+    seats = (
+        blocks.join(_tiles(grouped, blocks, similarity), "block")
+        .join(sets, "set_id")
+        .groupBy("set_id")
+        .agg(F.expr("collect_list(struct(tile, side, copies))"))
+    )
     forests = materialize(
-        blocked.join(shingled, "set_id")
-        .join(_tiles(blocked, similarity), "block")
-        .select("tile", "side", "set_id", "group", "size", "copies", "prefix", "shingles")
+        look_up(grouped, F.col("set_id"), seats, "seats")
+        .select("set_id", "group", "size", "prefix_size", "shared", F.inline("seats"))
         .groupBy("tile")
         .applyInArrow(
             lambda members: similarity.link_tile(members),
@@ -97,7 +105,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFr
         .selectExpr("set_id", "links", "own", "coalesce(root, set_id) AS root")
     )
     keepers = linked.groupBy("root").agg(F.min("own").alias("keeper"))
-    return sets.join(linked.drop("own").join(keepers, "root"), "set_id", "left").selectExpr(
+    led = join_summary(linked.drop("own"), keepers, "root")
+    return sets.join(led, "set_id", "left").selectExpr(
         "key",
         "size",
         "if(size > 0, copies - 1, 0) + coalesce(links, 0) AS links",
@@ -152,59 +161,58 @@ def _linkable(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
 
 
 def _shingled(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``set_id``, ``copies`` and all ``shingles`` of the given sets."""
+    """``set_id``, ``size`` and ``shingle``, for every shingle of the given sets."""
     shingles = map_texts(
         "text", lambda texts: as_lists(*similarity.shingle_sets(texts)), "array<bigint>"
     )
     return (
-        look_up(docs, text_key(), sets.select("key", F.struct("set_id", "copies")), "found")
-        .where("found IS NOT NULL")
-        .select("found.*", "text")
+        look_up(docs, text_key(), sets.select("key", "set_id"), "set_id")
+        .where("set_id IS NOT NULL")
         .dropDuplicates(["set_id"])
-        .select("set_id", "copies", shingles.alias("shingles"))
+        .select("set_id", shingles.alias("shingles"))
+        .withColumn("size", F.size("shingles").cast("bigint"))
+        .selectExpr("set_id", "size", "explode(shingles) AS shingle")
     )
 
 
 def _grouped(shingled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``prefix``, ``group`` and ``home`` of each set whose prefix shares a shingle.
+    """The ordered ``shared`` shingles, ``prefix_size``, ``group`` and ``home`` of each set.
 
-    The home is the first shingle that is about as common as any in the prefix. Most members of a
-    family of near copies agree on it; it only decides who is packed with whom.
+    The top bits of a shingle give way to the logarithm of its frequency, which makes the order that
+    of the numbers. The home is the first shingle that is about as common as any in the prefix. Most
+    members of a family of near copies agree on it; it only decides who is packed with whom.
     """
-    postings = shingled.selectExpr(
-        "set_id", "bigint(size(shingles)) AS size", "shingles"
-    ).selectExpr("set_id", "size", "explode(shingles) AS shingle")
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    recurring = shingled.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    rank = f"floor(log2(uses)) << {_HASH_BITS} | shingle & {(1 << _HASH_BITS) - 1}"
     ordered = (
-        postings.join(shared, "shingle")
+        join_summary(shingled, recurring, "shingle")
         .groupBy("set_id", "size")
-        .agg(*columns(shared="sort_array(collect_list(struct(uses, shingle)))"))
+        .agg(*columns(shared=f"sort_array(collect_list({rank}))"))
     )
     # The shingles that a set has to itself come first in the order and use up its prefix.
-    room = f"int({similarity.prefix_size('size')} - size + size(shared))"
-    return (
-        derive(ordered.where(f"{room} > 0"), first=f"slice(shared, 1, {room})")
-        .selectExpr(
-            "set_id",
-            "size",
-            "first.shingle AS prefix",
-            "xxhash64(size, first.shingle) AS group",
-            "filter(first, s -> 2 * s.uses > element_at(first, -1).uses)[0].shingle AS home",
-        )
+    left = f"int({similarity.prefix_size('size')} - size + size(shared))"
+    common = f"(s >> {_HASH_BITS}) + 1 >= (element_at(shared, prefix_size) >> {_HASH_BITS})"
+    return derive(
+        derive(ordered, prefix_size=left).where("prefix_size > 0"),
+        group=f"xxhash64(size, {_PREFIX})",
+        home=f"filter({_PREFIX}, s -> {common})[0]",
     )
 
 
-def _in_blocks(grouped: DataFrame, block_sets: int) -> DataFrame:
+def _blocks(grouped: DataFrame, block_sets: int) -> DataFrame:
     load = f"sum(greatest(size / {_ORDINARY_SIZE}, 1))"
     homes = grouped.groupBy("home").agg(*columns(parts=f"ceil({load} / {block_sets})"))
-    block = "struct(home, pmod(xxhash64(set_id), parts) AS part)"
-    return derive(grouped.join(homes, "home"), block=block).drop("home", "parts")
+    return join_summary(grouped, homes, "home").selectExpr(
+        "set_id", "struct(home, pmod(xxhash64(set_id), parts) AS part) AS block"
+    )
 
 
-def _tiles(blocked: DataFrame, similarity: Similarity) -> DataFrame:
+def _tiles(grouped: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
     """For each ``block``, every ``tile`` that it belongs to, and on which ``side``."""
     postings = (
-        blocked.selectExpr("block", "size", "explode(prefix) AS shingle")
+        grouped.selectExpr("set_id", "size", f"{_PREFIX} AS prefix")
+        .join(blocks, "set_id")
+        .selectExpr("block", "size", "explode(prefix) AS shingle")
         .groupBy("shingle", "block")
         .agg(*columns(least="min(size)", most="max(size)"))
     )
@@ -216,7 +224,7 @@ def _tiles(blocked: DataFrame, similarity: Similarity) -> DataFrame:
     across = postings.alias("a").join(postings.alias("b"), F.expr(could_link))
     pairs = across.selectExpr("a.block AS one", "b.block AS other")
     return (
-        pairs.union(blocked.select("block", "block"))
+        pairs.union(blocks.select("block", "block"))
         .distinct()
         .selectExpr("struct(one, other) AS tile", "stack(2, 0, one, 1, other) AS (side, block)")
         .where("side = 0 OR tile.one != tile.other")

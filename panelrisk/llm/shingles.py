@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelrisk.llm.arrays import bounds_of, hash_runs, hash_windows, owners
+from panelrisk.llm.arrays import bounds_of, hash_runs, hash_windows, owners, ranges
 from panelrisk.llm.texts import Texts
 
 _COMPARED_WORDS = 1 << 18
@@ -66,40 +66,45 @@ class Similarity:
         within the tile, and the number of documents that it is linked to.
         """
         members = members.sort_by("set_id")
-        ids, blocks, groups, sizes, copies = (
-            members[name].to_numpy() for name in ("set_id", "side", "group", "size", "copies")
+        ids, sides, groups, sizes, prefix_sizes, copies = (
+            members[name].to_numpy()
+            for name in ("set_id", "side", "group", "size", "prefix_size", "copies")
         )
+        shared = pc.list_flatten(members["shared"]).to_numpy()
+        lengths = pc.list_value_length(members["shared"]).to_numpy()
         _, leaders, group_of = np.unique(groups, return_index=True, return_inverse=True)
-        promising = self._promising_groups(members["prefix"].take(leaders), sizes[leaders])
+        prefixes = shared[ranges(bounds_of(lengths)[leaders], prefix_sizes[leaders])]
+        promising = self._promising_groups(prefixes, prefix_sizes[leaders], sizes[leaders])
         wanted = np.triu(promising[group_of][:, group_of], 1)
-        if blocks.any():
-            wanted &= blocks[:, None] != blocks
+        if sides.any():
+            wanted &= sides[:, None] != sides
         one, other = np.nonzero(wanted)
-        linked = self._enough(_overlaps(members["shingles"], one, other), sizes[one], sizes[other])
+        linked = self._enough(_overlaps(shared, lengths, one, other), sizes[one], sizes[other])
         ends = np.concatenate((one[linked], other[linked]))
         partners = np.concatenate((other[linked], one[linked]))
         links = np.bincount(ends, copies[partners], len(ids)).astype(np.int64)
         reached = ids[_smallest_reachable(ends, partners, len(ids))]
         return pa.table({"set_id": ids, "reached": reached, "links": links}).filter(links > 0)
 
-    def _promising_groups(self, prefixes: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    def _promising_groups(
+        self, prefixes: np.ndarray, prefix_sizes: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
         """Which pairs of groups could link, judged by their sizes and prefixes alone."""
         smaller = np.minimum(sizes[:, None], sizes)
         one, other = np.nonzero(np.triu(self._enough(smaller, sizes[:, None], sizes)))
         # Whatever else two sets share lies behind the prefix that ends first.
         behind = self._suffix_sizes(np.maximum(sizes[one], sizes[other]))
-        most = _overlaps(prefixes, one, other) + behind
+        most = _overlaps(prefixes, prefix_sizes, one, other) + behind
         promising = np.zeros(smaller.shape, bool)
         promising[one, other] = self._enough(most, sizes[one], sizes[other])
         return promising | promising.T
 
 
-def _overlaps(sets: pa.ChunkedArray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _overlaps(
+    sets: np.ndarray, sizes: np.ndarray, one: np.ndarray, other: np.ndarray
+) -> np.ndarray:
     """The size of each pair's intersection, from bitmaps of the elements that recur."""
-    sizes = pc.list_value_length(sets).to_numpy()
-    _, element, uses = np.unique(
-        pc.list_flatten(sets).to_numpy(), return_inverse=True, return_counts=True
-    )
+    _, element, uses = np.unique(sets, return_inverse=True, return_counts=True)
     recurs = uses[element] > 1
     bit = (np.cumsum(uses > 1) - 1)[element[recurs]]
     bitmaps = np.zeros((len(sizes), bit.max(initial=0) // 64 + 1), np.uint64)
