@@ -1,17 +1,19 @@
 """Data-parallel training: rows packed into blocks of bounded size, and passes over those blocks.
 
-In a pass every block is measured against its fit's current model, the measurements are added up in
-a tree of tasks, and the last of those tasks turns the sum into the model's next step. All fits of
-a cross-validation share each pass. Blocks are checkpointed and tasks keep no state, so a lost
-executor costs only its running tasks.
+In a pass every block is measured against its fit's current model. Each task adds up its own blocks,
+so what is shuffled grows with the tasks and not with the blocks. The tasks' sums are added in a
+tree, whose last task turns the total into the model's next step. All fits of a cross-validation
+share each pass. Blocks are checkpointed and tasks keep no state, so a lost executor costs only its
+running tasks.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
 from math import ceil
 from typing import Any
 
@@ -27,9 +29,10 @@ from panelrisk.operators.folds import training_sets
 from panelrisk.storage import materialize
 
 Arrays = dict[Any, np.ndarray]
+Conclusion = Callable[[int, Arrays], Any]
 
 # The most measurements that one task adds up.
-FAN_IN = 16
+FAN_IN = 8
 
 _SCHEMA = StructType(
     [
@@ -61,26 +64,31 @@ def _unwrap(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Any]]
             yield fit.as_py(), part.as_py(), pickle.loads(payload.as_buffer())
 
 
-def _mapped(parts: DataFrame, function: Callable[[int, Any], Any]) -> DataFrame:
-    def apply(batches):
-        for fit, part, payload in _unwrap(batches):
-            yield _wrap(fit, part, function(fit, payload))
-
-    return parts.mapInArrow(apply, _SCHEMA)
-
-
 def _one_task_per_part(rows: DataFrame, fits: Sequence[int], parts: int, part: str) -> DataFrame:
     task = f"int((array_position({array_of(fits)}, fit) - 1) * {parts} + {part})"
     return rows.repartitionById(len(fits) * parts, F.expr(task))
 
 
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by ``block``, cut and joined into one batch for each."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=-1))
+        return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+    cut = (piece for batch in batches for piece in pieces(batch))
+    for _, own in groupby(cut, lambda piece: piece["block"][0].as_py()):
+        yield pa.concat_batches(list(own))
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """The training rows of several fits, as ``per_fit`` blocks each: one block to a partition."""
+    """The training rows of several fits: ``per_fit`` blocks each, in ``tasks`` partitions each."""
 
     stored: DataFrame
     fits: Sequence[int]
     per_fit: int
+    tasks: int
 
     @classmethod
     def pack(
@@ -89,31 +97,35 @@ class Blocks:
         rows_per_fit: Mapping[int, int],
         rows_per_block: int,
         prepare: Callable[[int, np.ndarray, np.ndarray], Arrays],
+        blocks_per_task: int = 1,
+        min_blocks: int = 1,
     ) -> Blocks:
         """Spread the rows by a hash of their keys; ``prepare(fit, matrix, labels)`` makes a block.
 
-        What a block holds, and in which order, depends on the keys alone and not on storage.
+        What a block holds, and in which order, depends on the keys alone and not on storage. A task
+        gets up to ``blocks_per_task`` blocks, and fewer where cores would otherwise be idle.
         """
         fits, width = sorted(rows_per_fit), len(data.features)
-        per_fit = ceil(max(rows_per_fit.values()) / rows_per_block)
+        per_fit = max(ceil(max(rows_per_fit.values()) / rows_per_block), min_blocks)
+        cores = data.rows.sparkSession.sparkContext.defaultParallelism // len(fits)
+        tasks = max(ceil(per_fit / blocks_per_task), min(cores, per_fit))
         rows = training_sets(data.rows, fits).select(
             *data.keys,
             "fit",
-            F.expr(f"int(pmod(xxhash64({', '.join(data.keys)}), {per_fit})) AS part"),
+            F.expr(f"int(pmod(xxhash64({', '.join(data.keys)}), {per_fit})) AS block"),
             F.expr(f"{data.label} AS label"),
             feature_array(data.rows, data.features).alias("features"),
         )
 
         def pack_partition(batches):
-            filled = [batch for batch in batches if batch.num_rows]
-            if filled:
-                block = pa.concat_batches(filled)
-                fit, part = block["fit"][0].as_py(), block["part"][0].as_py()
+            for block in _whole_blocks(batches):
+                fit, part = block["fit"][0].as_py(), block["block"][0].as_py() % tasks
                 matrix = to_matrix(block["features"], width)
                 yield _wrap(fit, part, prepare(fit, matrix, block["label"].to_numpy()))
 
-        spread = _one_task_per_part(rows, fits, per_fit, "part").sortWithinPartitions(*data.keys)
-        return cls(materialize(spread.mapInArrow(pack_partition, _SCHEMA)), fits, per_fit)
+        spread = _one_task_per_part(rows, fits, tasks, f"block % {tasks}")
+        ordered = spread.sortWithinPartitions("block", *data.keys)
+        return cls(materialize(ordered.mapInArrow(pack_partition, _SCHEMA)), fits, per_fit, tasks)
 
     @contextmanager
     def cached(self) -> Iterator[Blocks]:
@@ -126,22 +138,24 @@ class Blocks:
 
     def rewrite(self, change: Callable[[int, Arrays], Arrays]) -> Blocks:
         """New blocks, each the result of ``change(fit, block)``."""
-        return replace(self, stored=materialize(_mapped(self.stored, change)))
+
+        def apply(batches):
+            for fit, part, block in _unwrap(batches):
+                yield _wrap(fit, part, change(fit, block))
+
+        return replace(self, stored=materialize(self.stored.mapInArrow(apply, _SCHEMA)))
 
     def aggregate(
         self,
         measure: Callable[[int, Arrays], Arrays],
-        conclude: Callable[[int, Arrays], Any],
+        conclude: Conclusion,
         fits: Sequence[int] | None = None,
     ) -> dict[int, Any]:
         """One pass. Per fit, ``conclude(fit, total)`` of the sum of ``measure(fit, block)``."""
-        parts, count = self.stored, self.per_fit
+        parts, count = self.stored, self.tasks
         if fits is not None:
             parts = parts.where(is_in("fit", fits))
-        if count == 1:
-            parts = _mapped(parts, lambda fit, block: conclude(fit, measure(fit, block)))
-        else:
-            parts = _mapped(parts, measure)
+        parts = parts.mapInArrow(_measurer(measure, conclude if count == 1 else None), _SCHEMA)
         while count > 1:
             count = ceil(count / FAN_IN)
             gathered = _one_task_per_part(parts, self.fits, count, f"part div {FAN_IN}")
@@ -149,13 +163,30 @@ class Blocks:
         return {row.fit: pickle.loads(row.payload) for row in parts.collect()}
 
 
-def _adder(conclude: Callable[[int, Arrays], Any] | None):
+def _measurer(measure: Callable[[int, Arrays], Arrays], conclude: Conclusion | None):
+    def add_own(batches):
+        measured = ((fit, part, measure(fit, block)) for fit, part, block in _unwrap(batches))
+        return _summed(measured, conclude)
+
+    return add_own
+
+
+def _adder(conclude: Conclusion | None):
     def add(batches):
         # Adding in the order of the parts, not of their arrival, makes the sum repeatable.
         parts = sorted(_unwrap(batches), key=lambda entry: entry[1])
-        if parts:
-            fit, part, first = parts[0]
-            total = {key: sum(arrays[key] for *_, arrays in parts) for key in first}
-            yield _wrap(fit, part // FAN_IN, conclude(fit, total) if conclude else total)
+        return _summed(((fit, part // FAN_IN, arrays) for fit, part, arrays in parts), conclude)
 
     return add
+
+
+def _summed(
+    entries: Iterable[tuple[int, int, Arrays]], conclude: Conclusion | None
+) -> Iterator[pa.RecordBatch]:
+    """One row for a task's entries, which all have the same fit and part; none without entries."""
+    total: Arrays = {}
+    for fit, part, arrays in entries:
+        for key, values in arrays.items():
+            total[key] = total[key] + values if key in total else values
+    if total:
+        yield _wrap(fit, part, conclude(fit, total) if conclude else total)
