@@ -8,6 +8,9 @@ from __future__ import annotations
 # Below the logarithm of the smallest positive double.
 _LOG_OF_ZERO = -746
 
+# Scaling by a power of two is exact. One of these brings the square of any double within range.
+_RESCALINGS = (1.0, 2.0**-600, 2.0**600)
+
 
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite."""
@@ -21,6 +24,13 @@ def safe_ratio(numerator: str, denominator: str) -> str:
     return finite(f"try_divide({numerator}, {denominator})")
 
 
+def at_any_magnitude(aggregate: str, value: str) -> str:
+    """An aggregate that scales with its values, such as a mean or a deviation, even where its sums
+    or squares would leave the range of doubles."""
+    attempts = [finite(f"{aggregate}({value} * {scale}D) / {scale}D") for scale in _RESCALINGS]
+    return f"coalesce({', '.join(f'nullif({attempt}, 0D)' for attempt in attempts)}, {attempts[1]})"
+
+
 def signed_log(value: str) -> str:
     """Compress the magnitude and keep the sign."""
     return f"(signum({value}) * log1p(abs({value})))"

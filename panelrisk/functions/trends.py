@@ -11,6 +11,9 @@ from typing import NamedTuple
 from panelrisk.functions.numeric import safe_ratio
 from panelrisk.functions.sql import only_if
 
+# Totals are kept in this unit, so that they cannot overflow. As a power of two it changes no digit.
+_UNIT = f"{2.0**80}D"
+
 
 class Summary(NamedTuple):
     """What one row says about a measure. The row is one observation or stands for many."""
@@ -25,14 +28,14 @@ class Summary(NamedTuple):
     @classmethod
     def of_value(cls, value: str) -> Summary:
         """A single observation, which may be null."""
-        return cls(value, value, value, value, value, f"if({value} IS NULL, 0D, 1D)")
+        return cls(*[value] * 4, f"({value} / {_UNIT})", f"if({value} IS NULL, 0D, 1D)")
 
     @classmethod
     def of_group(cls, value: str, order: str) -> Summary:
         """The aggregates that condense a group of observations into one row."""
         ends = earliest(value, order), latest(value, order)
         extremes = f"min({value})", f"max({value})"
-        return cls(*ends, *extremes, f"sum({value})", f"double(count({value}))")
+        return cls(*ends, *extremes, f"sum({value} / {_UNIT})", f"double(count({value}))")
 
 
 def earliest(value: str, order: str) -> str:
@@ -47,7 +50,7 @@ def latest(value: str, order: str) -> str:
 
 def mean(measure: Summary) -> str:
     """The mean, or null without values."""
-    return safe_ratio(f"sum({measure.total})", f"sum({measure.size})")
+    return safe_ratio(f"sum({measure.total})", f"sum({measure.size}) / {_UNIT}")
 
 
 def slope(measure: Summary, time: str) -> str:
@@ -59,7 +62,7 @@ def slope(measure: Summary, time: str) -> str:
     n, y = f"sum({measure.size})", f"sum({measure.total})"
     x, xy = f"sum({measure.size} * {time})", f"sum({measure.total} * {time})"
     spread = f"({n} * sum({measure.size} * {time} * {time}) - {x} * {x})"
-    fitted = safe_ratio(f"{n} * {xy} - {x} * {y}", spread)
+    fitted = safe_ratio(f"{n} * {xy} - {x} * {y}", f"{spread} / {_UNIT}")
     return only_if(f"{spread} > 0", f"if(min({measure.low}) = max({measure.high}), 0D, {fitted})")
 
 

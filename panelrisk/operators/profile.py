@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from panelrisk.functions.numeric import finite
+from panelrisk.functions.numeric import at_any_magnitude
 from panelrisk.functions.sql import columns, literal
 from panelrisk.operators.quantiles import approximate_quantile, exact_quantiles
 from panelrisk.operators.reshape import complete
@@ -59,8 +59,8 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         rows,
         measures,
         n="count({0})",
-        mean_value=finite("avg({0})"),
-        std_value=finite("stddev_samp({0})"),
+        mean_value=at_any_magnitude("avg", "{0}"),
+        std_value=at_any_magnitude("stddev_samp", "{0}"),
         min_value="min({0})",
         max_value="max({0})",
     )

@@ -78,6 +78,8 @@ def test_bands_include_their_upper_edge_and_bins_their_lower(spark):
 
 def test_percentages_and_dollars(spark):
     percents = {0.125: "+12%", 0.375: "+38%", 0.0: "+0%", -0.001: "-0%", 123.0: "+12300%"}
+    check(spark, formatting.signed_percent("0D / x"), "double", {-5.0: "-0%", 5.0: "+0%"})
+    check(spark, formatting.dollar_thousands("0D / x"), "double", {-5.0: "$-0k", 5.0: "$0k"})
     percents |= {None: "-", 2.0**56: f"+{100 << 56}%"}
     check(spark, formatting.signed_percent("x"), "double", percents)
     dollars = {1234500.0: "$1,234k", -5000.0: "$-5k", -1.0: "$-0k", 1500.0: "$2k", None: "-"}

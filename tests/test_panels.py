@@ -8,6 +8,7 @@ import pytest
 
 from panelrisk.functions.sql import derive
 from panelrisk.operators.lookback import LookBack
+from panelrisk.operators.profile import describe
 from panelrisk.plans import directory, enrollment, features, finance, labels
 from panelrisk.plans.study import FILINGS, LABEL, STUDY, Study
 from panelrisk.plans.wording import DEFAULT_CATALOG
@@ -126,6 +127,18 @@ def test_last_mean_slope_and_change(spark):
     assert found[6][3] == 0, "equal values have a slope of exactly 0"
 
 
+def test_means_slopes_and_deviations_of_extreme_amounts_are_right(spark):
+    rows = [(1, 2014 + n, n, size * 1e308, size * 1e-200) for n, size in enumerate([1, 1.2, 1.7])]
+    panel = frame(spark, "unitid int, survey_year int, line_id int, huge double, tiny double", rows)
+    spec = LookBack(FILINGS, mean=("huge",), trend=("huge",))
+    assert rows_of(spec.windows(panel, [2016]), *spec.features) == [
+        pytest.approx((1.3e308, 0.35e308, 0.7))
+    ]
+    assert rows_of(describe(panel, ["huge", "tiny"]), "mean_value", "std_value") == [
+        pytest.approx((1.3 * unit, 0.13**0.5 * unit), 1e-9, 0) for unit in (1e-200, 1e308)
+    ]
+
+
 def test_amounts_outside_the_window_change_no_feature(spark, odd_data):
     inputs, outside = Inputs(spark, odd_data), "survey_year NOT BETWEEN 2016 AND 2018"
     filings = derive(inputs.filings(), **{a: f"if({outside}, '31337', {a})" for a in AMOUNTS})

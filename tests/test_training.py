@@ -11,12 +11,15 @@ import pyarrow as pa
 import pytest
 
 from panelrisk.models import binning, boosting, network, trees
+from panelrisk.models import blocks as blocks_module
 from panelrisk.models.blocks import FAN_IN, Blocks, TrainingSet
 from panelrisk.models.boosting import BoostingSettings
 from panelrisk.models.network import FoldFit
 from panelrisk.models.perceptron import Network, NetworkSettings
+from panelrisk.models.splits import Sapling, Split
 from panelrisk.operators.folds import FINAL
 from panelrisk.operators.scaling import scaling_statistics
+from panelrisk.queries.inputs import Inputs
 from tests import brute_force
 from tests.support import frame, rows_of
 
@@ -56,7 +59,7 @@ def as_lists(ensemble: trees.Ensemble) -> list:
 def test_a_pass_adds_up_every_block_once_through_several_levels(spark, planted):
     data = training_set(spark, planted)
     blocks = Blocks.pack(data, {0: 800, FINAL: 1200}, 70, lambda fit, _, labels: {"y": labels})
-    assert blocks.per_fit > FAN_IN
+    assert blocks.tasks > FAN_IN
     totals = blocks.aggregate(
         lambda fit, block: {"rows": len(block["y"]), "ones": block["y"].sum(), "blocks": 1},
         lambda fit, total: tuple(total.values()),
@@ -67,6 +70,24 @@ def test_a_pass_adds_up_every_block_once_through_several_levels(spark, planted):
     }
 
 
+def test_a_task_sends_one_sum_however_many_blocks_it_holds(spark, planted, monkeypatch):
+    data, sent, cores = training_set(spark, planted), [], spark.sparkContext.defaultParallelism
+    packed = [
+        Blocks.pack(data, {FINAL: 1200}, 1200, lambda fit, _, y: {"y": y}, 1000, per_task * cores)
+        for per_task in (1, 8)
+    ]
+    gather = blocks_module._one_task_per_part
+    monkeypatch.setattr(
+        blocks_module,
+        "_one_task_per_part",
+        lambda rows, *others: sent.append(rows.count()) or gather(rows, *others),
+    )
+    for blocks in packed:
+        totals = blocks.aggregate(lambda _, block: {"rows": len(block["y"])}, lambda _, sums: sums)
+        assert totals == {FINAL: {"rows": 1200}}
+    assert sent[: len(sent) // 2] == sent[len(sent) // 2 :] and max(sent, default=1) == cores
+
+
 def test_bins_hold_about_equally_many_training_rows(spark, planted):
     edges = binning.bin_edges(training_set(spark, planted), [0], 8)[0]
     codes = binning.encode(planted.query("fold != 0")[list(FEATURES)].to_numpy(), edges)
@@ -87,9 +108,17 @@ def test_trees_find_the_signal_in_values_and_in_nulls(spark, planted, ensembles)
         np.testing.assert_allclose(rows.p, 1 / (1 + np.exp(-margins)))
 
 
-@pytest.mark.parametrize("settings", [FEW_TREES, replace(FEW_TREES, trees=6, trees_per_pass=1)])
-def test_leaves_are_newton_steps_and_covers_are_row_counts(spark, planted, settings):
+@pytest.mark.parametrize("settings", [FEW_TREES, replace(FEW_TREES, trees=4).one_at_a_time()])
+def test_leaves_are_newton_steps_and_covers_are_row_counts(spark, planted, settings, monkeypatch):
     """The loss is expanded once per pass; with one tree per pass that is textbook boosting."""
+    run, finished = boosting._run, [0]
+
+    def counting_run(*arguments) -> dict:
+        outcome = run(*arguments)
+        finished.append(finished[-1] + len(outcome[FINAL][1]))
+        return outcome
+
+    monkeypatch.setattr(boosting, "_run", counting_run)
     ensemble = boosting.fit_boosted_trees(training_set(spark, planted), [FINAL], settings)[FINAL]
     model = brute_force.Trees(trees.to_nodes(spark, ensemble).toArrow().to_pylist())
     records, labels = planted.to_dict("records"), planted.label.to_numpy()
@@ -101,7 +130,7 @@ def test_leaves_are_newton_steps_and_covers_are_row_counts(spark, planted, setti
         assert visits == {node_no: node["cover"] for node_no, node in tree.items()}
         assert min(visits.values()) >= settings.min_leaf_rows
 
-        if tree_no % settings.trees_per_pass == 0:
+        if tree_no in finished:
             risk = 1 / (1 + np.exp(-margins))
             gradient, curvature = weights * (risk - labels), weights * risk * (1 - risk)
         reached = np.array([path[-1] for path in paths])
@@ -114,6 +143,50 @@ def test_leaves_are_newton_steps_and_covers_are_row_counts(spark, planted, setti
             gradient[here] += curvature[here] * value
 
 
+def test_only_the_number_of_leaves_bounds_a_trees_depth():
+    """Here the left child always gains far more than the right."""
+    sapling, weak, strong = Sapling(), Split(1, 0, 0, True, 99, 99), Split(9, 0, 0, True, 99, 99)
+    while sapling.unmeasured:
+        sapling = sapling.grown([strong, weak], max_leaves=31, min_leaf_rows=20, gain_share=0.25)
+    assert sorted(sapling.made) == [2**depth for depth in range(30)]
+
+
+def test_every_tree_finds_the_one_telling_feature_among_37(spark):
+    random = np.random.default_rng(3)
+    rows = pd.DataFrame(random.normal(size=(600, 37))).add_prefix("x")
+    features, label = tuple(rows.columns), np.int32(rows.x36 > 0)
+    table = spark.createDataFrame(pa.table(rows.assign(id=range(600), fold=0, label=label)))
+    data, settings = TrainingSet(table, ["id"], features, "label"), BoostingSettings(trees=16)
+    ensemble = boosting.fit_boosted_trees(data, [FINAL], settings)[FINAL]
+    assert {tree["feature"][0] for tree in ensemble.trees} == {36}
+
+
+def test_overlapping_trees_predict_as_well_as_trees_grown_one_at_a_time(spark, sample_data):
+    """On the study's own features. The passes run in this process, as there are thousands."""
+    data = Inputs(spark, sample_data).training_set()
+    rows, settings = data.rows.toPandas(), BoostingSettings()
+    matrix, labels = rows[list(data.features)].to_numpy(float), rows[data.label].to_numpy()
+    held_out = rows.fold.to_numpy() < 3
+    edges = binning.bin_edges(data, [FINAL], settings.bins)[FINAL]
+    weights = len(labels) / (2 * np.bincount(labels))
+
+    def quality(settings: BoostingSettings) -> tuple[float, float]:
+        codes, margins = binning.encode(matrix, edges), np.zeros(len(labels))
+        block = {"codes": codes[:, ~held_out], "labels": labels[~held_out]}
+        work = boosting._Pass(settings, weights, len(codes)).following({}, [])
+        while work.growing:
+            splits, finished = work.conclude(work.measure(block | {"margins": margins[~held_out]}))
+            if finished:
+                by_feature = binning.as_values(codes, settings.bins)
+                margins = trees.add_leaf_values(margins, finished, by_feature)
+            work = work.following(splits, [])
+        losses = np.logaddexp(0, margins) - labels * margins
+        return brute_force.auc(margins[held_out], labels[held_out]), losses[held_out].mean()
+
+    (auc, loss), (plain_auc, plain_loss) = quality(settings), quality(settings.one_at_a_time())
+    assert auc > plain_auc - 0.01 and loss < 1.05 * plain_loss
+
+
 def test_trees_depend_neither_on_blocks_and_order_nor_on_their_own_fold(spark, planted, ensembles):
     changed = planted.sample(frac=1, random_state=1)
     own = changed.fold == 0
@@ -137,7 +210,7 @@ def test_scaling_copes_with_constant_unknown_and_enormous_features(spark):
     rows = rows.selectExpr("*", "if(fold = 0, 5D, NULL) AS unknown")
     assert rows_of(scaling_statistics(rows, rows.columns[1:], [0]).drop("fold")) == [
         ("constant", 1, 0.1, 0.1, 1),
-        ("enormous", 1, 0, 0, 1e308),
+        pytest.approx(("enormous", 1, 0, 0, 1e308 * np.std([1, -1, 0, 0, 0]))),
         pytest.approx(("plain", 1, 2.5, 3.7, np.std([1, 2, 3, 10, 2.5]))),
         ("unknown", 5, None, 0, 1),
     ]
@@ -159,6 +232,22 @@ def test_backpropagation_agrees_with_finite_differences():
     np.testing.assert_allclose(found, expected, atol=1e-7)
 
 
+def test_absurd_unseen_values_get_a_score_in_proportion():
+    model = Network(NetworkSettings(), np.zeros(2), np.zeros(2), np.array([1, 1e-30]))
+    unseen = np.array([[1e20, 0], [1e200, 0], [-1e308, 1e308]])
+    margins = model.margins([model.initial_state()["weights"]], unseen)[:, 0]
+    assert margins[1] == pytest.approx(1e180 * margins[0]) and not np.isnan(margins[2])
+
+
+def test_networks_learn_at_the_same_pace_in_few_blocks_and_in_many(spark, planted):
+    """Eight times the rows in eight times the blocks, as when the data grows."""
+    settings = NetworkSettings(max_epochs=3, steps_per_epoch=8, rows_per_block=200)
+    grown = pd.concat([planted] * 8, ignore_index=True).assign(id=lambda rows: rows.index)
+    few, many = (network.fit_networks(training_set(spark, r), settings) for r in (planted, grown))
+    for fold, fit in few.items():
+        assert fit.aucs == pytest.approx(many[fold].aucs, abs=0.02)
+
+
 def test_only_a_strictly_better_epoch_extends_training():
     fit = FoldFit(Network(FEW_EPOCHS, *[np.zeros(1)] * 3))
     for epoch, auc in enumerate([0.6, 0.7, 0.7, 0.65], start=1):
