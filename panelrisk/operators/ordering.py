@@ -7,8 +7,10 @@ it are added. Only those totals, one row per slice and group, ever meet in one p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,17 +34,33 @@ def sorted_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread.drop("_origin").sortWithinPartitions(*keys)
 
 
-def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+def _sliced(rows: DataFrame, by: Sequence[str], order: Order, **added: Column) -> DataFrame:
     """The rows in sorted slices. Range bounds are sampled, so the slices are stored to pin them."""
     ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return materialize(
-        derive(
-            ranged,
-            _group=f"struct({', '.join(by)})" if by else "0",
-            _slice="spark_partition_id()",
-            _place="monotonically_increasing_id()",
-        )
+    placed = derive(
+        ranged,
+        _group=f"struct({', '.join(by)})" if by else "0",
+        _slice="spark_partition_id()",
+        _place="monotonically_increasing_id()",
     )
+    return materialize(placed.withColumns(added))
+
+
+def _sums_down_the_task(names: Sequence[str]) -> Column:
+    """A struct of running sums in the order in which a task holds its rows.
+
+    A window function would shuffle and sort the rows again, not knowing that they are in place.
+    """
+
+    def accumulate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = np.zeros((len(names), 1), np.int64)
+        for batch in batches:
+            amounts = np.array([field.to_numpy() for field in batch.flatten()], np.int64)
+            yield pa.StructArray.from_arrays(list(carried + amounts.cumsum(axis=1)), names)
+            carried += amounts.sum(axis=1, keepdims=True)
+
+    returns = ", ".join(f"{name} bigint" for name in names)
+    return F.arrow_udf(accumulate, returns).asNondeterministic()(F.struct(*names))
 
 
 def ranked(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -58,22 +76,27 @@ def ranked(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataF
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Order, **amounts: str) -> DataFrame:
-    """Sum non-null amounts down each group. ``order`` should leave no ties.
+    """Sum whole, non-null amounts down each group. ``order`` should leave no ties.
 
     For every ``name=amount`` the result has ``name``, the sum up to and including the row, and
     ``name_total``, the sum over the whole group.
     """
-    sliced = _sliced(derive(rows, **amounts), by, order)
-    subtotals = sliced.groupBy(*_SLICE).agg(*columns(**{name: f"sum({name})" for name in amounts}))
-    before = {f"_before_{name}": f"coalesce(sum({name}) {_EARLIER_SLICES}, 0)" for name in amounts}
-    totals = {f"{name}_total": f"sum({name}) {_WHOLE_GROUP}" for name in amounts}
-    carried = subtotals.select(*_SLICE, *columns(**before, **totals))
-    so_far = Window.partitionBy(*_SLICE).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    # The join and the window need the same partitioning, so they share one shuffle.
-    return sliced.join(carried, list(_SLICE)).select(
-        *rows.columns,
-        *((F.sum(name).over(so_far) + F.col(f"_before_{name}")).alias(name) for name in amounts),
-        *totals,
+    names = list(amounts)
+    sliced = _sliced(derive(rows, **amounts), by, order, _sums=_sums_down_the_task(names))
+    # A task may hold the end of another group before this one's first row.
+    lead_ins = {f"_lead_{name}": f"min_by(_sums.{name} - {name}, _place)" for name in names}
+    subtotals = sliced.groupBy(*_SLICE).agg(
+        *columns(**{name: f"sum({name})" for name in names}, **lead_ins)
+    )
+    shifts = {
+        f"_shift_{name}": f"coalesce(sum({name}) {_EARLIER_SLICES}, 0) - _lead_{name}"
+        for name in names
+    }
+    totals = {f"{name}_total": f"sum({name}) {_WHOLE_GROUP}" for name in names}
+    carried = subtotals.select(*_SLICE, *columns(**shifts, **totals))
+    so_far = {name: f"_sums.{name} + _shift_{name}" for name in names}
+    return attach_summary(sliced, carried, _SLICE).select(
+        *rows.columns, *columns(**so_far), *totals
     )
 
 
