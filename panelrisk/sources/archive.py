@@ -13,7 +13,7 @@ from panelrisk.functions.sql import columns
 from panelrisk.operators.bounded import collect_at_most
 from panelrisk.sources.raw_files import Header, RawFolder, SurveyFile, decoded
 from panelrisk.sources.tables import read_table
-from panelrisk.storage import Location
+from panelrisk.storage import Location, content_digest
 
 # There is one file per survey and year.
 MAX_FILES = 10_000
@@ -44,8 +44,9 @@ class Archive:
         return headers, lines.where("line != ''")
 
     def restore(self, raw_dir: str) -> RawFolder:
-        """Write the files byte for byte into year folders. Files that are already there stay.
+        """Write the files byte for byte into year folders, below ``<raw_dir>/<digest>``.
 
+        The digest names the archive's content, so files that are already there are right and stay.
         The lines are range-partitioned, so a large file is written by many tasks as ordered parts.
         """
         for file in self.files:
@@ -53,11 +54,12 @@ class Archive:
             if path.is_absolute() or ".." in path.parts:
                 raise ValueError(f"{file.name} would lie outside the raw folder")
 
-        root = Location(self.spark, raw_dir)
+        listed = _numbered(self._lines, self.files)
+        root = Location(self.spark, raw_dir) / content_digest(self._listing, listed)
         absent = [file for file in self.files if not (root / file.name).exists()]
         if absent:
             self._write(absent, root)
-        return RawFolder(self.spark, raw_dir, self.files)
+        return RawFolder(self.spark, root.path, self.files)
 
     def _write(self, files: Sequence[SurveyFile], root: Location) -> None:
         """Write all files in one job, then move each into place once it is complete."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from contextlib import closing
-from functools import cached_property
+from functools import cached_property, reduce
+from hashlib import sha256
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -66,6 +68,11 @@ class Location:
         with closing(self._java("java.io.BufferedReader")(text)) as reader:
             return reader.readLine() or ""
 
+    def text(self) -> str:
+        """The whole of a small UTF-8 file."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode("utf-8-sig")
+
     def write_line(self, line: str) -> None:
         """Make this a file that holds one line of UTF-8 text."""
         with closing(self._files.create(self._path, True)) as stream:
@@ -87,7 +94,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="panelrisk-")
+        # Spark makes this below spark.local.dir, and removes it when the session ends.
+        folder = f"{SparkFiles.getRootDirectory()}/panelrisk"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -98,6 +106,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def content_digest(*tables: DataFrame) -> str:
+    """A short name for what the tables hold, whatever the order of their rows. Takes one scan."""
+    hashes = (rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for rows in tables)
+    sums = reduce(DataFrame.union, hashes).selectExpr("count(*)", "sum(hash::DECIMAL(20))").first()
+    return sha256(repr(tuple(sums)).encode()).hexdigest()[:16]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)

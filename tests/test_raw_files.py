@@ -82,7 +82,7 @@ def test_restored_files_equal_the_archive_and_keep_their_order(
     scanned = rows_of(raw.scan()[1])
     for file_no, file in enumerate(raw.files):
         lines = list(archived.get_group(file.name).line_bytes)
-        parts = sorted((tmp_path / file.name).glob("part-*"))
+        parts = sorted(Path(raw.root.path, file.name).glob("part-*"))
         assert len(parts) > 1
         whole = b"\n".join([headers[file.name], *lines, b""])
         assert b"".join(map(Path.read_bytes, parts)) == whole
