@@ -6,61 +6,92 @@ Both jobs may be stopped at any point and given the same delivery again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelrisk.functions.sql import columns, derive
+from panelrisk.operators.bounded import collect_at_most
 from panelrisk.operators.reshape import last_row_per_key
 from panelrisk.plans import finance, labels
 from panelrisk.sources.tables import AMOUNTS
 from panelrisk.sources.workspace import Workspace
-from panelrisk.storage import materialize
+from panelrisk.storage import content_digest, materialize
 
 YEARLY_PANEL = "model_ready_by_year"
 EXIT_YEARS = "exit_years"
 CURRENT_RETURNS = "current_returns"
 SEEN_LINES = "seen_lines"
+DELIVERIES = "deliveries"
+MAX_YEARS = 10_000
 
 RETURN_KEYS = ("unitid", "survey_year")
 _RECENCY = ("received_at", "line_id")
 
 
 def add_survey_years(filings: DataFrame, register: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store whole survey years of raw filings, and move the exit years of those who filed.
+    """Add raw filings, whole years or late lines, and move the exit years of those who filed.
 
-    Other years of the panel are not rewritten. The result has every stored institution, with its
-    last and exit year before and after the delivery.
+    Nothing that is stored is rewritten. The result has every stored institution, with its last and
+    exit year before and after the delivery. A repeated delivery changes nothing and has the same
+    result as the first time.
     """
-    panel = finance.model_ready(finance.with_numbers(filings))
-    workspace.replace_partitions(YEARLY_PANEL, panel, "survey_year")
-
     table = workspace.keyed_table(EXIT_YEARS, ["unitid"])
+    delivery = content_digest(filings, register)
+    name = f"{EXIT_YEARS}/{delivery}"
+    (versions,) = workspace.read_report(name) or [{"before": table.version()}]
+
     delivered = labels.history(filings, register)
-    stored = table.read() if table.exists() else labels.exits(delivered).limit(0)
+    nobody = labels.exits(delivered).limit(0)
+    stored = table.read(version=versions["before"]) if versions["before"] else nobody
     before = stored.selectExpr(
         "unitid", "last_year AS previous_last_year", "exit_year AS previous_exit_year"
     )
-    paired = delivered.join(before, "unitid", "left")
-    extended = derive(paired, last_year="greatest(last_year, previous_last_year)")
-    table.upsert(labels.exits(extended).select(*labels.EXIT_COLUMNS))
+    if "after" not in versions:
+        workspace.record(name, [versions])
+        _store_new_lines(finance.model_ready(finance.with_numbers(filings)), delivery, workspace)
+        delivered = materialize(delivered)
+        known = table.read(matching=delivered.select("unitid")) if table.exists() else nobody
+        paired = delivered.join(known.selectExpr("unitid", "last_year AS known"), "unitid", "left")
+        extended = derive(paired, last_year="greatest(last_year, known)")
+        table.upsert(labels.exits(extended).select(*labels.EXIT_COLUMNS))
+        versions["after"] = table.version()
+        workspace.record(name, [versions])
 
     change_kind = """CASE
         WHEN previous_last_year IS NULL THEN 'inserted'
         WHEN last_year = previous_last_year AND exit_year <=> previous_exit_year THEN 'unchanged'
         ELSE 'updated'
     END"""
-    compared = table.read().join(before, "unitid", "left")
+    compared = table.read(version=versions["after"]).join(before, "unitid", "left")
     return compared.select(
         *before.columns, "last_year", "exit_year", *columns(change_kind=change_kind)
     )
 
 
+def _store_new_lines(panel: DataFrame, delivery: str, workspace: Workspace) -> None:
+    """Give the delivery a folder of its own, without the lines that another one has brought."""
+    root = workspace.location(YEARLY_PANEL)
+    if root.exists():
+        years = collect_at_most(panel.select("survey_year").distinct(), MAX_YEARS, "the year list")
+        reader = workspace.spark.read.schema("line_id bigint, survey_year int, delivery string")
+        in_those_years = F.col("survey_year").isin([year for (year,) in years])
+        others = reader.parquet(root.path).where(in_those_years & (F.col("delivery") != delivery))
+        panel = panel.join(others.select("line_id").distinct(), "line_id", "left_anti")
+    writer = panel.write.partitionBy("survey_year")
+    writer.parquet((root / f"delivery={delivery}").path, mode="overwrite")
+
+
 def merge_revised_returns(filings: DataFrame, workspace: Workspace) -> None:
     """Merge raw filings into the table of each institution and year's latest return.
 
     The return that arrived last wins whole, in whatever order the deliveries come. ``versions`` is
-    recounted from a table of all lines seen, so neither a copy nor a replay is a revision.
+    recounted from a table of all lines seen, so neither a copy nor a replay is a revision. The rows
+    delivered and dropped are reported for each distinct delivery, and in total.
     """
-    counts = columns(delivered_rows="count(*)", dropped_null_keys="count_if(unitid IS NULL)")
-    workspace.report("last_delivery", filings.agg(*counts))
+    counts = finance.DELIVERY_COUNTS
+    workspace.report(f"{DELIVERIES}/{content_digest(filings)}", filings.agg(*columns(**counts)))
+    records = workspace.read_reports(DELIVERIES)
+    totals = {name: sum(record[name] for record in records) for name in counts}
+    workspace.record(DELIVERIES, [{"deliveries": len(records), **totals}])
 
     lines = finance.with_numbers(finance.identified(filings))
     seen = workspace.keyed_table(SEEN_LINES, [*RETURN_KEYS, "line_id"])

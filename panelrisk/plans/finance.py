@@ -11,6 +11,7 @@ from panelrisk.operators.reconcile import Flags, Measure, provenance
 from panelrisk.sources.tables import AMOUNTS, FLAGS
 
 LINE_KEYS = ("line_id", "unitid", "survey_year")
+DELIVERY_COUNTS = {"delivered_rows": "count(*)", "dropped_null_keys": "count_if(unitid IS NULL)"}
 
 FILE_SCHEMA = {
     "unitid": "bigint",
@@ -44,8 +45,9 @@ DERIVED_MEASURES = (*PROXIED, *RATIOS)
 
 
 def with_numbers(filings: DataFrame) -> DataFrame:
-    """Filings with their text amounts turned into numbers; junk becomes null."""
-    return derive(filings, **{amount: number(amount) for amount in AMOUNTS})
+    """Filings with any amounts that are still text turned into numbers; junk becomes null."""
+    text = [name for name, kind in filings.dtypes if name in AMOUNTS and kind == "string"]
+    return derive(filings, **{amount: number(amount) for amount in text})
 
 
 def with_junk_count(filings: DataFrame) -> DataFrame:

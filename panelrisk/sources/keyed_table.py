@@ -1,62 +1,116 @@
 """Upserts on plain Parquet.
 
-An upsert writes only its own rows, to a new ``version=<n>`` folder, and then a marker that commits
-it. Readers take each key from the newest committed version that has it. Nothing stored is ever
-rewritten, so a write that stops halfway is invisible, a replayed one is harmless, and a DataFrame
-from ``read`` keeps showing the table as it was. One job at a time may write to a table.
+An upsert writes only its own rows, to a new ``version=<n>`` folder, and then a manifest that
+commits it. Readers take each key from the newest committed version that has it. Nothing stored is
+ever rewritten, so a write that stops halfway is invisible, a replayed one is harmless, and a
+DataFrame from ``read`` keeps showing the table as it was. One job at a time may write to a table.
+
+Keys fall into *parts* by their period and a hash bucket. Files are sorted by part, and the manifest
+lists the parts that each version still answers for. So looking up a few keys skips other versions
+and, by Parquet's statistics, other parts' pages, and only the parts that change are compacted.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from panelrisk.functions.sql import derive, is_in
+from panelrisk.operators.bounded import collect_at_most
 from panelrisk.operators.reshape import last_row_per_key
 from panelrisk.storage import Location
 
-VERSION = "version"
-MARKER = "_committed"
-SNAPSHOT, CHANGES = "snapshot", "changes"
+VERSION, PART = "version", "_part"
+MANIFEST = "_committed.json"
+BUCKETS = 64
+MAX_PARTS = 100_000
+
+
+class _Manifest(NamedTuple):
+    version: int
+    schema: StructType | None
+    parts: dict[int, set[int]]
 
 
 class KeyedTable:
     """A stored table with one row per non-null key.
 
-    Once a read would merge ``max_versions`` folders, they are folded into a snapshot. Folders older
-    than the newest snapshot are never read again and can be left to a retention rule.
+    The first key decides the bucket, and ``period`` may name another that holds whole numbers. Once
+    a read would merge ``max_versions`` versions of a part, it is folded into a new one. Folders
+    that the newest manifest does not list can be left to a retention rule.
     """
 
-    def __init__(self, location: Location, keys: Sequence[str], max_versions: int = 32):
+    def __init__(
+        self,
+        location: Location,
+        keys: Sequence[str],
+        period: str | None = None,
+        max_versions: int = 32,
+    ):
         self.location = location
         self.keys = list(keys)
         self.max_versions = max_versions
+        self._part = f"bigint({period or 0}) * {BUCKETS} + pmod(hash(string({keys[0]})), {BUCKETS})"
+
+    def version(self) -> int:
+        """The newest committed version, or 0 if nothing has been stored."""
+        return self._manifest().version
 
     def exists(self) -> bool:
-        return bool(self._live_folders())
+        return self.version() > 0
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` (key columns)."""
-        folders = self._live_folders()
-        if not folders:
+    def read(self, matching: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """The rows now or at an earlier ``version``; all, or those that agree with ``matching``.
+
+        ``matching`` holds key columns, among them the first and the period.
+        """
+        manifest = self._manifest(version)
+        if not manifest.version:
             raise FileNotFoundError(f"nothing has been stored in {self.location}")
-        reader = self.location.spark.read.option("basePath", self.location.path)
-        rows = reader.parquet(*(folder.path for folder in folders))
-        names = [name for name in rows.columns if name != VERSION]
+        wanted = None if matching is None else self._parts_of(matching)
+        return self._merged(manifest, wanted, matching)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert the rows, replacing stored ones of the same key. No key may come twice."""
+        manifest = self._commit(rows, self._manifest().parts)
+        depths = Counter(part for parts in manifest.parts.values() for part in parts)
+        if crowded := {part for part, depth in depths.items() if depth >= self.max_versions}:
+            others = {version: parts - crowded for version, parts in manifest.parts.items()}
+            self._commit(self._merged(manifest, crowded), others)
+
+    def _merged(
+        self, manifest: _Manifest, wanted: set[int] | None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        scans = [
+            self._scan(version, manifest.schema).where(is_in(PART, sorted(needed)))
+            for version, parts in manifest.parts.items()
+            if (needed := parts if wanted is None else parts & wanted)
+        ]
+        rows = reduce(
+            DataFrame.union, scans or [self._scan(manifest.version, manifest.schema).limit(0)]
+        )
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
             if len(matching.columns) < len(self.keys):
                 # Part of a key may be hot. Spark splits a skewed join only ahead of a shuffle.
                 rows = rows.repartition(*self.keys)
-        if len(folders) > 1:
-            rows = last_row_per_key(rows, self.keys, [VERSION])
-        return rows.select(*names)
+        if len(scans) > 1:
+            rows = last_row_per_key(rows.drop(PART), self.keys, [VERSION])
+        return rows.select(*manifest.schema.names)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows, replacing stored ones of the same key. No key may come twice."""
-        self._commit(rows, CHANGES)
-        if len(self._live_folders()) >= self.max_versions:
-            self._commit(self.read(), SNAPSHOT)
+    def _scan(self, version: int, schema: StructType) -> DataFrame:
+        reader = self.location.spark.read.schema(StructType([*schema]).add(PART, "long"))
+        return derive(reader.parquet(self._folder(version).path), **{VERSION: str(version)})
+
+    def _parts_of(self, rows: DataFrame) -> set[int]:
+        parts = rows.selectExpr(self._part).dropna().distinct()
+        return {part for (part,) in collect_at_most(parts, MAX_PARTS, "the list of parts")}
 
     def _versions(self) -> list[int]:
         return sorted(int(name.removeprefix(f"{VERSION}=")) for name in self.location.children())
@@ -64,19 +118,21 @@ class KeyedTable:
     def _folder(self, version: int) -> Location:
         return self.location / f"{VERSION}={version}"
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        folder = self._folder(max(self._versions(), default=0) + 1)
-        rows.write.parquet(folder.path)
-        (folder / MARKER).write_line(kind)
-
-    def _live_folders(self) -> list[Location]:
-        """The committed versions from the newest back to the last snapshot."""
-        live = []
-        for folder in map(self._folder, reversed(self._versions())):
-            marker = folder / MARKER
-            kind = marker.first_line() if marker.exists() else None
-            if kind in (SNAPSHOT, CHANGES):
-                live.append(folder)
-            if kind == SNAPSHOT:
-                break
-        return live
+    def _commit(self, rows: DataFrame, earlier: dict[int, set[int]]) -> _Manifest:
+        version = max(self._versions(), default=0) + 1
+        folder = self._folder(version)
+        derive(rows, **{PART: self._part}).sortWithinPartitions(PART).write.parquet(folder.path)
+        parts = earlier | {version: self._parts_of(self._scan(version, rows.schema))}
+        listed = [[number, sorted(own)] for number, own in parts.items() if own]
+        (folder / "_draft").write_line(json.dumps([rows.schema.jsonValue(), listed]))
+        (folder / "_draft").move_to(folder / MANIFEST)
+        return _Manifest(version, rows.schema, parts)
+
+    def _manifest(self, at_most: int | None = None) -> _Manifest:
+        for version in reversed(self._versions()):
+            file = self._folder(version) / MANIFEST
+            if (at_most is None or version <= at_most) and file.exists():
+                schema, listed = json.loads(file.text())
+                parts = {number: set(own) for number, own in listed}
+                return _Manifest(version, StructType.fromJson(schema), parts)
+        return _Manifest(0, None, {})

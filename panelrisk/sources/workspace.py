@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 # A report has a row per year, cohort or fold.
 MAX_REPORT_ROWS = 10_000
 
+PERIOD = "survey_year"
+
 # Standard CSV that returns text exactly as written: quotes are doubled and padding stays.
 CSV_DIALECT = {
     "header": True,
@@ -50,11 +52,6 @@ class Workspace:
         ordered.write.parquet(self.path(name), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the partitions that the rows belong to, and leave all others untouched."""
-        writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite")
-
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -69,7 +66,7 @@ class Workspace:
         return reader.csv(self.path(name), schema=schema, mode="FAILFAST")
 
     def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.location(name), keys)
+        return KeyedTable(self.location(name), keys, PERIOD if PERIOD in keys else None)
 
     def report(self, name: str, summary: DataFrame) -> None:
         """Record a summary, sorted by its first column."""
@@ -88,5 +85,11 @@ class Workspace:
         line = file.first_line() if file.exists() else ""
         return json.loads(line) if line else []
 
+    def read_reports(self, folder: str) -> list[dict]:
+        """The records of all reports that were named ``<folder>/<anything>``."""
+        files = self.location(f"reports/{folder}").children()
+        names = (file.removesuffix(".json") for file in files)
+        return [record for name in names for record in self.read_report(f"{folder}/{name}")]
+
     def _report_file(self, name: str) -> Location:
         return self.location(f"reports/{name}.json")

@@ -4,31 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from panelrisk.functions.sql import columns, derive, only_if
+from panelrisk.functions.sql import derive, only_if
 from panelrisk.functions.trends import latest
 from panelrisk.models import trees
 from panelrisk.operators import cohorts
 from panelrisk.plans import coverage, directory, enrollment, features, finance, labels
 from panelrisk.plans.study import FILINGS, STUDY, Study
+from panelrisk.sources.keyed_table import KeyedTable
 from panelrisk.sources.workspace import Workspace
-from panelrisk.storage import materialize
+from panelrisk.storage import Location, materialize, new_folder
 from panelrisk.streaming import sinks
 from panelrisk.streaming.sinks import LiveTable
 
-_COPY_SALTS = 256
-
 
 def model_ready_panel(
     filings: DataFrame, workspace: Workspace, every: str | None = None
 ) -> LiveTable:
-    """Append each line once, however often and in whichever batches it is delivered."""
-    counts = columns(delivered_rows="count(*)", dropped_null_keys="count_if(unitid IS NULL)")
-    panel = finance.model_ready(finance.with_numbers(filings.observe("filings", *counts)))
-    # A stream drops duplicates only after its shuffle. The salted first step keeps a flood of
-    # copies of one line from meeting in a single task.
-    salted = derive(panel, _salt=f"spark_partition_id() % {_COPY_SALTS}")
-    once = salted.dropDuplicates(["line_id", "_salt"]).drop("_salt").dropDuplicates(["line_id"])
-    return sinks.append(once, workspace, "live_model_ready", every)
+    """Store each line once, however often and in whichever batches it is delivered.
+
+    Copies of a line are equal, so the table's key is all it takes. The stream keeps no state.
+    """
+
+    def reconciled(batch: DataFrame) -> DataFrame:
+        return finance.model_ready(finance.with_numbers(batch)).dropDuplicates(["line_id"])
+
+    keys, counts = ["line_id", "survey_year"], finance.DELIVERY_COUNTS
+    return sinks.upsert(filings, workspace, "live_model_ready", keys, reconciled, every, counts)
 
 
 def enrollment_panel(
@@ -57,9 +58,12 @@ def exit_years(
         "revenue_year": f"max({only_if('f2d16 IS NOT NULL', 'survey_year')})",
     }
     histories = cohorts.entity_history(finance.with_numbers(filings), FILINGS, **revenue)
+    listings = _by_institution(register)
 
-    def with_exits(changed: DataFrame) -> DataFrame:
-        exits = labels.exits(directory.attach_register(changed, register))
+    def with_exits(batch: DataFrame) -> DataFrame:
+        changed = materialize(batch)
+        listed = listings.read(matching=changed.select("unitid"))
+        exits = labels.exits(directory.attach_register(changed, listed))
         return exits.select(*labels.EXIT_COLUMNS, *revenue)
 
     return sinks.upsert(histories, workspace, "live_exit_years", ["unitid"], with_exits, every)
@@ -79,16 +83,27 @@ def forward_scores(
     The state is the feature aggregates, not the filings, so it has a fixed size per institution.
     """
     as_of = [study.last_year]
-    headcounts = materialize(features.enrollment_block(enrollment_by_year, as_of))
+    listings = _by_institution(register)
+    headcounts = _by_institution(features.enrollment_block(enrollment_by_year, as_of))
     # The window is history enough: with a filing in the as-of year, an inferred exit lies after it.
     windows = derive(
         features.finance_block(finance.model_ready(finance.with_numbers(filings)), as_of),
         present_in=f"array({only_if(f'last_year = {cohorts.AS_OF}', 'last_year')})",
     )
 
-    def scored(changed: DataFrame) -> DataFrame:
-        members = labels.cohort_members(directory.attach_register(changed, register), study)
-        scores = trees.with_scores(features.with_enrollment(members, headcounts), ensemble)
+    def scored(batch: DataFrame) -> DataFrame:
+        changed = materialize(batch)
+        listed, enrolled = (side.read(changed.select("unitid")) for side in (listings, headcounts))
+        members = labels.cohort_members(directory.attach_register(changed, listed), study)
+        scores = trees.with_scores(features.with_enrollment(members, enrolled), ensemble)
         return scores.select("unitid", "window_rows", "margin", "raw_score")
 
     return sinks.upsert(windows, workspace, "live_forward_scores", ["unitid"], scored, every)
+
+
+def _by_institution(rows: DataFrame) -> KeyedTable:
+    """The static side of a join, stored so that a batch reads only its institutions' buckets."""
+    spark = rows.sparkSession
+    table = KeyedTable(Location(spark, new_folder(spark, "static")), ["unitid"])
+    table.upsert(rows)
+    return table

@@ -7,77 +7,59 @@ Without ``every``, a stream takes what has arrived and then ends; with an interv
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from panelrisk.functions.sql import columns
 from panelrisk.sources.workspace import Workspace
 
-_POLL_SECONDS = 5
-
 
 @dataclass(frozen=True)
 class LiveTable:
     """A running stream and the stored table that it keeps current."""
 
     name: str
-    workspace: Workspace
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
-        """Wait for the stream to end, reporting the counts that it observes, and read the table."""
-        ended = False
-        while not ended:
-            try:
-                ended = self.query.awaitTermination(_POLL_SECONDS)
-            finally:
-                self._report_new_batches()
+        """Wait for the stream to end, and read the table."""
+        self.query.awaitTermination()
         return self.read()
 
-    def _report_new_batches(self) -> None:
-        """Add to the totals that earlier polls and earlier runs have left in the report."""
-        reported = Counter(*self.workspace.read_report(self.name))
-        totals = reported.copy()
-        for batch in self.query.recentProgress:
-            if batch.observedMetrics and batch.batchId >= totals["batches"]:
-                totals["batches"] = batch.batchId + 1
-                for counts in batch.observedMetrics.values():
-                    totals.update(counts.asDict())
-        if totals != reported:
-            self.workspace.record(self.name, [dict(totals)])
-
-
-def _writer(
-    rows: DataFrame, workspace: Workspace, name: str, every: str | None
-) -> DataStreamWriter:
-    writer = rows.writeStream.option("checkpointLocation", workspace.path(f"_progress/{name}"))
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-
-def append(rows: DataFrame, workspace: Workspace, name: str, every: str | None = None) -> LiveTable:
-    """Append to a Parquet table. Spark's file log makes each batch visible exactly once."""
-    path = workspace.path(name)
-    query = _writer(rows, workspace, name, every).format("parquet").start(path)
-    reader = workspace.spark.read.schema(rows.schema)
-    return LiveTable(name, workspace, query, lambda: reader.parquet(path))
-
 
 def upsert(
-    aggregated: DataFrame,
+    stream: DataFrame,
     workspace: Workspace,
     name: str,
     keys: Sequence[str],
     complete: Callable[[DataFrame], DataFrame] = lambda changed: changed,
     every: str | None = None,
+    counts: Mapping[str, str] | None = None,
 ) -> LiveTable:
-    """Upsert the groups of a streaming aggregate that each batch changes, after ``complete``.
+    """Upsert what each batch brings, after ``complete``, and report the totals of any ``counts``.
 
-    A group arrives with its full current value, so a batch that is run twice does no harm.
+    Of a streaming aggregate, a batch brings the groups that it changed, each with its full current
+    value. So a batch that is run twice does no harm.
     """
     table = workspace.keyed_table(name, keys)
-    writer = _writer(aggregated, workspace, name, every).outputMode("update")
-    query = writer.foreachBatch(lambda changed, _: table.upsert(complete(changed))).start()
-    return LiveTable(name, workspace, query, table.read)
+
+    def store(batch: DataFrame, number: int) -> None:
+        table.upsert(complete(batch))
+        if counts:
+            _add_to_report(workspace, name, number, batch.agg(*columns(**counts)).first().asDict())
+
+    writer = stream.writeStream.option("checkpointLocation", workspace.path(f"_progress/{name}"))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return LiveTable(name, writer.outputMode("update").foreachBatch(store).start(), table.read)
+
+
+def _add_to_report(workspace: Workspace, name: str, number: int, counts: Mapping[str, int]) -> None:
+    """Each batch keeps the totals up to itself, so one that is run again is not counted twice."""
+    totals = Counter(*workspace.read_report(f"{name}/{number - 1}"))
+    totals.update(counts, batches=1)
+    for report in (f"{name}/{number}", name):
+        workspace.record(report, [dict(totals)])

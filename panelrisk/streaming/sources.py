@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.sources.tables import SCHEMAS, ddl, read_table, table_path
+from panelrisk.sources.tables import SCHEMAS, ddl, read_table
 from panelrisk.sources.workspace import Workspace
+from panelrisk.storage import Location
+
+_SOURCES = "_sources.json"
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -19,16 +25,25 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def replay_table(workspace: Workspace, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """Stream a stored table in several batches, as when a stream is filled with past years.
 
-    A table of enough files is streamed where it lies. Any other is first cut into smaller files in
-    a landing folder, once, so that a resumed stream finds the same files.
+    Every call lands the table's new files, cut small enough for that many batches, so a resumed
+    stream gets what was added and nothing twice. As in Spark's own file source, a file is known by
+    its path and must not change. A folder of small files needs no copy: use ``watch_folder``.
     """
-    spark = workspace.spark
-    stored = read_table(spark, data_dir, table)
-    folder, files = table_path(data_dir, table), len(stored.inputFiles())
-    if files < batches:
-        landing = workspace.location(f"landing/{table}")
-        if not (landing / "_SUCCESS").exists():
-            writer = stored.write.option("maxRecordsPerFile", ceil(stored.count() / batches))
-            writer.parquet(landing.path, mode="overwrite")
-        folder, files = landing.path, len(landing.children())
-    return watch_folder(spark, folder, table, max(round(files / batches), 1))
+    landing = workspace.location(f"landing/{table}")
+    stored = read_table(workspace.spark, data_dir, table)
+    landed = (json.loads((landing / load / _SOURCES).text()) for load in landing.children())
+    new = sorted(set(stored.inputFiles()).difference(*landed))
+    if new or not landing.children():
+        rows = workspace.spark.read.schema(stored.schema).parquet(*map(unquote, new))
+        _land(rows, new, workspace.location(f"_staging/{uuid.uuid4().hex}"), batches).move_to(
+            landing / f"load-{len(landing.children()):06}"
+        )
+    files = len((landing / landing.children()[-1]).children())
+    return watch_folder(workspace.spark, f"{landing}/*", table, max(round(files / batches), 1))
+
+
+def _land(rows: DataFrame, sources: list[str], folder: Location, batches: int) -> Location:
+    """Write a load with the list of its source files, so that one rename commits both."""
+    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder.path)
+    (folder / _SOURCES).write_line(json.dumps(sources))
+    return folder

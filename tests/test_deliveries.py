@@ -8,7 +8,7 @@ from panelrisk.jobs import deliveries
 from panelrisk.queries.inputs import Inputs
 from panelrisk.queries.statements import statement
 from panelrisk.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, rows_of, run_statement
+from tests.support import assert_same_rows, rows_of, run_queries, run_statement, stored
 
 
 def test_a_year_delivered_twice_adds_nothing_and_rewrites_no_other(spark, odd_data, workspace):
@@ -20,17 +20,40 @@ def test_a_year_delivered_twice_adds_nothing_and_rewrites_no_other(spark, odd_da
         return deliveries.add_survey_years(filings, inputs.register(), workspace)
 
     deliver("survey_year != 2021")
-    stored_first = set(panel.glob("*/*.parquet"))
-    deliver("survey_year = 2021")
-    again = deliver("survey_year = 2021")
+    stored_first = set(panel.rglob("*.parquet"))
+    changes = rows_of(deliver("survey_year = 2021"))
+    stored_second = set(Path(workspace.root.path).rglob("*.parquet"))
 
-    assert set(rows_of(again, "change_kind")) == {("unchanged",)}
-    assert stored_first < set(panel.glob("*/*.parquet"))
+    assert rows_of(deliver("survey_year = 2021")) == changes
+    assert "updated" in {row[-1] for row in changes}
+    assert stored_first < set(panel.rglob("*.parquet"))
+    assert stored_second == set(Path(workspace.root.path).rglob("*.parquet"))
     assert workspace.read(deliveries.YEARLY_PANEL).count() == inputs.model_ready().count()
     exits = workspace.keyed_table(deliveries.EXIT_YEARS, ["unitid"]).read()
     assert_same_rows(exits.toArrow(), run_statement(statement("exit_years"), odd_data))
 
 
+def test_late_lines_remove_no_stored_row_and_repeat_none(spark, odd_data, workspace):
+    inputs, is_late = Inputs(spark, odd_data), "survey_year = 2020 AND line_id % 5 = 0"
+    assert inputs.model_ready().where(is_late).count()
+    for rows in (f"NOT ({is_late})", is_late, "survey_year = 2020"):
+        deliveries.add_survey_years(inputs.filings().where(rows), inputs.register(), workspace)
+    panel = inputs.model_ready()
+    kept = workspace.read(deliveries.YEARLY_PANEL).select(*panel.columns)
+    assert_same_rows(kept.toArrow(), panel.toArrow())
+
+
+def test_both_queries_repeat_their_rows_and_counts_in_one_folder(spark, sample_data, workspace):
+    names = ["add_survey_year", "upsert_revised_filings"]
+    lines = stored("finance_filings", sample_data)
+    counts = {"delivered_rows": len(lines), "dropped_null_keys": lines.unitid.isna().sum()}
+    for _ in range(2):
+        runs = run_queries(spark, sample_data, names, dict.fromkeys(names, workspace.root.path))
+        for name, run in runs.items():
+            assert_same_rows(run.result(), run_statement(statement(name), sample_data))
+        assert workspace.read_report(deliveries.DELIVERIES) == [{"deliveries": 2, **counts}]
+
+
 def test_returns_merge_alike_out_of_order_stopped_and_replayed(spark, odd_data, workspace):
     filings = Inputs(spark, odd_data).filings()
     newer, older = filings.where("received_at >= '2020'"), filings.where("received_at < '2022'")

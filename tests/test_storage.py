@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import re
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 
 from panelrisk.sources.keyed_table import KeyedTable
-from panelrisk.storage import new_folder, shared_folder
+from panelrisk.storage import content_digest, new_folder, shared_folder
 from tests.odd_tables import NAMES, WIDE_NAMES
-from tests.support import exported, frame, rows_of
+from tests.support import exported, frame, plan_of, rows_of
 
 # The texts built from these are made up for the test.
 AWKWARD_CHARACTERS = ' \t\r\n\\",#\0a\ufeff\u2028\U0001f393'
 
 
+def versions_read(rows: DataFrame) -> set[str]:
+    return {Path(file).parent.name for file in rows.inputFiles()}
+
+
 def test_any_text_survives_an_export(spark, workspace):
     texts = ["".join(run) for size in range(4) for run in product(AWKWARD_CHARACTERS, repeat=size)]
     texts += NAMES + WIDE_NAMES
@@ -58,7 +64,27 @@ def test_snapshots_bound_the_versions_that_a_read_merges(spark, workspace):
     for number in range(4):
         table.upsert(frame(spark, "k int, v int", [(-1, number), (number, number)]))
     assert rows_of(table.read()) == [(-1, 3), (0, 0), (1, 1), (2, 2), (3, 3)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len(versions_read(table.read(matching=frame(spark, "k int", [(-1,)])))) == 2
+    assert rows_of(spark.read.parquet(workspace.path("t/version=4")), "k") == [(-1,)]
+
+
+def test_looking_up_one_key_reads_only_its_own_part(spark, workspace, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    table = workspace.keyed_table("t", ["id", "survey_year"])
+    for year in (2019, 2020, 2021):
+        table.upsert(spark.range(1000).selectExpr("id", f"{year} AS survey_year", "-id AS v"))
+    found = table.read(matching=frame(spark, "id bigint, survey_year int", [(7, 2020)]))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(_part,", plan_of(found))
+    assert versions_read(found) == {"version=2"} and rows_of(found) == [(7, 2020, -7)]
+
+
+def test_a_digest_follows_the_content_and_not_the_order(spark):
+    def digest(*records: tuple) -> str:
+        return content_digest(frame(spark, "a string, b string", records))
+
+    one, other = ("x", None), (None, "x")
+    assert digest(one, other) == digest(other, one)
+    assert len({digest(), digest(one), digest(other), digest(one, one)}) == 4
 
 
 def test_new_folders_lie_in_the_configured_one(spark):

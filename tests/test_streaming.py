@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+from itertools import count
+
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,10 +14,13 @@ from panelrisk.queries.inputs import Inputs
 from panelrisk.queries.statements import statement
 from panelrisk.sources.keyed_table import KeyedTable
 from panelrisk.sources.tables import table_path
+from panelrisk.sources.workspace import Workspace
 from panelrisk.streaming import live
+from panelrisk.streaming.sinks import LiveTable
 from panelrisk.streaming.sources import replay_table, watch_folder
-from tests.support import assert_same_rows, run_statement, stored
+from tests.support import assert_same_rows, run_queries, run_statement, stored
 
+GROWING = ("finance_filings", "enrollment_counts")
 STREAMS = {
     "stream_model_ready_panel": lambda rows, _, out: live.model_ready_panel(rows, out),
     "stream_enrollment_panel": lambda rows, _, out: live.enrollment_panel(rows, out),
@@ -61,20 +68,41 @@ def test_a_batch_that_dies_after_storing_is_not_counted_twice(odd_data, workspac
     assert_same_rows(run().toArrow(), run_statement(statement("stream_filing_coverage"), odd_data))
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_counted_across_runs(
-    spark, odd_data, workspace, tmp_path
-):
-    filings = Inputs(spark, odd_data).filings()
-    for files in (6, 1):
-        writer = filings.repartition(files).write
-        writer.parquet(table_path(str(tmp_path), "finance_filings"), mode="append")
-        replayed = replay_table(workspace, str(tmp_path), "finance_filings")
-        table = live.model_ready_panel(replayed, workspace)
-        panel = table.finish()
-    assert not workspace.location("landing").exists()
-    lines = stored("finance_filings", odd_data)
-    assert panel.count() == lines.dropna(subset="unitid").line_id.nunique()
-    dropped = lines.unitid.isna().sum()
+def test_streams_follow_a_table_that_grows_from_one_file_to_four(spark, odd_data, tmp_path):
+    data_dir = tmp_path / "my data"
+    shutil.copytree(odd_data, data_dir, ignore=shutil.ignore_patterns(*(f"{t}.*" for t in GROWING)))
+    names = [*STREAMS, "stream_filing_coverage"]
+    out_dirs = {name: str(tmp_path / name) for name in names}
+    for number in range(4):
+        for table in GROWING:
+            rows, folder = pq.read_table(table_path(odd_data, table)), data_dir / f"{table}.parquet"
+            folder.mkdir(exist_ok=True)
+            file_no = np.arange(len(rows)) % 4
+            if table == "enrollment_counts":
+                # Only filings cause a rescoring, so the headcounts that scores use come first.
+                file_no[rows["survey_year"].to_numpy() >= 2022] = 0
+            pq.write_table(rows.filter(file_no == number), folder / f"{number}.parquet")
+        for name, run in run_queries(spark, str(data_dir), names, out_dirs).items():
+            assert_same_rows(run.result(), run_statement(statement(name), str(data_dir)))
+
+
+@pytest.mark.parametrize("reports_before_the_stop", [2, 3])
+def test_counts_of_dropped_rows_survive_a_stop(odd_data, workspace, reports_before_the_stop):
+    record, calls = Workspace.record, count()
+
+    def record_or_die(*arguments):
+        if next(calls) == reports_before_the_stop:
+            raise InterruptedError
+        record(*arguments)
+
+    def start() -> LiveTable:
+        return live.model_ready_panel(replay_table(workspace, odd_data, GROWING[0]), workspace)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Workspace, "record", record_or_die)
+        start().finish()
+    table, lines = start(), stored("finance_filings", odd_data)
+    assert table.finish().count() == lines.dropna(subset="unitid").line_id.nunique()
     assert workspace.read_report(table.name) == [
-        {"batches": 4, "delivered_rows": 2 * len(lines), "dropped_null_keys": 2 * dropped}
+        {"batches": 3, "delivered_rows": len(lines), "dropped_null_keys": lines.unitid.isna().sum()}
     ]
