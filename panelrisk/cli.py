@@ -5,26 +5,35 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from panelrisk.jobs import end_to_end, panels, publishing
+from panelrisk.jobs import end_to_end, handovers, panels, publishing
 from panelrisk.jobs.end_to_end import ALL_STEPS
 from panelrisk.models import trees
+from panelrisk.models.calibration import from_levels
 from panelrisk.plans import directory
-from panelrisk.plans.features import FEATURES
-from panelrisk.plans.study import STUDY, Study
-from panelrisk.plans.wording import DEFAULT_CATALOG
+from panelrisk.plans.study import MATRIX_KEYS, STUDY, Study
+from panelrisk.plans.wording import catalog_of
 from panelrisk.queries.index import all_queries
 from panelrisk.session import build_session
-from panelrisk.sources.raw_files import RawFolder
+from panelrisk.sources.raw_files import RawFolder, format_file_list, read_file_list
 from panelrisk.sources.workspace import Workspace
+from panelrisk.storage import Location
+
+_CSV_STEPS = {"matrices": handovers.matrices_from_csv, "watchlists": handovers.watchlists_from_csv}
+
+
+def _study(args: argparse.Namespace) -> Study:
+    return Study(args.first_year, args.last_year, tuple(args.training_years), args.horizon)
 
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> tuple[RawFolder, Workspace, Study]:
-    study = Study(args.first_year, args.last_year, tuple(args.training_years), args.horizon)
-    return RawFolder(spark, args.raw_dir, study.files), Workspace(spark, args.out_dir), study
+    study = _study(args)
+    files = read_file_list(Location(spark, args.files)) if args.files else study.files
+    return RawFolder(spark, args.raw_dir, files), Workspace(spark, args.out_dir), study
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -33,14 +42,26 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     end_to_end.run(raw, workspace, args.steps, study=study)
 
 
+def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the matrices or the watchlists step on CSV files such as export writes."""
+    _CSV_STEPS[args.step](args.csv_dir, Workspace(spark, args.out_dir), study=_study(args))
+
+
 def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish both watchlists from the stored matrices and an existing model."""
+    """Publish the forward list again, from the stored matrix and a model that run has trained."""
     raw, workspace, study = _folders(spark, args)
-    ensemble = trees.from_nodes(spark.read.parquet(args.model), FEATURES)
-    names = panels.read_register(raw, study.last_year)
-    publishing.publish_supplied_watchlists(
-        workspace, panels.read_matrices(workspace), ensemble, names, DEFAULT_CATALOG, study
-    )
+    features = workspace.read(panels.INFERENCE_MATRIX).drop(*MATRIX_KEYS).columns
+    ensemble = trees.from_nodes(spark.read.parquet(args.model), features)
+    names, catalog = panels.read_register(raw, study.last_year), catalog_of(features)
+    if args.outside_model:
+        matrices = panels.read_matrices(workspace)
+        publishing.publish_supplied_watchlists(workspace, matrices, ensemble, names, catalog, study)
+    else:
+        beside = Workspace(spark, posixpath.dirname(args.model.rstrip("/")) or ".")
+        calibration = from_levels(beside.read(publishing.CALIBRATION))
+        publishing.republish_forward_watchlist(
+            workspace, ensemble, calibration, names, catalog, study
+        )
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,16 +97,27 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser
 
-    run, rescore, report = command(_run), command(_rescore), command(_report)
+    run, resume, rescore, report = map(command, (_run, _resume, _rescore, _report))
+    files = commands.add_parser("files", help="Print the standard list of raw files, to be edited.")
+    resume.add_argument("step", choices=_CSV_STEPS)
+    resume.add_argument("csv_dir", help="the step's inputs, each as <table>_csv or <table>.csv")
     for job in (run, rescore, report):
         job.add_argument("raw_dir", help="the raw files, as <year>/<file>.csv")
+        job.add_argument("--files", metavar="LIST", help="what to read; see the command files")
+    for job in (run, resume, rescore, report):
         job.add_argument("out_dir", help="where tables, lists and reports are kept")
+    for job in (run, resume, rescore, report, files):
         job.add_argument("--first-year", type=int, default=STUDY.first_year)
         job.add_argument("--last-year", type=int, default=STUDY.last_year)
         job.add_argument("--training-years", type=int, nargs="+", default=STUDY.training_years)
         job.add_argument("--horizon", type=int, default=STUDY.horizon)
     run.add_argument("--steps", nargs="+", choices=ALL_STEPS, default=ALL_STEPS)
     rescore.add_argument("--model", required=True, help="a table of tree nodes, as run writes it")
+    rescore.add_argument(
+        "--outside-model",
+        action="store_true",
+        help="the model has never seen these rows: calibrate it on them and publish both lists",
+    )
 
     export = command(_export)
     export.add_argument("out_dir")
@@ -107,6 +139,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
         return
+    if args.command == "files":
+        print(format_file_list(_study(args).files))
+        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelrisk").setLevel(logging.INFO)
     args.action(build_session(args.master), args)

@@ -12,7 +12,9 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from panelrisk.jobs import panels, publishing
+from pyspark.sql import DataFrame
+
+from panelrisk.jobs import checks, panels, publishing
 from panelrisk.jobs.panels import (
     ENROLLMENT_PANEL,
     FINANCE_PANEL,
@@ -21,18 +23,19 @@ from panelrisk.jobs.panels import (
     MODEL_READY_PANEL,
     TRAINING_MATRIX,
 )
-from panelrisk.jobs.publishing import BACKTEST, ENTRIES, FORWARD, MODEL_NODES
+from panelrisk.jobs.publishing import BACKTEST, CALIBRATION, ENTRIES, FORWARD, MODEL_NODES
 from panelrisk.models.boosting import BoostingSettings
 from panelrisk.models.explanation import Catalog
 from panelrisk.plans.study import STUDY, Study
 from panelrisk.plans.wording import DEFAULT_CATALOG
-from panelrisk.sources.raw_files import RawFolder
+from panelrisk.sources.raw_files import RawFolder, read_file_list
 from panelrisk.sources.workspace import Workspace
+from panelrisk.storage import Location
 
 log = logging.getLogger(__name__)
 
 DATA_STEPS = ("finance", "enrollment", "model_ready", "labeled", "matrices")
-ALL_STEPS = (*DATA_STEPS, "watchlists")
+ALL_STEPS = (*DATA_STEPS, "checks", "watchlists")
 
 
 @dataclass(frozen=True)
@@ -67,8 +70,8 @@ class Step:
 def _steps(
     raw: RawFolder, out: Workspace, catalog: Catalog, study: Study, boosting: BoostingSettings
 ) -> list[Step]:
-    def register():
-        return panels.read_register(raw, study.last_year)
+    def register(year: int = study.last_year):
+        return panels.read_register(raw, year)
 
     def matrices():
         panels.write_training_matrix(out, study)
@@ -113,12 +116,20 @@ def _steps(
             writes=[TRAINING_MATRIX, INFERENCE_MATRIX],
             settings=study,
         ),
+        Step(
+            "checks",
+            lambda: checks.write_checks(out, register(), register(study.first_year), study),
+            files=raw.only("directory"),
+            reads=panels.TABLES,
+            writes=[f"reports/{name}.json" for name in checks.REPORT_KEYS],
+            settings=study,
+        ),
         Step(
             "watchlists",
             watchlists,
             files=register_file,
             reads=[TRAINING_MATRIX, INFERENCE_MATRIX],
-            writes=[MODEL_NODES, ENTRIES, BACKTEST, FORWARD],
+            writes=[MODEL_NODES, CALIBRATION, ENTRIES, BACKTEST, FORWARD],
             settings=(study, boosting, catalog),
         ),
     ]
@@ -154,3 +165,11 @@ def run(
         else:
             log.info("step %s is already finished", step.name)
     return ran
+
+
+def check_files(raw_dir: str, file_list: str, workspace: Workspace) -> DataFrame:
+    """Run the data steps on the files that a list names, and return the figures of the checks."""
+    spark = workspace.spark
+    raw = RawFolder(spark, raw_dir, read_file_list(Location(spark, file_list)))
+    run(raw, workspace, (*DATA_STEPS, "checks"))
+    return checks.read_checks(workspace)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from panelrisk.functions.sql import columns
 from panelrisk.operators.cohorts import AS_OF
+from panelrisk.operators.ordering import sorted_rows
 from panelrisk.plans import audits, coverage, directory, enrollment, features, finance, labels
 from panelrisk.plans.study import LABEL, STUDY, Study
 from panelrisk.sources.raw_files import RawFolder
@@ -31,6 +32,7 @@ TABLES = (
     TRAINING_MATRIX,
     INFERENCE_MATRIX,
 )
+REGISTER_HISTORY = "register_history"
 
 PANEL_ORDER = ("unitid", "survey_year", "line_id")
 
@@ -57,11 +59,13 @@ def write_enrollment_panel(counts: DataFrame, workspace: Workspace) -> DataFrame
     return stored
 
 
-def write_model_ready_panel(typed_filings: DataFrame, workspace: Workspace) -> DataFrame:
-    """Reconcile the filings, and store them in the order of institution and year."""
-    stored = workspace.write(MODEL_READY_PANEL, finance.model_ready(typed_filings), PANEL_ORDER)
+def write_model_ready_panel(filings: DataFrame, workspace: Workspace) -> DataFrame:
+    """Reconcile raw or typed filings, and store them in the order of institution and year."""
+    # Sorting comes first, so that sampling the keys for it does not parse every amount as well.
+    ordered = sorted_rows(finance.identified(filings), PANEL_ORDER)
+    stored = workspace.write(MODEL_READY_PANEL, finance.model_ready(finance.with_numbers(ordered)))
     counts = columns(panel_rows="count(unitid)", dropped_null_keys="count_if(unitid IS NULL)")
-    workspace.report(MODEL_READY_PANEL, typed_filings.agg(*counts))
+    workspace.report(MODEL_READY_PANEL, filings.agg(*counts))
     return stored
 
 
@@ -78,24 +82,28 @@ def write_labeled_panel(register: DataFrame, workspace: Workspace) -> DataFrame:
     return stored
 
 
-def write_training_matrix(workspace: Workspace, study: Study = STUDY) -> DataFrame:
-    """Build the labeled cohorts' features from the stored labeled and enrollment panels."""
-    years = study.training_years
-    labeled = workspace.read(LABELED_PANEL)
+def write_training_matrix(
+    workspace: Workspace, study: Study = STUDY, source: Workspace | None = None
+) -> DataFrame:
+    """Build the labeled cohorts' features from the panels stored here, or in ``source``."""
+    years, source = study.training_years, source or workspace
+    labeled = source.read(LABELED_PANEL)
     history = materialize(labels.history_of_labeled(labeled, years))
-    stored = workspace.write(TRAINING_MATRIX, _matrix(workspace, labeled, history, years, study))
+    stored = workspace.write(TRAINING_MATRIX, _matrix(source, labeled, history, years, study))
     scope = columns(institutions="count(*)", excluded=f"count_if({directory.IS_EXCLUDED})")
     workspace.report("scope", history.agg(*scope))
     workspace.report(TRAINING_MATRIX, audits.cohort_sizes(stored, study))
     return stored
 
 
-def write_inference_matrix(workspace: Workspace, study: Study = STUDY) -> DataFrame:
+def write_inference_matrix(
+    workspace: Workspace, study: Study = STUDY, source: Workspace | None = None
+) -> DataFrame:
     """Build the same features, in the same order and without a label, for the latest year."""
-    years = [study.last_year]
-    labeled = workspace.read(LABELED_PANEL)
+    years, source = [study.last_year], source or workspace
+    labeled = source.read(LABELED_PANEL)
     history = labels.history_of_labeled(labeled, years)
-    matrix = _matrix(workspace, labeled, history, years, study)
+    matrix = _matrix(source, labeled, history, years, study)
     return workspace.write(INFERENCE_MATRIX, matrix.drop(LABEL))
 
 

@@ -38,7 +38,11 @@ def fit_calibration(cases: DataFrame) -> Calibration:
     exit rate in a range.
     """
     counts = columns(n="count(*)", positives="count_if(outcome)")
-    levels = materialize(cases.groupBy("score").agg(*counts))
+    return from_levels(materialize(cases.groupBy("score").agg(*counts)))
+
+
+def from_levels(levels: DataFrame) -> Calibration:
+    """The calibration that stored ``score, n, positives`` levels stand for."""
     if levels.isEmpty():
         return Calibration(levels, None)
     regression = IsotonicRegression(

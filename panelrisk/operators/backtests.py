@@ -119,9 +119,15 @@ def reliability(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def lead_times(exits: DataFrame, warnings: DataFrame, entity: str) -> DataFrame:
-    """Exits by the years from their first warning to ``exit_year``; null if none came in time."""
-    first = warnings.groupBy(entity).agg(*columns(warned_in=f"min({AS_OF})"))
-    lead = only_if("warned_in < exit_year", "exit_year - warned_in")
-    warned = exits.join(first, entity, "left")
-    return warned.groupBy(*columns(lead_years=lead)).agg(*columns(exits="count(*)"))
+def lead_times(exits: DataFrame, ratings: DataFrame, entity: str, alarm: float) -> DataFrame:
+    """Exits by the years from their first score above ``alarm`` to ``exit_year``.
+
+    That is null if none came in time; ``was_rated`` then tells a miss from a lack of coverage.
+    """
+    warning = only_if(f"score > {alarm}", AS_OF)
+    first = ratings.groupBy(entity).agg(*columns(rated=f"min({AS_OF})", warned=f"min({warning})"))
+    kinds = columns(
+        was_rated="coalesce(rated < exit_year, false)",
+        lead_years=only_if("warned < exit_year", "exit_year - warned"),
+    )
+    return exits.join(first, entity, "left").groupBy(*kinds).agg(*columns(exits="count(*)"))

@@ -52,8 +52,8 @@ def merge_snapshots(
 
 def feature_cells(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Wide to long: the keys with ``feature_no``, counted from 0, and ``value``."""
-    cells = f"posexplode(array({', '.join(features)})) AS (feature_no, value)"
-    return rows.selectExpr(*keys, cells)
+    values = ", ".join(f"`{name}`" for name in features)
+    return rows.selectExpr(*keys, f"posexplode(array({values})) AS (feature_no, value)")
 
 
 def complete(summary: DataFrame, counts: Sequence[str], **levels: Iterable[Constant]) -> DataFrame:

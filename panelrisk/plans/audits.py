@@ -2,19 +2,52 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from panelrisk.functions.sql import array_of, columns, derive, is_one_of, only_if
 from panelrisk.functions.trends import latest
-from panelrisk.operators import cohorts
+from panelrisk.operators import cohorts, profile
 from panelrisk.operators.cohorts import AS_OF
 from panelrisk.operators.reshape import POOLED, complete, with_pooled
 from panelrisk.plans import directory, labels
 from panelrisk.plans.study import FILINGS, LABEL, STUDY, Study
 
+STAGES = (
+    "finance_filings",
+    "enrollment_panel",
+    "model_ready_panel",
+    "labeled_panel",
+    "training_matrix",
+    "inference_matrix",
+)
 _POSITIVES = f"count_if({LABEL} = 1)"
 
 
+def stage_shapes(*stages: DataFrame) -> DataFrame:
+    """Rows, institutions and span of years of the ``STAGES``, counted on their own rows."""
+    spans = {
+        name: profile.entity_spans(rows, "unitid", AS_OF if AS_OF in rows.columns else FILINGS.year)
+        for name, rows in zip(STAGES, stages, strict=True)
+    }
+    return profile.shapes(spans, "unitid").withColumnRenamed("entities", "institutions")
+
+
+def value_counts(
+    filings: DataFrame, enrollment: DataFrame, model_ready: DataFrame, register: DataFrame
+) -> DataFrame:
+    """Rows by year, by completeness of the filing and by closed status."""
+    fields = {
+        "finance_year": (filings, "survey_year"),
+        "enrollment_year": (enrollment, "survey_year"),
+        "reported_field_count": (model_ready, "reported_field_count"),
+        "closed_by_2024": (directory.with_status(register), "closed_by_2024"),
+    }
+    counts = (profile.value_counts(rows, column, field) for field, (rows, column) in fields.items())
+    return reduce(DataFrame.union, counts)
+
+
 def excluded(filings: DataFrame, register: DataFrame) -> DataFrame:
     """The filers that are out of scope, the test that excludes them and the rows they lose."""
     institutions = labels.history(filings, register, dropped_rows="count(*)")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelrisk.functions.parsing import month_day_year
-from panelrisk.functions.sql import derive, is_one_of
+from panelrisk.functions.sql import columns, derive, is_one_of
+from panelrisk.functions.trends import latest
 from panelrisk.operators.lookup import lookup_join
 from panelrisk.operators.reshape import first_row_per_key, merge_snapshots
 from panelrisk.sources.tables import SCHEMAS
@@ -71,6 +72,14 @@ def merged(current: DataFrame, prior: DataFrame) -> DataFrame:
     return merge_snapshots(current, prior, "unitid", DETAILS)
 
 
+def latest_names(labeled: DataFrame) -> DataFrame:
+    """Each institution's latest name and state in a labeled panel, with its rows and last year."""
+    names = {name: latest(name, "survey_year") for name in ("instnm", "stabbr")}
+    return labeled.groupBy("unitid").agg(
+        *columns(**names, panel_rows="count(*)", last_year="max(survey_year)")
+    )
+
+
 def register_from_lines(lines: DataFrame) -> DataFrame:
     """One edition's file as a register: no null ids, and the first line of a repeated id."""
     known = lines.where("unitid IS NOT NULL").select("line_id", *FILE_SCHEMA)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.formatting import dollar_thousands, fixed_point, or_missing, signed_percent
-from panelrisk.functions.scores import at_decimals, risk_band
-from panelrisk.functions.sql import columns
+from panelrisk.functions.scores import RISK_BANDS, at_decimals, risk_band
+from panelrisk.functions.sql import array_of, columns, derive
 from panelrisk.models.explanation import TOP_DRIVERS, Catalog, with_attributions, with_drivers
 from panelrisk.models.trees import Ensemble
 from panelrisk.operators.cohorts import AS_OF
@@ -86,6 +86,32 @@ def top_of_banded_watchlist(scored: DataFrame, names: DataFrame) -> DataFrame:
     return top_rows(_reader_entries(scored, names), order, TOP_TABLE_ROWS, "risk_rank")
 
 
+def movers(lists: DataFrame) -> DataFrame:
+    """Those on two lists in a row, ranked within the later year by bands and then ranks moved."""
+    banded = derive(lists, risk_band=risk_band("score"))
+    previous = banded.select(
+        "unitid",
+        *columns(
+            **{AS_OF: f"try_add({AS_OF}, 1)"},
+            previous_score="score",
+            previous_rank="risk_rank",
+            previous_band="risk_band",
+        ),
+    )
+    bands = array_of(RISK_BANDS)
+    now, then = (f"array_position({bands}, {name})" for name in ("risk_band", "previous_band"))
+    moves = derive(
+        banded.join(previous, list(MATRIX_KEYS)),
+        rank_change="previous_rank - risk_rank",
+        band_change=f"int({now} - {then})",
+    )
+    order = [F.abs("band_change").desc(), F.abs("rank_change").desc(), "unitid"]
+    return ranked(moves, [AS_OF], order, "mover_rank").select(
+        *(AS_OF, "mover_rank", "unitid", "instnm", "stabbr", "previous_score", "score"),
+        *("previous_rank", "risk_rank", "rank_change", "previous_band", "risk_band", "band_change"),
+    )
+
+
 def top_table(banded: DataFrame) -> DataFrame:
     """The highest risks of a banded list, with every figure as text for non-technical readers."""
     return banded.where(f"risk_rank <= {TOP_TABLE_ROWS}").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from panelrisk.models.explanation import Catalog
 from panelrisk.plans.features import FEATURES
 
@@ -33,4 +35,10 @@ def plain_words(feature: str) -> str:
     return _STATISTICS[statistic].format(_MEASURES.get(measure, measure.replace("_", " ")))
 
 
-DEFAULT_CATALOG = Catalog([plain_words(feature) for feature in FEATURES], range(len(FEATURES)))
+def catalog_of(features: Sequence[str]) -> Catalog:
+    """The study's features in plain words, and any others under their names."""
+    wordings = [plain_words(name) if name in FEATURES else name for name in features]
+    return Catalog(wordings, range(len(features)))
+
+
+DEFAULT_CATALOG = catalog_of(FEATURES)

@@ -67,7 +67,7 @@ def _stored_panels(inputs: Inputs, out_dir: str | None) -> Workspace:
     side_by_side(
         inputs.spark,
         lambda: panels.write_enrollment_panel(inputs.headcounts(), workspace),
-        lambda: panels.write_model_ready_panel(inputs.typed_filings(), workspace),
+        lambda: panels.write_model_ready_panel(inputs.filings(), workspace),
     )
     panels.write_labeled_panel(inputs.register(), workspace)
     return workspace

@@ -8,7 +8,7 @@ from panelrisk.jobs import end_to_end, panels, publishing
 from panelrisk.plans import coverage, directory
 from panelrisk.queries.inputs import Inputs
 from panelrisk.sources.archive import Archive
-from panelrisk.sources.raw_files import RawFolder
+from panelrisk.sources.raw_files import RawFolder, format_file_list
 from panelrisk.sources.workspace import Workspace
 
 
@@ -56,11 +56,20 @@ def files_to_feature_matrices(
     return panels.read_matrices(workspace)
 
 
+def raw_run_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the data steps from a list of raw files, and return the checks written on that run."""
+    workspace = Workspace(spark, out_dir)
+    raw, file_list = _raw_folder(workspace, data_dir), workspace.location("archived_files.csv")
+    file_list.write_line(format_file_list(raw.files))
+    return end_to_end.check_files(raw.root.path, file_list.path, workspace)
+
+
 def files_to_watchlists(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Run every step from the raw files, and return both watchlists as published."""
     workspace = Workspace(spark, out_dir)
     catalog = Inputs(spark, data_dir).catalog()
-    end_to_end.run(_raw_folder(workspace, data_dir), workspace, catalog=catalog)
+    steps = (*end_to_end.DATA_STEPS, "watchlists")
+    end_to_end.run(_raw_folder(workspace, data_dir), workspace, steps, catalog)
     return workspace.read(publishing.ENTRIES)

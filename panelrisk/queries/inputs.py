@@ -37,6 +37,9 @@ class Inputs:
     def model_ready(self) -> DataFrame:
         return finance.model_ready(self.typed_filings())
 
+    def labeled(self) -> DataFrame:
+        return directory.label_filings(self.model_ready(), self.register())
+
     def headcounts(self) -> DataFrame:
         return self.table("enrollment_counts")
 
@@ -49,6 +52,9 @@ class Inputs:
     def prior_register(self) -> DataFrame:
         return self.table("directory_prior")
 
+    def editions(self) -> DataFrame:
+        return self.table("directory_editions")
+
     def merged_register(self) -> DataFrame:
         return directory.merged(self.register(), self.prior_register())
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.functions.scores import RISK_BANDS
+from panelrisk.jobs import rolling
 from panelrisk.models.calibration import fit_calibration
 from panelrisk.operators import backtests
 from panelrisk.operators.cohorts import AS_OF
@@ -13,6 +14,7 @@ from panelrisk.plans import labels
 from panelrisk.plans.features import FEATURES
 from panelrisk.plans.study import STUDY
 from panelrisk.queries.inputs import Inputs
+from panelrisk.sources.workspace import Workspace
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,11 +24,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calibrate the ratings on the years before 2019, and compare later promises with outcomes."""
+    """Calibrate on the outcomes known in 2019, and compare later promises with their outcomes."""
     cases = Inputs(spark, data_dir).rated_cases()
-    is_later = f"{AS_OF} >= {STUDY.backtest_year}"
-    calibration = fit_calibration(cases.where(f"NOT {is_later}"))
-    promised = calibration.apply(cases.where(is_later), "score", "risk")
+    calibration = fit_calibration(cases.where(f"{AS_OF} <= {STUDY.backtest_year - STUDY.horizon}"))
+    promised = calibration.apply(cases.where(f"{AS_OF} >= {STUDY.backtest_year}"), "score", "risk")
     return backtests.reliability(promised.selectExpr(AS_OF, "risk AS score", "outcome"), [AS_OF])
 
 
@@ -34,5 +35,13 @@ def warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many years before each observed exit the outside rater first called the risk high."""
     inputs = Inputs(spark, data_dir)
     exits = labels.exits(inputs.history()).where(f"exit_year <= {STUDY.last_year}")
-    warnings = inputs.usable_ratings().where(f"score > {RISK_BANDS['medium']}")
-    return backtests.lead_times(exits, warnings, "unitid")
+    return backtests.lead_times(exits, inputs.usable_ratings(), "unitid", RISK_BANDS["medium"])
+
+
+def rolling_origin_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Score the 2018 to 2022 cohorts, each by trees trained only on what was known in its year."""
+    inputs = Inputs(spark, data_dir)
+    tables = inputs.model_ready(), inputs.enrollment(), inputs.editions()
+    return rolling.backtest(*tables, Workspace(spark, out_dir))

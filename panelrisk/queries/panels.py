@@ -6,10 +6,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelrisk.functions.sql import array_of, columns
-from panelrisk.functions.trends import latest
 from panelrisk.jobs import deliveries, panels
-from panelrisk.plans import directory, finance
+from panelrisk.plans import directory, editions, finance
 from panelrisk.plans.study import STUDY
 from panelrisk.queries.inputs import Inputs
 from panelrisk.sources.workspace import Workspace
@@ -27,14 +25,14 @@ def proxy_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_ready_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the filings as reconciled measures with quality flags and ratios."""
-    typed = Inputs(spark, data_dir).typed_filings()
-    return panels.write_model_ready_panel(typed, Workspace(spark, out_dir))
+    filings = Inputs(spark, data_dir).filings()
+    return panels.write_model_ready_panel(filings, Workspace(spark, out_dir))
 
 
 def labeled_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the model-ready panel, then the same rows with register details and closed status."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    panels.write_model_ready_panel(inputs.typed_filings(), workspace)
+    panels.write_model_ready_panel(inputs.filings(), workspace)
     return panels.write_labeled_panel(inputs.register(), workspace)
 
 
@@ -58,21 +56,14 @@ def latest_metadata_from_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export the labeled panel as CSV, and read back each institution's latest name and state."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, out_dir)
-    labeled = directory.label_filings(inputs.model_ready(), inputs.register())
-    reloaded = panels.export_table(workspace, panels.LABELED_PANEL, labeled)
-    return (
-        reloaded.select("unitid", "survey_year", "instnm", "stabbr")
-        .groupBy("unitid")
-        .agg(
-            *columns(
-                instnm=latest("instnm", "survey_year"),
-                stabbr=latest("stabbr", "survey_year"),
-                panel_rows="count(*)",
-                last_year="max(survey_year)",
-            )
-        )
-    )
+    labeled, workspace = Inputs(spark, data_dir).labeled(), Workspace(spark, out_dir)
+    return directory.latest_names(panels.export_table(workspace, panels.LABELED_PANEL, labeled))
+
+
+def register_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each institution's name, state and scope as versions that are valid for some years."""
+    versions = editions.versions(Inputs(spark, data_dir).editions())
+    return Workspace(spark, out_dir).write(panels.REGISTER_HISTORY, versions)
 
 
 def add_survey_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,9 +81,9 @@ def upsert_revised_filings(
     """Merge the filings, delivered by arrival time, into one return per institution and year."""
     filings, workspace = Inputs(spark, data_dir).filings(), Workspace(spark, out_dir)
     arrival = "unix_micros(received_at)"
-    shares = array_of(number / delivery_count for number in range(delivery_count))
-    starts = filings.selectExpr(f"percentile_approx({arrival}, {shares}, 100)").first()[0] or [0]
-    for start, end in pairwise([None, *starts[1:], None]):
+    first, last = filings.selectExpr(f"min({arrival})", f"max({arrival})").fillna(0).first()
+    cuts = [first + (last - first) * n // delivery_count for n in range(1, delivery_count)]
+    for start, end in pairwise([None, *cuts, None]):
         delivery = filings
         if start is not None:
             delivery = delivery.where(f"received_at >= timestamp_micros({start})")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrisk.operators import profile
-from panelrisk.plans import audits, coverage, directory
+from panelrisk.plans import audits, coverage, editions, labels
 from panelrisk.plans.finance import DERIVED_MEASURES
 from panelrisk.plans.study import STUDY
 from panelrisk.queries.inputs import Inputs
@@ -27,34 +25,16 @@ def enrollment_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame
 def panel_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows by year, by completeness of the filing and by closed status."""
     inputs = Inputs(spark, data_dir)
-    fields = {
-        "finance_year": (inputs.filings(), "survey_year"),
-        "enrollment_year": (inputs.enrollment(), "survey_year"),
-        "reported_field_count": (inputs.model_ready(), "reported_field_count"),
-        "closed_by_2024": (directory.with_status(inputs.register()), "closed_by_2024"),
-    }
-    counts = (profile.value_counts(rows, column, field) for field, (rows, column) in fields.items())
-    return reduce(DataFrame.union, counts)
+    panels = inputs.filings(), inputs.enrollment(), inputs.model_ready()
+    return audits.value_counts(*panels, inputs.register())
 
 
 def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, institutions and span of years of each stage, to reconcile one with the next."""
     inputs = Inputs(spark, data_dir)
-
-    def spans(rows: DataFrame, year: str = "survey_year") -> DataFrame:
-        return profile.entity_spans(rows, "unitid", year)
-
-    model_ready = spans(inputs.model_ready())
-    # A matrix has exactly one row per cohort member, so its features need not be computed.
-    stages = {
-        "finance_filings": spans(inputs.filings()),
-        "enrollment_panel": spans(inputs.enrollment()),
-        "model_ready_panel": model_ready,
-        "labeled_panel": directory.attach_register(model_ready, inputs.register()),
-        "training_matrix": spans(inputs.members(STUDY.training_years), "as_of_year"),
-        "inference_matrix": spans(inputs.members([STUDY.last_year]), "as_of_year"),
-    }
-    return profile.shapes(stages, "unitid").withColumnRenamed("entities", "institutions")
+    panels = inputs.filings(), inputs.enrollment(), inputs.model_ready(), inputs.labeled()
+    matrices = inputs.matrix(STUDY.training_years), inputs.matrix([STUDY.last_year])
+    return audits.stage_shapes(*panels, *matrices)
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +78,12 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.label_sources(inputs.filings(), inputs.register(), inputs.prior_register())
 
 
+def exit_dating_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each exit year behind the labels is from the one that the yearly registers show."""
+    inputs = Inputs(spark, data_dir)
+    return editions.exit_dating(labels.exits(inputs.history()), inputs.editions())
+
+
 def scope_filter_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positives lost if a nonprofit code were required instead of other codes excluded."""
     return audits.include_only_loss(Inputs(spark, data_dir).members(STUDY.training_years))

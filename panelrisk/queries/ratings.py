@@ -12,6 +12,7 @@ from panelrisk.operators import backtests, metrics, quantiles
 from panelrisk.operators.cohorts import AS_OF
 from panelrisk.operators.ordering import ranked
 from panelrisk.operators.reshape import ensure_pooled, with_pooled
+from panelrisk.plans.watchlists import movers
 from panelrisk.queries.inputs import Inputs
 
 _BY_YEAR = [AS_OF]
@@ -44,6 +45,11 @@ def ranked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def watchlist_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Institutions by how far their risk band and rank have moved since the year before."""
+    return movers(ranked_ratings(spark, data_dir))
+
+
 def _cases_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_pooled(Inputs(spark, data_dir).rated_cases(), AS_OF, "cohort")
 

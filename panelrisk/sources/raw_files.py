@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import codecs
 import csv
+import io
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from panelrisk.sources.tables import Schema, ddl
 from panelrisk.storage import Location
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+SURVEYS = ("finance", "enrollment", "directory")
+_LIST_COLUMNS = ("survey", "year", "name", "encoding")
 
 # A quote inside a cell is doubled. Without the second option, Spark takes NUL for an escape.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -54,6 +57,31 @@ class SurveyFile:
         return codecs.lookup(self.encoding).name.upper().removesuffix("-SIG").replace("ISO", "ISO-")
 
 
+def format_file_list(files: Sequence[SurveyFile]) -> str:
+    """The list as CSV text for a person to edit."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, _LIST_COLUMNS, lineterminator="\n")
+    writer.writeheader()
+    writer.writerows(map(asdict, files))
+    return text.getvalue().rstrip("\n")
+
+
+def read_file_list(location: Location) -> list[SurveyFile]:
+    """Read such a list. An entry without an encoding is UTF-8."""
+    entries = csv.DictReader(io.StringIO(location.text()), skipinitialspace=True)
+    if missing := [name for name in _LIST_COLUMNS if name not in (entries.fieldnames or ())]:
+        raise ValueError(f"{location} lacks the columns {missing}")
+    files = [
+        SurveyFile(entry["name"], entry["survey"], int(entry["year"]), entry["encoding"] or "UTF-8")
+        for entry in entries
+    ]
+    if unknown := sorted({file.survey for file in files} - set(SURVEYS)):
+        raise ValueError(f"{location} names the surveys {unknown}; choose from {SURVEYS}")
+    if len({(file.survey, file.year) for file in files}) < len(files):
+        raise ValueError(f"{location} lists several files for one survey and year")
+    return files
+
+
 @dataclass(frozen=True)
 class Header:
     """A file's column names, trimmed and lower-cased, and which of them came padded."""

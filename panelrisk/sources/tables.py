@@ -37,6 +37,7 @@ _LISTING = {
     "control": "int",
     "sector": "int",
 }
+_STATUS = {"closedat": "string", "cyactive": "int", "deathyr": "int", "act": "string"}
 
 SCHEMAS: Mapping[str, Schema] = {
     "finance_filings": {
@@ -53,13 +54,8 @@ SCHEMAS: Mapping[str, Schema] = {
         "xeytotlt": "string",
         "received_at": "timestamp",
     },
-    "directory_current": {
-        **_LISTING,
-        "closedat": "string",
-        "cyactive": "int",
-        "deathyr": "int",
-        "act": "string",
-    },
+    "directory_current": {**_LISTING, **_STATUS},
+    "directory_editions": {"edition_year": "int", **_LISTING, **_STATUS},
     "directory_prior": _LISTING,
     "outside_ratings": {
         "unitid": "bigint",

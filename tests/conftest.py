@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from panelrisk.session import build_session
@@ -58,6 +60,14 @@ def sample_data():
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def damaged_data():
+    """The sample with nulls and repeats, where it has been put beside the samples."""
+    if not Path(folder := data_folder("odd")).exists():
+        pytest.skip(f"there is no {folder}")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())

@@ -68,7 +68,7 @@ def build(seed: int = 1) -> Tables:
             for key in range(40)
         ],
     }
-    return tables | _archive(random, tables)
+    return tables | _archive(random, tables) | {"directory_editions": _editions(random)}
 
 
 def _amount(random: Random) -> str | None:
@@ -146,6 +146,18 @@ def _listing(random: Random, unitid: int) -> dict:
     }
 
 
+def _editions(random: Random) -> list[dict]:
+    """Listings that last a few years, with gaps, early ends, copies and years outside the study."""
+    rows = []
+    for unitid in IDS[:-4]:
+        listing = _listing(random, unitid)
+        for year in range(2013, random.choice([2014, 2019, 2023, 2025, 2026])):
+            listing = _listing(random, unitid) if random.random() < 0.3 else listing
+            rows += [listing | {"edition_year": year}] * random.choice([0, 1, 1, 1, 1, 2])
+    random.shuffle(rows)
+    return rows
+
+
 def _ratings(random: Random) -> list[dict]:
     scores = [None, nan, -2.0, -0.005, 0.0, 0.0, 0.0005, 0.0625, 0.25, 0.5, 0.75, 1.0, 1.01, inf]
     rows = [

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from panelrisk import cli
-from panelrisk.jobs import end_to_end, panels, publishing
+from panelrisk.jobs import checks, end_to_end, panels, publishing
 from panelrisk.jobs.end_to_end import ALL_STEPS
 from panelrisk.models.boosting import BoostingSettings
 from panelrisk.plans.study import STUDY
 from panelrisk.queries.statements import statement
 from panelrisk.sources.archive import Archive
-from panelrisk.sources.raw_files import RawFolder, SurveyFile
+from panelrisk.sources.raw_files import RawFolder, SurveyFile, format_file_list
 from panelrisk.sources.tables import table_path
 from panelrisk.sources.workspace import Workspace
-from tests.support import assert_same_rows, exported, run_statement
+from tests.support import assert_same_rows, exported, rows_of, run_queries, run_statement
 
 FEW_TREES = BoostingSettings(trees=4, max_leaves=4, min_leaf_rows=3)
 
@@ -45,25 +49,33 @@ def resumed(spark, raw, tmp_path_factory):
 
 
 def test_a_stopped_run_resumes_at_the_first_unfinished_step(resumed):
-    assert resumed[1] == ["labeled", "matrices", "watchlists"]
+    assert resumed[1] == ["labeled", "matrices", "checks", "watchlists"]
 
 
-def test_the_resumed_matrices_are_those_that_the_files_call_for(resumed, odd_data, tmp_path):
+@pytest.fixture(scope="module")
+def files_as_tables(odd_data, tmp_path_factory):
+    """A data folder in which the rows of the raw files stand for the input tables."""
+    folder = str(tmp_path_factory.mktemp("files_as_tables"))
+    register = f"""
+        SELECT DISTINCT ON (unitid) * EXCLUDE (line_id, survey_year)
+        FROM ({statement("directory_file_lines")})
+        WHERE unitid IS NOT NULL AND survey_year = """
     as_tables = {
         "finance_filings": r"""
             SELECT COLUMNS('^(line_id|unitid|survey_year|xf2)'), COLUMNS('^f2')::VARCHAR,
                 NULL::TIMESTAMP AS received_at
             FROM ({})""".format(statement("finance_file_lines")),
         "enrollment_counts": statement("enrollment_file_lines"),
-        "directory_current": f"""
-            SELECT DISTINCT ON (unitid) * EXCLUDE (line_id, survey_year)
-            FROM ({statement("directory_file_lines")})
-            WHERE survey_year = 2024 AND unitid IS NOT NULL
-            ORDER BY line_id""",
+        "directory_current": f"{register} 2024 ORDER BY line_id",
+        "directory_prior": f"{register} 2014 ORDER BY line_id",
     }
     for name, text in as_tables.items():
-        pq.write_table(run_statement(text, odd_data), table_path(str(tmp_path), name))
-    expected = run_statement(statement("feature_matrices"), str(tmp_path))
+        pq.write_table(run_statement(text, odd_data), table_path(folder, name))
+    return folder
+
+
+def test_the_resumed_matrices_are_those_that_the_files_call_for(resumed, files_as_tables):
+    expected = run_statement(statement("feature_matrices"), files_as_tables)
     assert expected.num_rows > 50
     assert_same_rows(panels.read_matrices(resumed[0]).toArrow(), expected)
 
@@ -79,6 +91,62 @@ def test_the_steps_report_what_they_stored(resumed):
     ]
     sizes = {r["cohort"]: r["row_count"] for r in workspace.read_report(panels.TRAINING_MATRIX)}
     assert len(exported(workspace, publishing.BACKTEST)) == sizes["2019"]
+    (audit,) = workspace.read_report("label_audit")
+    assert workspace.read_report("scope") == [{n: audit[n] for n in ("institutions", "excluded")}]
+
+
+@pytest.mark.parametrize("report", checks.REPORT_KEYS)
+def test_the_checks_describe_the_files(resumed, files_as_tables, report):
+    expected = run_statement(statement(report), files_as_tables)
+    records = resumed[0].read_report(report)
+    assert_same_rows(pa.Table.from_pylist(records, expected.schema), expected)
+
+
+def test_a_renamed_and_recoded_file_changes_no_check(spark, raw, resumed, tmp_path, workspace):
+    root = Path(shutil.copytree(raw.root.path, tmp_path / "raw"))
+    old, new = raw.only("directory", 2014).files[0], SurveyFile("other name.csv", "directory", 2014)
+    content = b"".join(part.read_bytes() for part in sorted((root / old.name).glob("part-*")))
+    (root / new.name).write_bytes(content.decode(old.encoding).encode())
+    file_list = tmp_path / "files.csv"
+    file_list.write_text(format_file_list([new if file == old else file for file in raw.files]))
+    figures = rows_of(end_to_end.check_files(str(root), str(file_list), workspace))
+    assert figures == [pytest.approx(row) for row in rows_of(checks.read_checks(resumed[0]))]
+    assert {("label_audit", "all"), ("panel_value_counts", "closed_by_2024=true")} < {
+        row[:2] for row in figures
+    }
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("survey,year,name", "lacks the columns"),
+        ("survey,year,name,encoding\nstaff,2020,s.csv,", "names the surveys"),
+        ("survey,year,name,encoding\nfinance,2020,a.csv,\nfinance,2020,b.csv,", "several files"),
+    ],
+)
+def test_a_faulty_file_list_is_refused(spark, tmp_path, text, complaint):
+    (tmp_path / "list.csv").write_text(text)
+    with pytest.raises(ValueError, match=complaint):
+        cli.main(["run", str(tmp_path), str(tmp_path), "--files", str(tmp_path / "list.csv")])
+
+
+def test_file_queries_read_the_archive_that_they_are_given_now(
+    spark, sample_data, odd_data, files_as_tables, tmp_path
+):
+    names = ["finance_panel_from_files", "enrollment_panel_from_files", "directory_from_files"]
+    expected = {name: run_statement(statement(name), odd_data) for name in names}
+    matrices = run_statement(statement("feature_matrices"), files_as_tables)
+    expected["files_to_feature_matrices"] = matrices
+    out_dirs = {name: str(tmp_path / name) for name in expected}
+    assert all(run.result() for run in run_queries(spark, sample_data, expected, out_dirs).values())
+    for name, run in run_queries(spark, odd_data, expected, out_dirs).items():
+        assert_same_rows(run.result(), expected[name])
+
+
+def test_an_unchanged_archive_is_not_restored_again(spark, raw, odd_data):
+    before = [file.fingerprint() for file in raw.locations()]
+    again = Archive(spark, odd_data).restore(str(Path(raw.root.path).parent))
+    assert [file.fingerprint() for file in again.locations()] == before
 
 
 def test_reruns_replace_output_and_a_revised_file_redoes_what_it_feeds(spark, tmp_path, workspace):
@@ -112,16 +180,19 @@ def test_the_command_line_exports_and_rescores_with_the_stored_model(raw, resume
     members = [row["unitid"] for row in exported(workspace, "inference_matrix_csv")]
     assert members == sorted(members, key=int)
 
-    def forward_scores() -> dict:
-        return {row["unitid"]: row["raw_score"] for row in exported(workspace, publishing.FORWARD)}
+    def published() -> list:
+        return [exported(workspace, name) for name in (publishing.FORWARD, publishing.BACKTEST)]
 
-    trained, model = forward_scores(), workspace.path(publishing.MODEL_NODES)
+    trained, model = published(), workspace.path(publishing.MODEL_NODES)
     cli.main(["rescore", raw.root.path, workspace.root.path, "--model", model])
-    assert forward_scores() == trained and set(trained) == set(members)
+    assert published() == trained and {row["unitid"] for row in trained[0]} == set(members)
+    assert workspace.read(publishing.ENTRIES).count() == sum(map(len, trained))
 
 
 def test_the_command_line_lists_and_runs_queries(spark, odd_data, capsys):
     cli.main(["list"])
+    cli.main(["files"])
     cli.main(["query", "label_audit", odd_data])
     printed = capsys.readouterr().out
     assert "exit_years: The year in which" in printed and "added_by_prior" in printed
+    assert "directory,2014,2014/hd2014.csv,ISO-8859-1" in printed

@@ -9,23 +9,25 @@ import pytest
 from panelrisk.jobs import panels, publishing
 from panelrisk.plans.study import LABEL
 from panelrisk.plans.wording import DEFAULT_CATALOG
+from panelrisk.queries import files
 from panelrisk.sources.workspace import Workspace
 from tests import brute_force
-from tests.support import exported, frame, run_queries, stated, stored
+from tests.support import data_folder, exported, frame, run_queries, stated, stored
 
 KEYS = ["unitid", "as_of_year"]
 PUBLISHING = [
     "files_to_watchlists",
+    "watchlists_from_stage_csv",
     "network_watchlist_report",
     "backtest_watchlist",
     "forward_watchlist",
+    "boosted_oof_scores",
 ]
 QUERIES = [
     *PUBLISHING,
     "trees_versus_network",
     "network_oof_scores",
     "network_early_stopping",
-    "boosted_oof_scores",
     "final_boosted_model",
     "trained_model_attributions",
     "files_to_feature_matrices",
@@ -153,6 +155,48 @@ def test_watchlists_from_raw_files(results, outputs):
     assert_ranked(entries.query("as_of_year == 2024"), workspace, publishing.FORWARD)
 
 
+def test_watchlists_through_csv_equal_those_through_parquet(results, outputs):
+    entries, workspace = results["watchlists_from_stage_csv"], outputs["watchlists_from_stage_csv"]
+    lists = {2019: ("backtest_watchlist", publishing.BACKTEST)}
+    lists |= {2024: ("forward_watchlist", publishing.FORWARD)}
+    for year, (query, export) in lists.items():
+        own = entries[entries.as_of_year == year].drop(columns=["instnm", "state"])
+        assert len(own.merge(results[query])) == len(own) == len(results[query])
+        assert_ranked(own, workspace, export)
+
+
+def test_the_final_model_separates_the_rows_that_it_has_seen(results, matrices):
+    model = brute_force.Trees(results["final_boosted_model"].to_dict("records"))
+    seen = matrices.dropna(subset=LABEL)
+    assert brute_force.auc([model.margin(r) for r in seen.to_dict("records")], seen[LABEL]) > 0.8
+    cohort = results["trained_model_attributions"][[*KEYS, "margin"]].drop_duplicates().merge(seen)
+    assert brute_force.auc(cohort.margin, cohort[LABEL]) > 0.8
+
+
+def test_losses_with_falling_enrollment_are_riskier_than_the_reverse(results):
+    forward = results["forward_watchlist"]
+    falling = forward.query("operating_margin < 0 and enrollment_3yr_pct < 0")
+    rising = forward.query("operating_margin > 0 and enrollment_3yr_pct > 0")
+    assert falling.risk_score.mean() > rising.risk_score.mean()
+
+
+def test_the_quality_and_the_fold_sizes_are_reported(results, outputs):
+    scored = results["boosted_oof_scores"]
+    (quality,) = outputs["backtest_watchlist"].read_report("held_out_quality")
+    assert (quality["n"], quality["positives"]) == (len(scored), scored[LABEL].sum())
+    assert quality["auc"] == pytest.approx(brute_force.auc(scored.oof_score, scored[LABEL]))
+    assert outputs["boosted_oof_scores"].read_report("fold_sizes") == [
+        {"fold": fold, "train_rows": len(scored) - size, "validation_rows": size}
+        for fold, size in scored.groupby("fold").size().items()
+    ]
+
+
+def test_the_backtest_from_a_full_size_archive_ranks_well(spark):
+    entries = files.files_to_watchlists(spark, data_folder("sf0.1")).toPandas()
+    backtest = entries.query("as_of_year == 2019")
+    assert 0.68 < brute_force.auc(backtest.risk_score, backtest.actual_closed_by_2024) < 0.95
+
+
 def test_an_inference_matrix_must_have_every_training_feature(spark, workspace):
     matrix = frame(spark, f"unitid bigint, as_of_year int, a double, b double, {LABEL} int", [])
     workspace.write(panels.TRAINING_MATRIX, matrix)
