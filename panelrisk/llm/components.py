@@ -21,9 +21,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     while True:
         pointers = materialize(pointers.where("node > root").distinct())
         both_ways = pointers.selectExpr("stack(2, node, root, root, node) AS (node, other)")
-        around = materialize(
-            both_ways.groupBy("node").agg(*columns(root="least(min(other), node)", others="count(*)"))
-        )
+        summary = columns(root="least(min(other), node)", others="count(*)")
+        around = materialize(both_ways.groupBy("node").agg(*summary))
         # In a star, a node is either the smallest of all its neighbours or has just one.
         if around.where("root < node AND others > 1").isEmpty():
             return pointers

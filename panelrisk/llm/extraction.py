@@ -51,7 +51,7 @@ def winning_paths(
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
-    """Add ``text``, ``n_chars``, ``content_path`` and ``by_consensus`` to rows of ``url``, ``html``.
+    """Add ``text``, ``n_chars``, ``content_path`` and ``by_consensus``, from ``url``, ``html``.
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts and reader comments: character references decoded, white space in a block made one

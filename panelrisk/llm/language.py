@@ -121,7 +121,7 @@ def identify_language(
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """The texts with the smallest hashes in each language. Only hashes are shuffled to find them."""
+    """The texts with the smallest hashes in each language, found by shuffling only hashes."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     drawn = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
     first = top_rows_per_group(drawn.drop("text").distinct(), ["lang"], ["draw"], size, "place")

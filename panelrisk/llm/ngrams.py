@@ -127,7 +127,7 @@ def _dual_ascent(examples: Sequence[tuple], shape: tuple[int, int]) -> np.ndarra
             at, values, labels = examples[number]
             weights = model.take(at, axis=0)
             error = labels - sigmoid(values @ weights + model[-1]) - duals[number]
-            # With its intercept an example has squared length 2, and the loss curves by at most 1/4.
+            # With its intercept an example has squared length 2; the loss curves by at most 1/4.
             step = error / (stiffness + 0.5)
             duals[number] += stiffness * step
             model[at] = weights + values[:, None] * step

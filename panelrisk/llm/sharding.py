@@ -24,6 +24,7 @@ from panelrisk.storage import materialize
 MAX_SHARDS = 2048
 ROUNDS = 6
 _GROUP_WEIGHT = 1024
+_ROUTE = ("shard", "target")
 
 
 def assign_shards(
@@ -79,8 +80,8 @@ def propagate_labels(
         labels = wishes.select("node", "shard")
         if wishes.where("restless").isEmpty():
             break
-        movers = ranked(wishes.where("gain > 0"), ["shard", "target"], [-F.col("gain"), "node"], "n")
-        moved = attach_summary(movers, _quotas(wishes, capacities), ["shard", "target"])
+        movers = ranked(wishes.where("gain > 0"), _ROUTE, [F.desc("gain"), "node"], "n")
+        moved = attach_summary(movers, _quotas(wishes, capacities), _ROUTE)
         labels = moved.selectExpr("node", "if(n <= quota, target, shard) AS shard").union(
             wishes.where("gain <= 0").select("node", "shard")
         )

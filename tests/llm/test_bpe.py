@@ -87,11 +87,11 @@ def test_a_vocabulary_needs_every_byte():
 
 
 def test_the_digests_are_those_of_the_librarys_ids(spark, sample_data, expected_ids):
-    def digest(text: str) -> str:
-        return sha256(text.encode()).hexdigest()
+    def digests(text: str) -> tuple:
+        ids = expected_ids(text)
+        written = ",".join(map(str, ids)), text
+        return len(ids), *(sha256(own.encode()).hexdigest() for own in written)
 
-    expected = [
-        (doc.doc_id, len(ids := expected_ids(doc.text)), digest(",".join(map(str, ids))), digest(doc.text))
-        for doc in stored("documents", sample_data).itertuples()
-    ]
+    docs = stored("documents", sample_data).itertuples()
+    expected = [(doc.doc_id, *digests(doc.text)) for doc in docs]
     assert rows_of(queries.token_digests(spark, sample_data)) == sorted(expected)

@@ -47,7 +47,8 @@ OPERATORS = {
     "quality": lambda docs: quality.score_quality(docs, quality.fit_quality_model(docs, docs)),
 }
 WORKING_NAMES = """key value row node size count features label set_id doc start leaf good last draw
-    host path _found _wanted _OFFERED _fields _cuts _data _keeper _paths _leaks _group a.b `""".split()
+    host path _found _wanted _OFFERED _fields _cuts _data _keeper _paths _leaks _group
+    a.b `""".split()
 
 
 def inputs(spark):

@@ -38,8 +38,8 @@ def texts():
     random = Random(2)
     texts = [*AWKWARD_TEXTS * 2, "ONE", "One two", "one\ttwo ", "É", "é", "a a a a a a a", "a " * 5]
     for size, members in ((12, 15), (60, 90), (300, 20), (2500, 4)):
-        original = prose(random, size)
-        texts += [edited(random, original, random.randint(0, size // 25 + 1)) for _ in range(members)]
+        original, most = prose(random, size), size // 25 + 1
+        texts += [edited(random, original, random.randint(0, most)) for _ in range(members)]
     stream, footer = words(random, 400), prose(random, 30)
     texts += [" ".join(stream[start : start + 74]) for start in range(0, 330, 10)]
     texts += [" ".join([*words(random, random.randint(1, 12)), footer]) for _ in range(40)]
@@ -76,5 +76,6 @@ def test_rows_link_by_their_texts_whatever_their_ids(spark):
 
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(node, node + 1) for node in range(200)] + [(999, n) for n in range(500, 600)]
-    roots = dict(rows_of(component_roots(frame(spark, "a int, b int", [*edges, (7, 7), (800, 800)]))))
+    loops = [(7, 7), (800, 800)]
+    roots = dict(rows_of(component_roots(frame(spark, "a int, b int", edges + loops))))
     assert roots == dict.fromkeys(range(1, 201), 0) | dict.fromkeys([*range(501, 600), 999], 500)

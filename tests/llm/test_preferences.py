@@ -28,7 +28,8 @@ def test_the_prefix_is_rendered_once_and_only_answers_carry_loss(spark):
     )
     learned = [row.chosen_completion[start:stop] for start, stop in row.chosen_mask]
     assert learned == ["Sí \U0001f393<|im_end|>", "4<|im_end|>"]
-    assert [row.rejected_completion[a:b] for a, b in row.rejected_mask] == ["No<|im_end|><|im_end|>"]
+    learned = [row.rejected_completion[start:stop] for start, stop in row.rejected_mask]
+    assert learned == ["No<|im_end|><|im_end|>"]
     assert "Exchange" not in plan_of(formatted)
 
 
@@ -50,7 +51,8 @@ def test_equal_nested_unrelated_and_missing_conversations(spark):
 
 
 def test_turns_are_gathered_in_order_once_and_in_bounded_parts(spark, many_tasks):
-    rows = [(1, None, *FOLLOW_UP), (1, 9, *ANSWER), (1, -3, *ASK), (1, -3, *ASK), (None, 0, None, None)]
+    rows = [(1, None, *FOLLOW_UP), (1, 9, *ANSWER), (1, -3, *ASK), (1, -3, *ASK)]
+    rows += [(None, 0, None, None)]
     rows += [(2, turn * 3, "user", str(turn)) for turn in range(25)] * 2
     turns = frame(spark, "conv_id bigint, turn bigint, role string, text string", rows[::-1])
     endless = [("user", str(turn)) for turn in range(25)]

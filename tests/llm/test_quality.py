@@ -35,7 +35,7 @@ def test_counts():
 
 def test_without_labels_only_the_base_rules_decide(spark):
     distinct = [f"w{number}" for number in range(100)]
-    texts = [distinct[:49], distinct[:50], distinct[:75] + distinct[:25], distinct[:74] + distinct[:26]]
+    texts = [distinct[:49], distinct[:50], *(distinct[:-n] + distinct[:n] for n in (25, 26))]
     docs = numbered(spark, [*map(" ".join, texts), None])
     scored = score_quality(docs, fit_quality_model(docs, labels_of(spark, [(0, None), (None, 0)])))
     found = in_order(scored, "base_failed", "kept", "quality_probability")
