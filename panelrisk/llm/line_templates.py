@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from panelrisk.functions.sql import columns, derive
 from panelrisk.llm.arrays import as_lists, as_structs, hash_bytes, owners, salted
 from panelrisk.llm.edits import cut_out, doc_key
-from panelrisk.llm.frames import look_up, text_key
+from panelrisk.llm.frames import join_summary, look_up, text_key
 from panelrisk.llm.texts import Texts, map_texts, valid_text
 from panelrisk.storage import materialize
 
 NUMBER, FIELD = "<#>", "<*>"
 _TOKENS = r"regexp_extract_all(line, '[^\\x20\\x09-\\x0D]+', 0)"
+_LEAVES = "array<struct<start: int, stop: int, leaf: bigint>>"
 _TEXTS = "count(DISTINCT doc.text_hash)"
 
 
@@ -77,7 +78,7 @@ def drop_recurring_lines(
     blank lines stay, and a text that loses all its lines becomes empty.
     """
     lines, _ = _parsed(docs, tree)
-    dropped = lines.join(_recurring(lines, tree), "template_key")
+    dropped = join_summary(lines, _recurring(lines, tree), "template_key")
     if keep_first:
         dropped = dropped.where("NOT doc.doc_id <=> first_id")
     return cut_out(docs, dropped.select("doc", "start", "stop"), "n_dropped_lines")
@@ -102,9 +103,7 @@ def _parsed(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     lines = docs.select(
         doc_key().alias("doc"),
         valid_text("text").cast("binary").alias("data"),
-        map_texts("text", tree.leaves, "array<struct<start: int, stop: int, leaf: bigint>>").alias(
-            "leaves"
-        ),
+        map_texts("text", tree.leaves, _LEAVES).alias("leaves"),
     ).selectExpr("doc", "data", "inline(leaves)")
     lines = derive(lines, line="string(substring(data, start + 1, stop - start - 1))").drop("data")
     busy = lines.groupBy("leaf").agg(*columns(texts=_TEXTS)).where(F.col("texts") >= tree.min_texts)
@@ -114,34 +113,42 @@ def _parsed(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
         .select("doc", "start", "stop", "leaf", "line")
     )
     variants = lines.groupBy("leaf", "line").agg(*columns(texts=_TEXTS))
-    templates = _templates(materialize(variants.withColumn("variant", text_key("line"))), tree)
-    templates = templates.withColumn("template_key", text_key("template"))
-    keyed = lines.withColumn("variant", text_key("line")).join(templates, "variant")
-    return (
-        materialize(keyed.select("doc", "start", "stop", "template_key")),
-        templates.select("template_key", "template").distinct(),
+    variants = materialize(variants.withColumn("variant", F.monotonically_increasing_id()))
+    templates = _templates(variants, tree).withColumn("template_key", text_key("template"))
+    line_key = text_key("line").alias("line_key")
+    keyed = join_summary(
+        lines.select("doc", "start", "stop", line_key),
+        templates.select(line_key, "template_key"),
+        "line_key",
     )
+    named = templates.select("template_key", "template").distinct()
+    return materialize(keyed.drop("line_key")), named
+
+
+def _masked(token: str) -> str:
+    return f"if({token} RLIKE '[0-9]', '{NUMBER}', {token})"
 
 
 def _templates(variants: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The ``template`` of each ``variant``, a distinct line."""
+    """The ``template`` of each distinct ``line``."""
     cells = variants.selectExpr("variant", "leaf", "texts", f"posexplode({_TOKENS}) AS (at, token)")
-    cells = derive(cells, token=f"if(token RLIKE '[0-9]', '{NUMBER}', token)")
-    cells = derive(cells, cell="xxhash64(leaf, at, token)")
+    cells = derive(cells, cell=f"xxhash64(leaf, at, {_masked('token')})")
     common = cells.groupBy("cell").agg(F.sum("texts").alias("support"))
     agreed = (
-        cells.join(common.where(F.col("support") >= tree.min_texts), "cell")
+        join_summary(cells, common.where(F.col("support") >= tree.min_texts), "cell")
         .groupBy("variant")
-        .agg(*columns(cells="sort_array(collect_list(struct(at, token, support)))"))
+        .agg(*columns(cells="sort_array(collect_list(struct(at, support)))"))
     )
-    lines = variants.selectExpr("variant", "line").join(agreed, "variant", "left")
-    lines = derive(lines, tokens=_TOKENS)
+    lines = derive(variants.join(agreed, "variant", "left"), tokens=_TOKENS)
     # The cluster of a line is as large as the rarest of the tokens that it needs to be similar
     # enough. Its constants are the tokens that most of such a cluster has.
     needed = f"int(ceil(size(tokens) * {tree.similarity} / 100))"
     fixed = f"""transform(
         array(try_element_at(sort_array(cells.support, false), {needed})),
-        cluster -> filter(cells, c -> 2 * c.support > cluster)
+        cluster -> transform(
+            filter(cells, c -> 2 * c.support > cluster),
+            c -> struct(c.at AS at, {_masked("tokens[c.at]")} AS token)
+        )
     )[0]"""
     words = f"size(array_remove(fixed.token, '{NUMBER}'))"
     is_general = f"""{words} >= {tree.min_words}
@@ -152,5 +159,5 @@ def _templates(variants: DataFrame, tree: TemplateTree) -> DataFrame:
         || repeat(' {FIELD}', size(tokens) - 1 - array_max(fixed.at))
     """
     return derive(lines, fixed=fixed).select(
-        "variant", *columns(template=f"if({is_general}, {general}, array_join(tokens, ' '))")
+        "line", *columns(template=f"if({is_general}, {general}, array_join(tokens, ' '))")
     )
