@@ -51,8 +51,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # A container passes this share of its score to the one around it, so that the tightest one wins.
-_HANDED_UP = 0.75
-_LANDMARK_BONUS = 1.5
+_HANDED_UP = 0.5
+# This outweighs one such step, for an article element and for the container of the title.
+_LANDMARK_BONUS = 2.5
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 _SIBLING_SHARE = 0.25
 
@@ -60,18 +61,19 @@ _SIBLING_SHARE = 0.25
 class Element:
     """An element, with totals over its whole subtree once the outline is complete."""
 
-    prose = linked = links = weight = 0
-    is_furniture = is_suspect = has_landmark = has_title = False
+    prose = linked = links = weight = title = 0
+    is_furniture = is_suspect = has_landmark = owns_title = False
     names = ""
 
     def __init__(self, tag: str, parent: Element | None):
         self.tag, self.parent = tag, parent
         self.block = self if tag in _BLOCKS else parent.block
         self.in_link = parent is not None and parent.in_link
-        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
+        self.in_article = tag == "article" or parent is not None and parent.in_article
+        self.in_content = tag in ("article", "main") or parent is not None and parent.in_content
         if tag in _FURNITURE:
             self.is_furniture = True
-        elif tag == "form" or tag == "header" and not self.in_article:
+        elif tag == "form" or tag == "header" and not self.in_content:
             self.is_suspect = True
 
     def read_attributes(self, source: str) -> None:
@@ -83,7 +85,7 @@ class Element:
         if labels := [values[name] for name in ("class", "id", "role") if name in values]:
             self.names = labels[0]
             words = {word.lower() for word in _NAME_WORDS.findall(" ".join(labels))}
-            if words & _FURNITURE_WORDS or "header" in words and not self.in_article:
+            if words & _FURNITURE_WORDS or "header" in words and not self.in_content:
                 self.is_suspect = True
 
     @property
@@ -94,8 +96,7 @@ class Element:
 
     @property
     def score(self) -> float:
-        landmarks = (self.tag == "article") + (self.has_title and self.parent is not None)
-        return self.weight * _LANDMARK_BONUS**landmarks
+        return self.weight * _LANDMARK_BONUS ** ((self.tag == "article") + self.owns_title)
 
 
 class Outline:
@@ -191,11 +192,19 @@ class Outline:
                 element.is_furniture |= is_menu and not element.has_landmark
 
     def _weigh(self) -> None:
-        """An element weighs its characters outside links and furniture, less for each nesting."""
+        """An element weighs its characters outside links and furniture, less for each nesting.
+
+        A title belongs to the innermost container that holds as much other text, or is an article.
+        """
         for element in reversed(self.elements[1:]):
             if element.is_furniture:
                 element.weight = 0
-            else:
-                is_apart = element.tag in _CONTAINERS and element.tag != "section"
-                element.parent.weight += element.weight * (_HANDED_UP if is_apart else 1)
-                element.parent.has_title |= element.has_title or element.tag == "h1"
+                continue
+            title = element.weight if element.tag == "h1" else element.title
+            is_part = element.tag == "section" or element.parent.in_article
+            is_apart = element.tag in _CONTAINERS and not is_part
+            is_more = element.tag == "article" or element.weight > 2 * title
+            element.owns_title = is_apart and is_more and title > 0
+            share = _HANDED_UP if is_apart else 1
+            element.parent.weight += share * element.weight
+            element.parent.title += 0 if element.owns_title else share * title
