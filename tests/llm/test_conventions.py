@@ -16,6 +16,7 @@ from panelrisk.llm import (
     bpe,
     decontamination,
     extraction,
+    frames,
     jaccard,
     language,
     line_templates,
@@ -25,9 +26,10 @@ from panelrisk.llm import (
     sentence_spans,
     sharding,
 )
+from panelrisk.llm.__main__ import main
 from panelrisk.llm.tables import read_table
 from tests.llm.corpus import numbered, prose, with_bystanders
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 BYTES = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)})
 TURNS = "array(struct('assistant' AS role, text))"
@@ -103,6 +105,22 @@ def test_sharding_and_chat_formatting_run_no_python(spark, sample_data, monkeypa
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_a_table_too_large_to_broadcast_is_joined_by_shuffle(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, table = spark.range(50), spark.range(0, 50, 2).selectExpr("id", "-id")
+    broadcast = frames.look_up(rows, F.col("id"), table, "found")
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1000)
+    shuffled = frames.look_up(rows, F.col("id"), table, "found")
+    assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(shuffled)
+    assert rows_of(shuffled) == rows_of(broadcast)
+
+
+def test_the_command_line_saves_a_query(spark, sample_data, tmp_path):
+    main(["main_texts", sample_data, str(tmp_path / "texts")])
+    saved = spark.read.parquet(str(tmp_path / "texts"))
+    assert saved.count() == read_table(spark, sample_data, "pages").count()
+
+
 def test_tasks_need_no_installed_copy_of_the_library(tmp_path):
     work = (
         bpe._Encoder(BYTES, bpe.SPLIT_PATTERN),

@@ -24,4 +24,5 @@ def test_query_equals_its_statement(spark, request, name, data):
     with duckdb.connect() as database:
         database.read_parquet(table_path(data_dir, "documents")).create_view("documents")
         expected = pa.table(database.sql(statement(name)))
-    assert_same_rows(STATED[name](spark, data_dir).select(*expected.column_names).toArrow(), expected)
+    result = STATED[name](spark, data_dir)
+    assert_same_rows(result.select(*expected.column_names).toArrow(), expected)
