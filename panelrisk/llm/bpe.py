@@ -11,7 +11,6 @@ import base64
 from array import array
 from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +27,7 @@ from panelrisk.llm.texts import bytes_of, map_texts
 # The pre-tokens of the GPT-2 family: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers this many merged pre-tokens of at most this many bytes, some 40 MB.
+# A task remembers two generations of this many merged pre-tokens of at most this many bytes.
 _MEMO_ENTRIES, _MEMO_PIECE_BYTES = 1 << 18, 32
 _DECODED_ROWS = 256
 
@@ -45,13 +44,7 @@ class Vocabulary:
         self._index = PerfectHash(keys)
         self._slot_ids = np.empty(len(ranks), np.int32)
         self._slot_ids[self._index.slots(keys)] = list(ranks.values())
-        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        self._merges = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+        self._ranks = dict(ranks)
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -67,26 +60,35 @@ class Vocabulary:
 
     def merged_ids(self, piece: bytes) -> list[int]:
         """Join neighbours, lowest rank and then leftmost first, in O(n log n) for n bytes."""
-        rank_of = self._merges.get
-        ids = [self._byte_ids[byte] for byte in piece]
-        heap = [(r, at) for at, r in enumerate(map(rank_of, pairwise(ids))) if r is not None]
+        rank_of, size = self._ranks.get, len(piece)
+        # A part is known by its first byte. It has links to its neighbours, and the rank of joining
+        # the next. A heap entry is such a rank and a part in one number, and may be out of date.
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        joins = [rank_of(piece[at : at + 2]) for at in range(size - 1)]
+        heap = [rank * size + at for at, rank in enumerate(joins) if rank is not None]
         heapify(heap)
-        # None marks a part that was merged away. The extra one closes the list at both ends.
-        ids.append(None)
-        before, after = list(range(-1, len(piece))), list(range(1, len(ids)))
+        joins.append(None)
         while heap:
-            rank, left = heappop(heap)
-            right = after[left]
-            if rank_of((ids[left], ids[right])) != rank:
+            rank, left = divmod(heappop(heap), size)
+            if joins[left] != rank:
                 continue
-            ids[left], ids[right] = rank, None
-            after[left] = following = after[right]
-            before[following] = left
-            if (merged := rank_of((rank, ids[following]))) is not None:
-                heappush(heap, (merged, left))
-            if (merged := rank_of((ids[before[left]], rank))) is not None:
-                heappush(heap, (merged, before[left]))
-        return [token for token in ids if token is not None]
+            right = after[left]
+            after[left] = stop = after[right]
+            joins[left] = joins[right] = None
+            if stop < size:
+                before[stop] = left
+                joins[left] = rank = rank_of(piece[left : after[stop]])
+                if rank is not None:
+                    heappush(heap, rank * size + left)
+            if left:
+                left = before[left]
+                joins[left] = rank = rank_of(piece[left:stop])
+                if rank is not None:
+                    heappush(heap, rank * size + left)
+        ids, at = [], 0
+        while at < size:
+            ids.append(rank_of(piece[at : (at := after[at])]))
+        return ids
 
 
 def _hashes(pieces: pa.BinaryArray) -> np.ndarray:
@@ -100,11 +102,12 @@ class _Encoder:
     def __init__(self, vocabulary: Vocabulary, pattern: str):
         self.vocabulary, self.pattern = vocabulary, regex.compile(pattern)
         self.memo: dict[bytes, bytes] = {}
+        self.older_memo: dict[bytes, bytes] = {}
         if self.pattern.groups:
             raise ValueError("write the groups of a split pattern as (?:...)")
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        split = [self.pattern.findall(text or "") for text in texts.to_pylist()]
+        split = [self.pattern.findall(text or "", concurrent=False) for text in texts.to_pylist()]
         pieces = pa.array(split, pa.list_(pa.string()))
         coded = pieces.values.cast(pa.binary()).dictionary_encode()
         pool, starts, sizes = self._distinct_ids(coded.dictionary)
@@ -116,6 +119,8 @@ class _Encoder:
         """A pool of ids, and the start and size of each piece's run in it."""
         whole = self.vocabulary.whole_ids(pieces)
         missed = np.flatnonzero(whole < 0)
+        if len(self.memo) > _MEMO_ENTRIES:
+            self.memo, self.older_memo = {}, self.memo
         known = self.memo.get
         unknown = pieces.take(missed).to_numpy(zero_copy_only=False)
         merged = [known(piece) or self._merge(piece) for piece in unknown]
@@ -125,10 +130,10 @@ class _Encoder:
         return np.concatenate((whole, np.frombuffer(b"".join(merged), np.int32))), starts, sizes
 
     def _merge(self, piece: bytes) -> bytes:
-        packed = array("i", self.vocabulary.merged_ids(piece)).tobytes()
+        packed = self.older_memo.get(piece)
+        if packed is None:
+            packed = array("i", self.vocabulary.merged_ids(piece)).tobytes()
         if len(piece) <= _MEMO_PIECE_BYTES:
-            if len(self.memo) == _MEMO_ENTRIES:
-                self.memo.clear()
             self.memo[piece] = packed
         return packed
 
@@ -137,6 +142,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
     """Add ``token_ids`` and ``n_tokens`` for the column ``text``.
 
     There are no special tokens: their spellings are ordinary text. A null or empty text has no ids.
+    Which characters are letters or numbers follows the Unicode version of the ``regex`` package.
     """
     ids = map_texts("text", _Encoder(vocabulary, pattern), "array<int>")
     encoded = docs.withColumn("token_ids", ids)
