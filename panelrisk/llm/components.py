@@ -13,7 +13,7 @@ from panelrisk.storage import materialize
 def component_roots(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that is no root.
 
-    ``edges`` has two columns of nodes. The number of rounds grows with the logarithm of the number
+    ``edges`` has two columns of nodes. The number of sweeps grows with the logarithm of the number
     of nodes, even for a chain. No node's neighbours are gathered: they are aggregated and joined.
     """
     ends = edges.columns

@@ -92,7 +92,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contamination(docs, benchmark).select(
         "doc_id",
         "contaminated",
-        *columns(item_ids="leaks.item_id", overlap="coalesce(array_max(leaks.overlap), 0)"),
+        *columns(item_ids="leaks.item_id", overlap="coalesce(array_max(leaks.overlap), 0D)"),
     )
 
 

@@ -1,6 +1,6 @@
 """Even shards that keep linked rows together, by balanced label propagation.
 
-Rows start in round-robin order. In each round, a linked row asks to move to the shard that holds
+Rows start in round-robin order. In each sweep, a linked row asks to move to the shard that holds
 most of its neighbours. Two shards swap as many rows as both have on offer, and further rows are
 admitted while the target has room (after Ugander and Backstrom, 2013). Rows without links fill
 what room is left. Everything here is built-in Spark SQL.
@@ -22,7 +22,7 @@ from panelrisk.storage import materialize
 
 # The quotas have a row for each pair of shards, and are worked out in one task.
 MAX_SHARDS = 2048
-ROUNDS = 6
+SWEEPS = 6
 _GROUP_WEIGHT = 1024
 _ROUTE = ("shard", "target")
 
@@ -32,7 +32,7 @@ def assign_shards(
     shards: int,
     link_by: Sequence[str] = ("text",),
     id_column: str = "doc_id",
-    rounds: int = ROUNDS,
+    sweeps: int = SWEEPS,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's place in it from 0 without gaps.
 
@@ -51,7 +51,7 @@ def assign_shards(
     )
     nodes = ranked(packed, [], ["draw", "origin"], "node")
     capacities = _capacities(nodes.count(), shards)
-    labels = propagate_labels(_group_links(nodes), capacities, rounds)
+    labels = propagate_labels(_group_links(nodes), capacities, sweeps)
     unlinked = nodes.select("node").join(labels, "node", "left_anti")
     placed = labels.union(_fill(unlinked, labels, capacities))
     slotted = nodes.join(ranked(placed, ["shard"], ["node"], "place"), "node")
@@ -66,7 +66,7 @@ def write_shards(rows: DataFrame, path: str) -> None:
 
 
 def propagate_labels(
-    links: DataFrame, capacities: Sequence[int], rounds: int = ROUNDS
+    links: DataFrame, capacities: Sequence[int], sweeps: int = SWEEPS
 ) -> DataFrame:
     """The ``shard`` of each ``node`` that occurs in ``links``: two nodes and a whole weight.
 
@@ -75,7 +75,7 @@ def propagate_labels(
     both_ways = "stack(2, one, two, two, one) AS (node, other)"
     edges = materialize(links.toDF("one", "two", "weight").selectExpr(both_ways, "weight"))
     labels = derive(edges.select("node").distinct(), shard=f"int((node - 1) % {len(capacities)})")
-    for number in range(rounds):
+    for number in range(sweeps):
         wishes = materialize(_wishes(edges, materialize(labels), number))
         labels = wishes.select("node", "shard")
         if wishes.where("restless").isEmpty():
@@ -104,7 +104,7 @@ def _wishes(edges: DataFrame, labels: DataFrame, number: int) -> DataFrame:
     """Each node's ``shard``, its best ``target``, and the ``gain`` in weight from moving there.
 
     Two neighbours that followed each other would only trade places. So nodes follow smaller nodes
-    in even rounds and larger ones in odd rounds. A node is ``restless`` if either would gain.
+    in even sweeps and larger ones in odd sweeps. A node is ``restless`` if either would gain.
     """
     leads = "other > node" if number % 2 else "other < node"
     around = edges.join(labels.withColumnRenamed("node", "other"), "other")

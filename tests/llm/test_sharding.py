@@ -63,6 +63,6 @@ def test_shards_are_written_in_slot_order_and_do_not_depend_on_partitioning(spar
 
 def test_there_may_be_more_shards_than_rows_but_not_none(spark):
     docs = numbered(spark, ["same"] * 3)
-    assert_even_and_gapless(sharding.assign_shards(docs, 5, rounds=2).toPandas(), 5)
+    assert_even_and_gapless(sharding.assign_shards(docs, 5, sweeps=2).toPandas(), 5)
     with pytest.raises(ValueError, match="number of shards"):
         sharding.assign_shards(docs, 0)
