@@ -20,6 +20,11 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than running a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs come back to the same wide expressions, which are slow to compile and to print.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    # No session adds classes of its own, so compiling need not ask a session's class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
