@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import batched
+from itertools import batched, pairwise
 from math import ceil
 
 import numpy as np
@@ -57,13 +57,15 @@ class LeakRule:
     copy would have there, which is lower for short items. It is a leak if ``overlap`` of the item's
     passage appears in order within ``stretch`` times its length, or ``answered_overlap`` of it
     together with the answer. It always takes ``min_words`` words, or the whole of a shorter item.
+    A verbatim run of ``run_words`` is a leak whatever share of the item it is.
     """
 
-    min_cosine: float = 0.25
+    min_cosine: float = 0.1
     overlap: float = 0.6
     answered_overlap: float = 0.4
     stretch: float = 1.5
     min_words: int = 10
+    run_words: int = 13
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ class ItemPassage:
         )
         first, stop = max(start - size, 0), start + PASSAGE_WORDS + size
         masks = [self._places.get(word, 0) for word in text[first:stop].tolist()]
-        if (most := common_subsequence(masks, size)) < min(plain, answered):
+        if (most := common_subsequence(masks, size)) < min(plain, answered, rule.run_words):
             return None
         found = 0
         for at in np.flatnonzero(masks).tolist():
@@ -99,7 +101,8 @@ class ItemPassage:
                 break
         nearby = text[first : stop + self.item_words + _ANSWER_REACH]
         has_answer = self.answer in nearby.tobytes()
-        return (found / size, has_answer) if found >= (answered if has_answer else plain) else None
+        is_leak = found >= (answered if has_answer else plain) or _has_run(masks, rule.run_words)
+        return (found / size, has_answer) if is_leak else None
 
 
 def common_subsequence(masks: Sequence[int], size: int) -> int:
@@ -114,6 +117,13 @@ def common_subsequence(masks: Sequence[int], size: int) -> int:
     return size - unmatched.bit_count()
 
 
+def _has_run(masks: Sequence[int], length: int) -> bool:
+    """Whether so many words in a row also follow one another in the pattern."""
+    for _ in range(length - 1):
+        masks = [mask & following >> 1 for mask, following in pairwise(masks)]
+    return any(masks)
+
+
 def flag_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
