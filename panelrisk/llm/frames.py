@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import gc
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrisk.storage import materialize
@@ -10,6 +13,9 @@ from panelrisk.storage import materialize
 MAX_BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 64
 
+# Py4J tells the JVM once a second which objects Python has dropped.
+_RELEASE_DELAY_SECONDS = 1.5
+
 
 def text_key(text: Column | str = "text") -> Column:
     """A 128-bit key of a text. Unlike an id, it is never null and never names two texts."""
@@ -32,6 +38,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the disk of shuffles that no DataFrame refers to any more.
+
+    It does so after a garbage collection, which it otherwise starts only every half hour.
+    """
+    gc.collect()
+    time.sleep(_RELEASE_DELAY_SECONDS)
+    spark._jvm.System.gc()
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
     """Inner-join rows to an aggregate by the same keys, so that a hot key's rows can be split.
 

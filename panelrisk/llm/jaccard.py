@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from panelrisk.functions.sql import columns, derive
 from panelrisk.llm.arrays import as_lists
 from panelrisk.llm.components import component_roots
-from panelrisk.llm.frames import join_summary, look_up, spare_name, text_key
+from panelrisk.llm.frames import join_summary, look_up, release_shuffles, spare_name, text_key
 from panelrisk.llm.shingles import Similarity
 from panelrisk.llm.texts import map_texts
 from panelrisk.storage import materialize
@@ -78,8 +78,10 @@ def _classes(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFr
     """For each distinct text: ``key``, ``size``, ``links`` and the ``keeper`` of its component."""
     docs = docs.select("doc_id", "text")
     sets = materialize(_distinct_sets(docs, similarity))
-    shingled = _shingled(docs, _linkable(docs, sets, similarity), similarity)
-    grouped = materialize(_grouped(shingled, similarity))
+    marked = look_up(docs, text_key(), _linkable(docs, sets, similarity), "set_id")
+    linkable = materialize(marked.where("set_id IS NOT NULL").dropDuplicates(["set_id"]))
+    release_shuffles(docs.sparkSession)
+    grouped = materialize(_grouped(_shingled(linkable, similarity), similarity))
     blocks = materialize(_blocks(grouped, block_sets))
     seats = (
         blocks.join(_tiles(grouped, blocks, similarity), "block")
@@ -157,19 +159,17 @@ def _linkable(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
         .withColumn("namesakes", namesakes)
         .join(private, "owner", "left")
         .where(f"namesakes > 1 OR coalesce(private, 0) < {similarity.prefix_size('size')}")
+        .select("key", "set_id")
     )
 
 
-def _shingled(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``set_id``, ``size`` and ``shingle``, for every shingle of the given sets."""
+def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``set_id``, ``size`` and ``shingle``, for every shingle of the sets' texts."""
     shingles = map_texts(
-        "text", lambda texts: as_lists(*similarity.shingle_sets(texts)), "array<bigint>"
+        "text", lambda batch: as_lists(*similarity.shingle_sets(batch)), "array<bigint>"
     )
     return (
-        look_up(docs, text_key(), sets.select("key", "set_id"), "set_id")
-        .where("set_id IS NOT NULL")
-        .dropDuplicates(["set_id"])
-        .select("set_id", shingles.alias("shingles"))
+        texts.select("set_id", shingles.alias("shingles"))
         .withColumn("size", F.size("shingles").cast("bigint"))
         .selectExpr("set_id", "size", "explode(shingles) AS shingle")
     )
