@@ -22,7 +22,6 @@ from panelrisk.llm.frames import look_up, with_fields
 from panelrisk.llm.ngrams import Classifiers, HashedNgrams, fit_classifiers
 from panelrisk.llm.texts import map_texts
 from panelrisk.operators.bounded import collect_at_most
-from panelrisk.operators.ordering import top_rows_per_group
 from panelrisk.storage import materialize
 
 UNDETERMINED = "und"
@@ -30,7 +29,7 @@ FEATURES = HashedNgrams(char_orders=(1, 2, 3), fold_case=True)
 TEXTS_PER_LANGUAGE = 1000
 MAX_LANGUAGES = 500
 MIN_LEAD = 0.1
-_LETTER = r"\p{L}"
+LETTER = r"\p{L}"
 _CODES_TRIED = 64
 
 
@@ -58,7 +57,7 @@ class LanguageModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def predict(self, texts: pa.Array, min_lead: float = MIN_LEAD) -> pa.StructArray:
-        known = pc.match_substring_regex(texts, _LETTER).fill_null(False)
+        known = pc.match_substring_regex(texts, LETTER).fill_null(False)
         known = np.flatnonzero(known.to_numpy(zero_copy_only=False))
         choice, score, lead = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
         if len(known) and self.languages:
@@ -121,12 +120,12 @@ def identify_language(
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """The texts with the smallest hashes in each language, found by shuffling only hashes."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    drawn = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
-    first = top_rows_per_group(drawn.drop("text").distinct(), ["lang"], ["draw"], size, "place")
-    limited = look_up(drawn, F.col("lang"), first.groupBy("lang").max("draw"), "last")
-    return limited.where("draw <= last").select("lang", "text").distinct()
+    """Each language's texts are hashed into ``size`` lots, and each lot's smallest is drawn."""
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
+    hashed = labelled.select("lang", "text", F.xxhash64("lang", "text").alias("hash"))
+    drawn = hashed.groupBy("lang", F.pmod("hash", size)).agg(F.min("hash").alias("hash"))
+    marked = look_up(hashed, F.col("hash"), drawn.select("hash", F.lit(True)), "is_drawn")
+    return marked.where("is_drawn").select("lang", "text").distinct()
 
 
 def _trust(
