@@ -27,10 +27,13 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are of no clear language.
 
-    The languages are learned from the documents that state one, so if none does, none is kept.
+    The languages are learned from the documents that state one. If none does, there is no ground
+    for rejecting a text that has letters.
     """
-    identified = language.identify_language(_packed(docs), language.fit_language_model(docs))
-    return identified.where("NOT ambiguous").select("doc.*")
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(language.LETTER))
+    return language.identify_language(_packed(docs), model).where("NOT ambiguous").select("doc.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
