@@ -84,3 +84,8 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, tmp_path, is_empty):
         docs = spark.read.parquet(str(tmp_path / name))
     expected = [] if is_empty else [(2, story), (4, long), (None, other)]
     assert rows_of(docs, "doc_id", "text", *extras) == [(*row, *extras) for row in expected]
+
+
+def test_documents_are_not_lost_because_none_states_its_language(spark):
+    docs = frame(spark, SCHEMAS["documents"], [(1, "some words"), (2, "12"), (3, None)])
+    assert rows_of(corpus_pipeline.keep_identified_languages(spark, docs, ""), "doc_id") == [(1,)]
