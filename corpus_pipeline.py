@@ -61,8 +61,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    return bpe.encode(docs, bpe.Vocabulary.read(rank_file()))
+    """Add ``token_ids``, ``n_tokens`` and ``round_trips``: whether the ids decode to the text.
+
+    A null text has no tokens, and decodes as the empty text.
+    """
+    vocabulary = bpe.Vocabulary.read(rank_file())
+    return bpe.check_round_trip(bpe.encode(docs, vocabulary), vocabulary)
 
 
 STAGES: list[tuple[str, Stage]] = [

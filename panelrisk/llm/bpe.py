@@ -17,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.llm.arrays import as_lists, bounds_of, hash_bytes, ranges
 from panelrisk.llm.perfect_hash import PerfectHash
-from panelrisk.llm.texts import bytes_of, map_texts
+from panelrisk.llm.texts import bytes_of, map_texts, valid_text
 
 # The pre-tokens of the GPT-2 family: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -154,6 +154,19 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null if the ids are null, or if one of them is null or not in the vocabulary.
     """
+    return rows.withColumn("decoded", _decoded(vocabulary))
+
+
+def check_round_trip(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``round_trips``: whether ``token_ids`` decode to ``text``. A null text counts as empty.
+
+    It is false where the ids are null or of another vocabulary, or a split pattern skipped text.
+    """
+    original = F.coalesce(valid_text("text"), F.lit("")).cast("binary")
+    return encoded.withColumn("round_trips", _decoded(vocabulary).eqNullSafe(original))
+
+
+def _decoded(vocabulary: Vocabulary) -> Column:
     tokens = vocabulary.tokens
 
     def joined(lists: pa.ListArray) -> pa.BinaryArray:
@@ -167,4 +180,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for start in range(0, len(batch), _DECODED_ROWS):
                 yield joined(batch.slice(start, _DECODED_ROWS))
 
-    return rows.withColumn("decoded", F.arrow_udf(token_bytes, "binary")("token_ids"))
+    return F.arrow_udf(token_bytes, "binary")("token_ids")

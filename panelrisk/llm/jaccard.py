@@ -13,10 +13,15 @@ With shingles ordered from rare to common, two similar sets must share one of th
 5. One task per pair of blocks, a *tile*, filters pairs of groups, expands them and verifies their
    members. It returns a spanning forest and counts of links, never the pairs.
 6. The forests are joined into connected components.
+
+Counting links takes every tile of a family. Dropping duplicates needs only the components, so there
+a few tiles connect the family first, and it is then compared only with the sets outside it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -35,6 +40,9 @@ BLOCK_SETS = 256
 _ORDINARY_SIZE = 1024
 _HASH_BITS = 57
 _PREFIX = "slice(shared, 1, prefix_size)"
+_LOAD = f"sum(greatest(size / {_ORDINARY_SIZE}, 1))"
+
+Search = Callable[[DataFrame, DataFrame, Similarity, int], DataFrame]
 
 
 def with_components(
@@ -48,7 +56,7 @@ def with_components(
     unless it has no other. A text that is null or has no word links to nothing.
     """
     found = spare_name(docs, "found")
-    classes = _classes(docs, similarity, block_sets)
+    classes = _classes(docs, similarity, block_sets, _all_links)
     table = classes.select("key", F.struct("size", "keeper.doc_id", "links"))
     size, first_id, links = (F.col(found)[field] for field in ("size", "doc_id", "links"))
     component = F.when(size > 0, first_id).otherwise(F.col("doc_id"))
@@ -67,14 +75,14 @@ def drop_near_duplicates(
     Equal ids are decided by a hash of the text. Rows without words are all kept.
     """
     keeper = spare_name(docs, "keeper")
-    linked = _classes(docs, similarity, block_sets).where("links > 0")
+    linked = _classes(docs, similarity, block_sets, _connecting_links).where("links > 0")
     marked = look_up(docs, text_key(), linked.select("key", "keeper"), keeper)
     kept_id, kept_key = F.col(keeper)["doc_id"], F.col(keeper)["key"]
     firsts = marked.where(kept_id.eqNullSafe(F.col("doc_id")) & (kept_key == text_key()))
     return marked.where(F.col(keeper).isNull()).union(firsts.dropDuplicates([keeper])).drop(keeper)
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, block_sets: int, search: Search) -> DataFrame:
     """For each distinct text: ``key``, ``size``, ``links`` and the ``keeper`` of its component."""
     docs = docs.select("doc_id", "text")
     sets = materialize(_distinct_sets(docs, similarity))
@@ -82,22 +90,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_sets: int) -> DataFr
     linkable = materialize(marked.where("set_id IS NOT NULL").dropDuplicates(["set_id"]))
     release_shuffles(docs.sparkSession)
     grouped = materialize(_grouped(_shingled(linkable, similarity), similarity))
-    blocks = materialize(_blocks(grouped, block_sets))
-    seats = (
-        blocks.join(_tiles(grouped, blocks, similarity), "block")
-        .join(sets, "set_id")
-        .groupBy("set_id")
-        .agg(F.expr("collect_list(struct(tile, side, copies))"))
-    )
-    forests = materialize(
-        look_up(grouped, F.col("set_id"), seats, "seats")
-        .select("set_id", "group", "size", "prefix_size", "shared", F.inline("seats"))
-        .groupBy("tile")
-        .applyInArrow(
-            lambda members: similarity.link_tile(members),
-            "set_id bigint, reached bigint, links bigint",
-        )
-    )
+    forests = search(grouped, sets, similarity, block_sets)
     sets = derive(sets, own="struct(doc_id IS NULL AS unnamed, doc_id, key)")
     linked = materialize(
         forests.groupBy("set_id")
@@ -199,33 +192,108 @@ def _grouped(shingled: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _blocks(grouped: DataFrame, block_sets: int) -> DataFrame:
-    load = f"sum(greatest(size / {_ORDINARY_SIZE}, 1))"
-    homes = grouped.groupBy("home").agg(*columns(parts=f"ceil({load} / {block_sets})"))
-    return join_summary(grouped, homes, "home").selectExpr(
-        "set_id", "struct(home, pmod(xxhash64(set_id), parts) AS part) AS block"
+def _all_links(
+    grouped: DataFrame, sets: DataFrame, similarity: Similarity, block_sets: int
+) -> DataFrame:
+    """The forests of all tiles that could hold a link. Every link is counted once at either end."""
+    blocks = _blocks(derive(grouped, connected="false"), block_sets)
+    postings = _postings(grouped, blocks)
+    pairs = _promising(postings, postings, similarity).union(blocks.select("block", "block"))
+    return _forests(grouped, sets, blocks, pairs, similarity)
+
+
+def _connecting_links(
+    grouped: DataFrame, sets: DataFrame, similarity: Similarity, block_sets: int
+) -> DataFrame:
+    """Forests with the components of ``_all_links``. Their counts only tell if a set has a link.
+
+    The blocks of a crowded home are first compared along a binary tree, one tile for each. A family
+    that this connects moves to a home of its own, within which no further link can change anything.
+    """
+    crowded = _blocks(derive(grouped, connected="false"), block_sets).where("parts > 1")
+    parent = F.col("block").withField("part", F.expr("block.part DIV 2"))
+    known = _forests(grouped, sets, crowded, crowded.select(parent, "block"), similarity)
+    blocks = _blocks(_rehoused(grouped, known, block_sets), block_sets)
+    pairs = _undecided(materialize(_postings(grouped, blocks)), similarity)
+    return known.union(_forests(grouped, sets, blocks, pairs, similarity))
+
+
+def _rehoused(grouped: DataFrame, forests: DataFrame, block_sets: int) -> DataFrame:
+    """Each set's ``home``, which is ``connected`` for a component that fills at least a block."""
+    members = (
+        grouped.select("set_id", "size", "home")
+        .join(component_roots(forests.select("set_id", "reached")), F.expr("set_id = node"), "left")
+        .withColumn("root", F.coalesce("root", "set_id"))
+    )
+    families = members.groupBy("root").agg(*columns(connected=f"{_LOAD} >= {block_sets}"))
+    return derive(join_summary(members, families, "root"), home="if(connected, root, home)")
+
+
+def _undecided(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The promising pairs of blocks, without ever forming those within one connected home."""
+    loose, bound = postings.where("NOT block.connected"), postings.where("block.connected")
+    hosts = derive(bound, host="block.home")
+    guests = bound.join(hosts.select("shingle", "host").distinct(), "shingle")
+    return (
+        _promising(loose, postings, similarity)
+        .union(_promising(guests.where("block.home < host"), hosts, similarity, "host"))
+        .union(loose.select("block", "block"))
     )
 
 
-def _tiles(grouped: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``block``, every ``tile`` that it belongs to, and on which ``side``."""
-    postings = (
+def _blocks(housed: DataFrame, block_sets: int) -> DataFrame:
+    """Each set's ``block``, one of the ``parts`` into which its home is split."""
+    homes = housed.groupBy("connected", "home").agg(*columns(parts=f"ceil({_LOAD} / {block_sets})"))
+    block = "struct(connected, home, pmod(xxhash64(set_id), parts) AS part) AS block"
+    return materialize(
+        join_summary(housed, homes, "connected", "home").selectExpr("set_id", "parts", block)
+    )
+
+
+def _postings(grouped: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For each prefix ``shingle`` of a ``block``, the range of sizes of the sets that have it."""
+    return (
         grouped.selectExpr("set_id", "size", f"{_PREFIX} AS prefix")
         .join(blocks, "set_id")
         .selectExpr("block", "size", "explode(prefix) AS shingle")
         .groupBy("shingle", "block")
         .agg(*columns(least="min(size)", most="max(size)"))
     )
+
+
+def _promising(lower: DataFrame, upper: DataFrame, similarity: Similarity, *keys: str) -> DataFrame:
+    """Ascending pairs of blocks whose postings share a shingle and ``keys``, at fitting sizes."""
     could_link = f"""
-        a.shingle = b.shingle AND a.block < b.block
+        a.block < b.block
         AND 100 * a.most >= {similarity.percent} * b.least
         AND 100 * b.most >= {similarity.percent} * a.least
     """
-    across = postings.alias("a").join(postings.alias("b"), F.expr(could_link))
-    pairs = across.selectExpr("a.block AS one", "b.block AS other")
-    return (
-        pairs.union(blocks.select("block", "block"))
+    met = lower.alias("a").join(upper.alias("b"), ["shingle", *keys])
+    return met.where(could_link).selectExpr("a.block AS one", "b.block AS other")
+
+
+def _forests(
+    grouped: DataFrame, sets: DataFrame, blocks: DataFrame, pairs: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """What ``Similarity.link_tile`` finds in each distinct pair of blocks."""
+    tiles = (
+        pairs.toDF("one", "other")
         .distinct()
         .selectExpr("struct(one, other) AS tile", "stack(2, 0, one, 1, other) AS (side, block)")
         .where("side = 0 OR tile.one != tile.other")
     )
+    seats = (
+        blocks.join(tiles, "block")
+        .join(sets, "set_id")
+        .groupBy("set_id")
+        .agg(F.expr("collect_list(struct(tile, side, copies))"))
+    )
+    return materialize(
+        look_up(grouped, F.col("set_id"), seats, "seats")
+        .select("set_id", "group", "size", "prefix_size", "shared", F.inline("seats"))
+        .groupBy("tile")
+        .applyInArrow(
+            lambda members: similarity.link_tile(members),
+            "set_id bigint, reached bigint, links bigint",
+        )
+    )

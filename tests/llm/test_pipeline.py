@@ -66,6 +66,7 @@ def test_the_tokens_spell_the_texts(stages):
     given, encoded = stages["byte_bpe"]
     spelled = [b"".join(tokens[rank] for rank in ids).decode() for ids in encoded.token_ids]
     assert spelled == list(given.text)
+    assert encoded.round_trips.all()
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
