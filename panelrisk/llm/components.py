@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.sql import columns
-from panelrisk.llm.frames import join_summary
+from panelrisk.llm.frames import as_table, join_summary
 from panelrisk.storage import materialize
 
 
@@ -19,7 +19,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     pointers = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        pointers = materialize(pointers.where("node > root").distinct())
+        pointers = as_table(pointers.where("node > root").distinct(), "pointers")
         both_ways = pointers.selectExpr("stack(2, node, root, root, node) AS (node, other)")
         summary = columns(root="least(min(other), node)", others="count(*)")
         around = materialize(both_ways.groupBy("node").agg(*summary))

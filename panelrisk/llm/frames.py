@@ -8,7 +8,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrisk.storage import materialize
+from panelrisk.storage import materialize, new_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 64
@@ -48,6 +48,18 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
+def as_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the state of a loop to the shared folder, and read it back with its true size.
+
+    A checkpoint would keep the planner's estimate of the size, which every join multiplies. Its
+    digits would grow exponentially with the iterations, until planning takes longer than running.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
     """Inner-join rows to an aggregate by the same keys, so that a hot key's rows can be split.
 

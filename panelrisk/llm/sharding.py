@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrisk.functions.sql import array_of, columns, derive
-from panelrisk.llm.frames import join_summary
+from panelrisk.llm.frames import as_table, join_summary
 from panelrisk.operators.bounded import attach_summary, collect_at_most
 from panelrisk.operators.ordering import ranked
 from panelrisk.storage import materialize
@@ -76,7 +76,7 @@ def propagate_labels(
     edges = materialize(links.toDF("one", "two", "weight").selectExpr(both_ways, "weight"))
     labels = derive(edges.select("node").distinct(), shard=f"int((node - 1) % {len(capacities)})")
     for number in range(sweeps):
-        wishes = materialize(_wishes(edges, materialize(labels), number))
+        wishes = materialize(_wishes(edges, as_table(labels, "labels"), number))
         labels = wishes.select("node", "shard")
         if wishes.where("restless").isEmpty():
             break

@@ -81,6 +81,12 @@ def test_ids_that_are_not_in_the_vocabulary_decode_to_null(spark, vocabulary):
     assert in_order(bpe.decode(rows, vocabulary), "decoded") == [b"", None, None, None, None, b"!!"]
 
 
+def test_the_round_trip_fails_only_where_a_pattern_skips_text(spark, vocabulary):
+    docs = numbered(spark, [None, "", "Été", "two words"])
+    checked = bpe.check_round_trip(bpe.encode(docs, vocabulary, r"\S+"), vocabulary)
+    assert in_order(checked, "round_trips") == [True, True, True, False]
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError, match="every single byte"):
         bpe.Vocabulary({b"a": 0})

@@ -57,6 +57,30 @@ def test_components_and_link_counts_are_exact(spark, texts, similarity, block_se
     assert in_order(found, *RESULT) == all_pairs(texts, similarity)
 
 
+def first_of_each_component(texts: list[str | None], similarity: Similarity) -> list[int]:
+    return sorted({component for _, component, _ in all_pairs(texts, similarity)})
+
+
+@pytest.mark.parametrize(("similarity", "block_sets"), [(Similarity(), 4), (Similarity(2, 40), 2)])
+def test_dropping_keeps_the_first_of_each_exact_component(spark, texts, similarity, block_sets):
+    kept = jaccard.drop_near_duplicates(numbered(spark, texts), similarity, block_sets)
+    assert in_order(kept, "doc_id") == first_of_each_component(texts, similarity)
+
+
+def test_dropping_a_large_family_takes_tiles_in_proportion_to_its_blocks(spark):
+    tiles = spark.sparkContext.accumulator(0)
+
+    class Counted(Similarity):
+        def link_tile(self, members):
+            tiles.add(1)
+            return super().link_tile(members)
+
+    original, members, block_sets = prose(Random(3), 200), 1600, 16
+    docs = numbered(spark, [f"{original} copy{number}" for number in range(members)])
+    assert in_order(jaccard.drop_near_duplicates(docs, Counted(), block_sets), "doc_id") == [0]
+    assert 0 < tiles.value <= 2 * members // block_sets
+
+
 def test_the_threshold_itself_links_and_a_long_text_is_compared_to_its_end(spark):
     distinct = [f"w{number}" for number in range(400_004)]
     texts = [" ".join(distinct[: size + 4]) for size in (400_000, 300_000, 224_999)]
@@ -77,5 +101,8 @@ def test_rows_link_by_their_texts_whatever_their_ids(spark):
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(node, node + 1) for node in range(200)] + [(999, n) for n in range(500, 600)]
     loops = [(7, 7), (800, 800)]
-    roots = dict(rows_of(component_roots(frame(spark, "a int, b int", edges + loops))))
+    found = component_roots(frame(spark, "a int, b int", edges + loops))
+    # An estimate that compounds from sweep to sweep would stall the planner on a longer chain.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
+    roots = dict(rows_of(found))
     assert roots == dict.fromkeys(range(1, 201), 0) | dict.fromkeys([*range(501, 600), 999], 500)
