@@ -15,7 +15,7 @@ With shingles ordered from rare to common, two similar sets must share one of th
 6. The forests are joined into connected components.
 
 Counting links takes every tile of a family. Dropping duplicates needs only the components, so there
-a few tiles connect the family first, and it is then compared only with the sets outside it.
+a few tiles connect a large family first, and it is then compared only with the sets outside it.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ from panelrisk.storage import materialize
 # A block holds about this many sets, and fewer if they have over a thousand shingles each.
 BLOCK_SETS = 256
 _ORDINARY_SIZE = 1024
+# Up to this many blocks in a home, comparing them all costs less than connecting them first.
+_CROWDED_PARTS = 8
 _HASH_BITS = 57
 _PREFIX = "slice(shared, 1, prefix_size)"
 _LOAD = f"sum(greatest(size / {_ORDINARY_SIZE}, 1))"
@@ -197,9 +199,7 @@ def _all_links(
 ) -> DataFrame:
     """The forests of all tiles that could hold a link. Every link is counted once at either end."""
     blocks = _blocks(derive(grouped, connected="false"), block_sets)
-    postings = _postings(grouped, blocks)
-    pairs = _promising(postings, postings, similarity).union(blocks.select("block", "block"))
-    return _forests(grouped, sets, blocks, pairs, similarity)
+    return _forests(grouped, sets, blocks, _candidates(grouped, blocks, similarity), similarity)
 
 
 def _connecting_links(
@@ -210,7 +210,10 @@ def _connecting_links(
     The blocks of a crowded home are first compared along a binary tree, one tile for each. A family
     that this connects moves to a home of its own, within which no further link can change anything.
     """
-    crowded = _blocks(derive(grouped, connected="false"), block_sets).where("parts > 1")
+    blocks = _blocks(derive(grouped, connected="false"), block_sets)
+    crowded = blocks.where(F.col("parts") > _CROWDED_PARTS)
+    if crowded.isEmpty():
+        return _forests(grouped, sets, blocks, _candidates(grouped, blocks, similarity), similarity)
     parent = F.col("block").withField("part", F.expr("block.part DIV 2"))
     known = _forests(grouped, sets, crowded, crowded.select(parent, "block"), similarity)
     blocks = _blocks(_rehoused(grouped, known, block_sets), block_sets)
@@ -229,6 +232,12 @@ def _rehoused(grouped: DataFrame, forests: DataFrame, block_sets: int) -> DataFr
     return derive(join_summary(members, families, "root"), home="if(connected, root, home)")
 
 
+def _candidates(grouped: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """The promising pairs of blocks, and each block with itself."""
+    postings = _postings(grouped, blocks)
+    return _promising(postings, postings, similarity).union(blocks.select("block", "block"))
+
+
 def _undecided(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """The promising pairs of blocks, without ever forming those within one connected home."""
     loose, bound = postings.where("NOT block.connected"), postings.where("block.connected")

@@ -62,7 +62,8 @@ def first_of_each_component(texts: list[str | None], similarity: Similarity) ->
 
 
 @pytest.mark.parametrize(("similarity", "block_sets"), [(Similarity(), 4), (Similarity(2, 40), 2)])
-def test_dropping_keeps_the_first_of_each_exact_component(spark, texts, similarity, block_sets):
+def test_connecting_families_first_loses_no_link(spark, texts, similarity, block_sets, monkeypatch):
+    monkeypatch.setattr(jaccard, "_CROWDED_PARTS", 1)
     kept = jaccard.drop_near_duplicates(numbered(spark, texts), similarity, block_sets)
     assert in_order(kept, "doc_id") == first_of_each_component(texts, similarity)
 
