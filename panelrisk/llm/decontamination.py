@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents, verbatim or reworded.
 
-Every passage of the corpus is compared by cosine with the benchmark's passages, in a latent space
-fitted to both (``latent.py``). A candidate is confirmed by the longest common subsequence of words,
-and needs a shorter one if the item's answer stands nearby. The documents are scanned but never
-shuffled for this. The benchmark is taken in blocks of bounded size, at three scans for each.
+Every passage of the corpus is compared by cosine with all terms of the benchmark's passages, in a
+latent space fitted to both (``latent.py``); verbatim runs are also looked up by their hashes. A
+candidate is confirmed by the longest common subsequence of words, and needs a shorter one if the
+item's answer stands nearby. The documents are scanned but never shuffled for this. The benchmark is
+taken in blocks of bounded size, at three scans for each.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from panelrisk.functions.sql import columns, derive
-from panelrisk.llm.arrays import owners
+from panelrisk.llm.arrays import hash_windows, owners, ranges
 from panelrisk.llm.frames import look_up, spare_name, text_key
 from panelrisk.llm.latent import (
     TILE_WORDS,
@@ -40,12 +41,10 @@ MAX_BENCHMARK_BYTES = 32 << 20
 BLOCK_PASSAGES = 320
 PASSAGE_WORDS = 2 * TILE_WORDS
 
-# A passage is searched by its rarest terms: those that make up this share of its weight, but at
-# most this many. That bounds a task's Gram matrix at about 100 MB.
-_KEY_SHARE, _KEY_TERMS = 0.9, 16
 _SPARE_RANK = 64
 _CLOSING_WORDS = 5
 _ANSWER_REACH = 200
+_CANDIDATES_AT_ONCE = 1 << 14
 _MATCH = "item_id bigint, cosine double, overlap double, has_answer boolean"
 
 
@@ -57,7 +56,7 @@ class LeakRule:
     copy would have there, which is lower for short items. It is a leak if ``overlap`` of the item's
     passage appears in order within ``stretch`` times its length, or ``answered_overlap`` of it
     together with the answer. It always takes ``min_words`` words, or the whole of a shorter item.
-    A verbatim run of ``run_words`` is a leak whatever share of the item it is.
+    A verbatim run of ``run_words`` is a leak whatever its cosine and its share of the item.
     """
 
     min_cosine: float = 0.1
@@ -67,6 +66,11 @@ class LeakRule:
     min_words: int = 10
     run_words: int = 13
 
+    def words_needed(self, size: int) -> tuple[int, ...]:
+        """How many of a passage's words must appear in order, without the answer and with it."""
+        shares = (self.overlap, self.answered_overlap)
+        return tuple(min(max(ceil(share * size), self.min_words), size) for share in shares)
+
 
 @dataclass(frozen=True)
 class ItemPassage:
@@ -87,10 +91,7 @@ class ItemPassage:
     def confirm(self, text: np.ndarray, start: int, rule: LeakRule) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if the passage at ``start`` is a leak."""
         size, reach = len(self.words), ceil(rule.stretch * len(self.words))
-        plain, answered = (
-            min(max(ceil(share * size), rule.min_words), size)
-            for share in (rule.overlap, rule.answered_overlap)
-        )
+        plain, answered = rule.words_needed(size)
         first, stop = max(start - size, 0), start + PASSAGE_WORDS + size
         masks = [self._places.get(word, 0) for word in text[first:stop].tolist()]
         if (most := common_subsequence(masks, size)) < min(plain, answered, rule.run_words):
@@ -185,20 +186,13 @@ def _item_passages(benchmark: DataFrame, answer_column: str | None) -> Iterator[
             yield ItemPassage(item_id, words[start : start + PASSAGE_WORDS], len(words), expected)
 
 
-def _key_terms(passage: ItemPassage, idf: np.ndarray) -> np.ndarray:
-    terms = np.unique(terms_of(passage.words))
-    terms = terms[np.argsort(-idf[terms], kind="stable")]
-    weight = np.cumsum(idf[terms] ** 2)
-    return terms[: min(np.searchsorted(weight, _KEY_SHARE * weight[-1]) + 1, _KEY_TERMS)]
-
-
 def _search(
     docs: DataFrame, passages: Sequence[ItemPassage], idf: np.ndarray, rule: LeakRule
 ) -> DataFrame:
     """The confirmed matches of one block of the benchmark, by the key of the text."""
-    keys = [_key_terms(passage, idf) for passage in passages]
-    terms = np.unique(np.concatenate(keys))
-    vectors = np.array([np.isin(terms, own) for own in keys]) * idf[terms]
+    used = [terms_of(passage.words) for passage in passages]
+    terms = np.unique(np.concatenate(used))
+    vectors = np.array([np.isin(terms, own) for own in used]) * idf[terms]
     norms = np.linalg.norm(vectors, axis=1)
     vectors /= norms[:, None]
     space = fit_latent_space(docs, idf, terms, vectors, len(passages) + _SPARE_RANK)
@@ -241,6 +235,59 @@ class _Index:
         products = latent @ self.queries.T
         is_close = products > self.rule.min_cosine * norms[:, None]
         is_close |= products > self.rule.answered_overlap * self.norms
-        rows, queries = np.divmod(np.flatnonzero(is_close), len(self.queries))
+        starts, quoted = self._quotations(tiles)
+        is_close[np.searchsorted(firsts, starts, "right") - 1, quoted] = True
+        queries, rows = np.divmod(np.flatnonzero(is_close.T), len(firsts))
+        viable = self._share_enough(tiles, firsts[rows], queries)
+        rows, queries = rows[viable], queries[viable]
         cosines = products[rows, queries] / norms[rows]
         return zip(firsts[rows].tolist(), queries.tolist(), cosines.tolist())
+
+    @cached_property
+    def _runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of all runs of ``run_words``, and the passage of each."""
+        runs = [np.unique(hash_windows(p.words, self.rule.run_words)) for p in self.passages]
+        hashes = np.concatenate(runs)
+        order = np.argsort(hashes)
+        return hashes[order], np.repeat(np.arange(len(runs)), list(map(len, runs)))[order]
+
+    def _quotations(self, tiles: Tiles) -> tuple[np.ndarray, np.ndarray]:
+        """The tile in which each verbatim run of a passage starts, and that passage."""
+        known, passages = self._runs
+        runs = hash_windows(tiles.words, self.rule.run_words)
+        at = np.flatnonzero(np.isin(terms_of(runs), terms_of(known), kind="table"))
+        first, stop = (np.searchsorted(known, runs[at], side) for side in ("left", "right"))
+        at = np.repeat(at, stop - first)
+        text = np.searchsorted(tiles.word_bounds, at, "right") - 1
+        starts = tiles.bounds[text] + (at - tiles.word_bounds[text]) // TILE_WORDS
+        return starts, passages[ranges(first, stop - first)]
+
+    @cached_property
+    def _masks(self) -> np.ndarray:
+        """By passage and column, the bit mask of the term's places. A last column is empty."""
+        masks = np.zeros((len(self.passages), len(self.space.basis) + 1), np.uint64)
+        for own, passage in zip(masks, self.passages):
+            bits = np.uint64(1) << np.arange(len(passage.words), dtype=np.uint64)
+            np.bitwise_or.at(own, self.space.columns[terms_of(passage.words)], bits)
+        return masks
+
+    def _share_enough(self, tiles: Tiles, firsts: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Which candidates pass the first test of ``confirm``, computed for many side by side.
+
+        Terms stand in for words and the stretch of text is no shorter, so no leak fails here.
+        """
+        needed = np.array([min(self.rule.words_needed(len(p.words))) for p in self.passages])
+        text = owners(tiles.bounds)[firsts]
+        starts = tiles.word_bounds[text] + (firsts - tiles.bounds[text]) * TILE_WORDS
+        margins = (PASSAGE_WORDS, 2 * PASSAGE_WORDS)
+        found = np.pad(self.space.columns[terms_of(tiles.words)], margins, constant_values=-1)
+        shared = np.zeros(len(queries), np.int64)
+        for at in range(0, len(queries), _CANDIDATES_AT_ONCE):
+            part = slice(at, at + _CANDIDATES_AT_ONCE)
+            offsets = queries[part] * self._masks.shape[1]
+            unmatched = ~np.zeros(len(offsets), np.uint64)
+            for step in range(sum(margins)):
+                hits = unmatched & self._masks.take(offsets + found[step:].take(starts[part]))
+                unmatched = unmatched + hits | unmatched - hits
+            shared[part] = np.bitwise_count(~unmatched)
+        return shared >= np.minimum(needed, self.rule.run_words)[queries]

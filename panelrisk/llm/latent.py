@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from panelrisk.llm.arrays import bounds_of, owners, ranges
+from panelrisk.llm.arrays import bounds_of, ranges
 from panelrisk.llm.sums import sum_over_tasks
 from panelrisk.llm.texts import Texts
 
@@ -22,6 +22,9 @@ TILE_WORDS = 24
 TERM_BITS = 18
 _OVERSAMPLING = 10
 
+# Rows are added up so many at a time, which keeps them in the processor's cache.
+_GATHERED_ROWS = 512
+
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bounds of the texts' words and the words' hashes, ignoring case and punctuation."""
@@ -77,12 +80,7 @@ class LatentSpace:
         """Each passage's first tile, its latent vector, and the norm of its full TF-IDF vector."""
         rows, columns = tiles.within(self.columns)
         weighted = self.basis * self.idf[self.columns >= 0, None]
-        sizes = np.bincount(rows, minlength=len(tiles))
-        starts = bounds_of(sizes)
-        latent = np.zeros((len(tiles), self.basis.shape[1]), np.float32)
-        for size in np.unique(sizes[sizes > 0]):
-            alike = np.flatnonzero(sizes == size)
-            latent[alike] = weighted[columns[starts[alike] + np.arange(size)[:, None]]].sum(axis=0)
+        latent = _sum_rows(weighted, columns, np.bincount(rows, minlength=len(tiles)))
         firsts = ranges(tiles.bounds[:-1], np.diff(tiles.bounds) - 1)
         squares = tiles.squared_norms(self.idf)
         norms = np.sqrt(squares[firsts] + squares[firsts + 1]).astype(np.float32)
@@ -119,8 +117,9 @@ def fit_latent_space(
     """The leading right singular vectors of the corpus's unit tiles stacked on the ``queries``.
 
     Only the sorted ``terms`` are columns, and the queries together weigh as much as the corpus. The
-    matrix is never stored: each iteration is one scan, in which every task multiplies its own rows'
-    Gram matrix with the current sketch (Halko, Martinsson and Tropp, 2011, algorithms 4.4 and 5.5).
+    matrix is never stored, nor is its Gram matrix: each iteration is one scan, in which the current
+    sketch is multiplied by every batch of rows and then by its transpose (Halko, Martinsson and
+    Tropp, 2011, algorithms 4.4 and 5.5).
     """
     columns = np.full(len(idf), -1, np.int32)
     columns[terms] = np.arange(len(terms))
@@ -141,18 +140,34 @@ def _gram_product(
     docs: DataFrame, idf: np.ndarray, columns: np.ndarray, sketch: np.ndarray
 ) -> np.ndarray:
     """``A'A @ sketch`` for the corpus's matrix A, scaled to a sum of squares of one."""
-    size, column_idf = len(sketch), idf[columns >= 0]
+    column_idf = idf[columns >= 0]
+    weighted = sketch * column_idf[:, None]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        gram = np.zeros((size, size), np.float32)
+        product, squares = np.zeros_like(weighted), 0.0
         for batch in batches:
             tiles = Tiles(batch["text"])
             rows, at = tiles.within(columns)
-            values = (column_idf[at] / np.sqrt(tiles.squared_norms(idf)[rows])).astype(np.float32)
-            sizes = np.bincount(rows)
-            one, other = owners(bounds_of(sizes[rows])), ranges(bounds_of(sizes)[rows], sizes[rows])
-            np.add.at(gram.ravel(), at[one] * size + at[other], values[one] * values[other])
-        return np.append(gram @ sketch, gram.trace())
+            norms = tiles.squared_norms(idf).astype(np.float32)
+            sketched = _sum_rows(weighted, at, np.bincount(rows, minlength=len(tiles)))
+            sketched /= np.where(norms > 0, norms, 1)[:, None]
+            by_column = np.argsort(at.astype(np.min_scalar_type(len(product))), kind="stable")
+            product += _sum_rows(sketched, rows[by_column], np.bincount(at, minlength=len(product)))
+            squares += float((column_idf[at] ** 2 / norms[rows]).sum())
+        return np.append(product * column_idf[:, None], squares)
 
     total = sum_over_tasks(docs.select("text"), multiply, sketch.size + 1)
     return total[:-1].reshape(sketch.shape) / (total[-1] or 1)
+
+
+def _sum_rows(matrix: np.ndarray, picks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For lists of row numbers laid end to end, the sum of each list's rows of the matrix."""
+    starts = bounds_of(sizes)
+    sums = np.zeros((len(sizes), matrix.shape[1]), np.float32)
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        alike = np.flatnonzero(sizes == size)
+        own = picks[starts[alike] + np.arange(size)[:, None]]
+        step = max(_GATHERED_ROWS // size, 1)
+        for at in range(0, len(alike), step):
+            sums[alike[at : at + step]] = matrix.take(own[:, at : at + step], axis=0).sum(axis=0)
+    return sums
