@@ -64,32 +64,100 @@ def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     equal conversations, or one that only continues the other, are kept but not usable. A null
     conversation has no turns, a null text is empty, and a null role is the template's missing role.
     """
-    sides = {side: F.coalesce(side, F.array()) for side in ("chosen", "rejected")}
+    return (
+        pairs.withColumn("n_prompt_turns", _shared_turns())
+        .withColumns(_split_at(F.col("n_prompt_turns"), template))
+        .withColumn("usable", _both_learn())
+    )
+
+
+def format_parted_pairs(
+    parts: DataFrame, template: ChatTemplate = ChatTemplate(), long_mark: str | None = None
+) -> DataFrame:
+    """``format_pairs`` for pairs that come as one row for each ``conv_id`` and ``part``.
+
+    Both sides must be cut after the same numbers of turns, as by ``gather_turns``; a side that has
+    ended is null or empty. Each ``conv_id`` has one fork. Its rows hold pieces, some empty, that
+    make up the prompt and the completions when joined in the order of ``part``, and a mask counts
+    from the start of its own piece. ``n_prompt_turns``, ``usable`` and the added ``n_parts`` are
+    those of the whole pair. ``long_mark`` may name a column that is true in all rows of pairs with
+    several parts, which spares the other rows the aggregate.
+    """
+    name = spare_name(parts, "whole")
+    forks = _forks(parts.where(F.col(long_mark)) if long_mark else parts, template)
+    whole, own = F.col(name), F.col("n_prompt_turns")
+    in_prompt = F.when(F.col("part") > whole["fork_part"], 0).otherwise(_shared_turns())
+    return (
+        look_up(parts, F.struct("conv_id"), forks, name)
+        .withColumn("n_prompt_turns", in_prompt)
+        .withColumns(_split_at(own, template))
+        .withColumn("n_prompt_turns", F.coalesce(whole["n_prompt_turns"], own))
+        .withColumn("usable", F.coalesce(whole["usable"], _both_learn()))
+        .withColumn("n_parts", F.coalesce(whole["n_parts"], F.lit(1)))
+        .drop(name)
+    )
+
+
+def _forks(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """By conversation, where the first turn differs, or else where both sides end."""
+
+    def place(at: Column) -> Column:
+        return F.struct("part", at.alias("at"))
+
+    def trained_place(turn: Column, at: Column) -> Column:
+        return F.when(turn["role"] == template.trained_role, place(at))
 
+    sides = _sides().values()
+    shared, size = _shared_turns(), F.greatest(*map(F.size, sides))
+    fork = F.coalesce(F.min(F.when(shared < size, place(shared))), F.max(place(size)))
+    one, other = (F.max(F.array_max(F.transform(turns, trained_place))) >= fork for turns in sides)
+    whole = F.struct(
+        fork["part"].alias("fork_part"),
+        (fork["part"].cast("bigint") * F.max(size) + fork["at"]).alias("n_prompt_turns"),
+        (one & other).eqNullSafe(True).alias("usable"),
+        F.count("*").alias("n_parts"),
+    )
+    return parts.groupBy(F.struct("conv_id")).agg(whole)
+
+
+def _sides() -> dict[str, Column]:
+    return {side: F.coalesce(side, F.array()) for side in ("chosen", "rejected")}
+
+
+def _shared_turns() -> Column:
     def alike(one: Column, other: Column) -> Column:
         texts = (F.coalesce(turn["text"], F.lit("")) for turn in (one, other))
         return one["role"].eqNullSafe(other["role"]) & F.equal_null(*texts)
 
-    same = F.array_append(F.zip_with(*sides.values(), alike), False)
-    shared = F.least(F.array_position(same, False) - 1, *map(F.size, sides.values()))
-    fork = F.col("n_prompt_turns")
+    sides = _sides().values()
+    same = F.array_append(F.zip_with(*sides, alike), False)
+    return F.least(F.array_position(same, False) - 1, *map(F.size, sides)).cast("int")
+
+
+def _split_at(fork: Column, template: ChatTemplate) -> dict[str, Column]:
+    sides = _sides()
     added = {"prompt": template.render(F.slice(sides["chosen"], 1, fork))}
     for side, turns in sides.items():
         rest = F.slice(turns, fork + 1, F.size(turns))
         added |= {f"{side}_completion": template.render(rest), f"{side}_mask": template.mask(rest)}
-    return (
-        pairs.withColumn("n_prompt_turns", shared.cast("int"))
-        .withColumns(added)
-        .withColumn("usable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
-    )
+    return added
 
 
-def gather_turns(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
+def _both_learn() -> Column:
+    return (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
+
+
+def gather_turns(
+    turns: DataFrame, max_turns: int = MAX_TURNS, long_mark: str | None = None
+) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part``, ``turns``.
 
     A conversation of more than ``max_turns`` is sorted across tasks and comes in consecutive parts,
-    numbered from 0. A repeated row counts once. Null turn numbers come last, and different rows of
-    one number are ordered by a hash. Rows without a ``conv_id`` form one conversation.
+    numbered from 0. They are no conversations of their own: use ``format_parted_pairs`` on them.
+    ``long_mark`` names a column to add, true where a conversation has more rows than that.
+
+    A repeated row counts once. Null turn numbers come last, and different rows of one number are
+    ordered by a hash. Rows without a ``conv_id`` form one conversation.
     """
     turns = turns.select("conv_id", "turn", "role", "text")
     conversation, size = F.struct("conv_id"), spare_name(turns, "size")
@@ -97,7 +165,9 @@ def gather_turns(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
     order = F.struct(F.isnull("turn"), "turn", F.xxhash64("role", "text"))
     marked = look_up(turns, conversation, outsized, size).withColumn("order", order)
     numbered = ranked(marked.where(F.col(size).isNotNull()).distinct(), ["conv_id"], ["order"], "n")
-    parted = marked.where(F.col(size).isNull()).withColumn("n", F.lit(1)).union(numbered)
+    short = marked.where(F.col(size).isNull()).withColumns({"n": F.lit(1), "long": F.lit(False)})
+    parted = short.union(numbered.withColumn("long", F.lit(True)))
     ordered = F.sort_array(F.collect_set(F.struct("order", F.struct("role", "text").alias("said"))))
     part = F.expr(f"(n - 1) DIV {max_turns}").alias("part")
-    return parted.groupBy("conv_id", part).agg(ordered["said"].alias("turns"))
+    gathered = parted.groupBy("conv_id", part, "long").agg(ordered["said"].alias("turns"))
+    return gathered.withColumnRenamed("long", long_mark) if long_mark else gathered.drop("long")

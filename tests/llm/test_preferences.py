@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelrisk.llm.preferences import ChatTemplate, format_pairs, gather_turns
+from panelrisk.llm.preferences import ChatTemplate, format_pairs, format_parted_pairs, gather_turns
 from tests.llm.corpus import in_order
 from tests.support import frame, plan_of, rows_of
 
@@ -50,6 +50,32 @@ def test_equal_nested_unrelated_and_missing_conversations(spark):
     assert found == list(expected)
 
 
+def test_the_pieces_of_a_pair_in_parts_make_up_the_whole_pair(spark):
+    talk = [("system", "Be brief"), *[ASK, ANSWER] * 4]
+    others = [[*talk[:at], ("assistant", "5"), *talk[at + 1 :]] for at in range(len(talk))]
+    others += [[*talk[:at], *end] for at in range(len(talk) + 1) for end in ([], [FOLLOW_UP])]
+    pairs = [pair for other in others for pair in ((talk, other), (other, talk))]
+    rows = [
+        (n or None, at // 3, *(side[at : at + 3] or None for side in pair))
+        for n, pair in enumerate(pairs)
+        for at in range(0, max(map(len, pair)), 3)
+    ]
+    parts = spark.createDataFrame(rows, f"conv_id int, part int, chosen {TURNS}, rejected {TURNS}")
+    found = format_parted_pairs(parts, BRIEF).collect()
+
+    def learned(row, side):
+        return [row[f"{side}_completion"][start:stop] for start, stop in row[f"{side}_mask"]]
+
+    for whole in format_pairs(pairs_of(spark, *pairs), BRIEF).collect():
+        own = sorted((row for row in found if (row.conv_id or 0) == whole.n), key=lambda r: r.part)
+        facts = {(row.n_prompt_turns, row.usable, row.n_parts) for row in own}
+        assert facts == {(whole.n_prompt_turns, whole.usable, len(own))}
+        for text in ("prompt", "chosen_completion", "rejected_completion"):
+            assert "".join(row[text] for row in own) == whole[text]
+        for side in ("chosen", "rejected"):
+            assert [text for row in own for text in learned(row, side)] == learned(whole, side)
+
+
 def test_turns_are_gathered_in_order_once_and_in_bounded_parts(spark, many_tasks):
     rows = [(1, None, *FOLLOW_UP), (1, 9, *ANSWER), (1, -3, *ASK), (1, -3, *ASK)]
     rows += [(None, 0, None, None)]
