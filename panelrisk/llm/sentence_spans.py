@@ -3,25 +3,44 @@
 Every run of a few consecutive sentences is hashed. The hashes are aggregated over the whole corpus
 to find each span's first document and joined back, and sentences that any later occurrence covers
 are cut. Only hashes and offsets are shuffled to find them.
+
+A passage that starts and ends inside sentences may hold no such run, so all *windows* of a fixed
+number of words are compared too. A window's *anchor* is the least hash of its shorter runs of
+words, and neighbours with one anchor travel as one *stretch*. Equal windows have equal anchors, so
+windows are compared singly only where different stretches share an anchor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from panelrisk.functions.sql import columns
-from panelrisk.llm.arrays import as_lists, as_structs, hash_runs, owners, salted, seen_before
+from panelrisk.llm.arrays import (
+    as_lists,
+    as_structs,
+    bounds_of,
+    hash_runs,
+    hash_windows,
+    owners,
+    salted,
+    seen_before,
+)
 from panelrisk.llm.edits import cut_out, doc_key
-from panelrisk.llm.frames import join_summary
+from panelrisk.llm.frames import as_table, join_summary, look_up, release_shuffles
 from panelrisk.llm.texts import Spans, Texts, map_texts
+from panelrisk.storage import materialize
 
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 _CLOSERS = np.isin(np.arange(256), list(b"\"')]"))
 _SPANS = "array<struct<hash: bigint, check: int, start: int, stop: int, again: boolean>>"
+_STRETCHES = "array<struct<hash: bigint, anchor: bigint, start: int, stop: int, again: boolean>>"
+_IS_LATER = "again OR NOT doc.doc_id <=> first_id"
 
 
 @dataclass(frozen=True)
@@ -32,15 +51,20 @@ class SpanRule:
     ends early once it holds ``enough_words``, so that long sentences cannot hide a passage. Words
     are separated by ASCII white space and compared exactly. A sentence ends with its line, or with
     a word that ends in ``.``, ``!`` or ``?``, perhaps before a closing quote or bracket.
+
+    Any ``passage_words`` words in a row are a span as well, wherever their sentences end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    passage_words: int = 51
 
     def __post_init__(self):
         if self.sentences < 1 or not 0 < self.min_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and 0 < min_words <= enough_words")
+        if self.passage_words < 1:
+            raise ValueError("a passage needs a word")
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
         """Each text's spans: a 96-bit hash, a byte range, and whether the text had it before."""
@@ -88,21 +112,107 @@ def _sentence_edges(batch: Texts, words: Spans) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+class _Windows:
+    """Every run of ``width`` words in a batch of texts."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        self.batch, self.width = Texts(texts), width
+        self.words = self.batch.words()
+        self.firsts, counts = self.words.windows(width)
+        self.bounds = bounds_of(counts)
+        self.text = owners(self.bounds)
+        hashes, anchor_words = self.batch.hashes(self.words), -(-width // 4)
+        self.hashes = hash_windows(hashes, width)[self.firsts]
+        anchors = _sliding_min(hash_windows(hashes, anchor_words), width - anchor_words + 1)
+        self.anchors = anchors[self.firsts]
+        self.again = seen_before(salted(self.hashes, self.text))
+
+    def stretches(self) -> pa.ListArray:
+        """Each text's windows, joined while they agree in the anchor and in being new to it."""
+        is_edge = np.ones(len(self.text) + 1, bool)
+        changes = [own[1:] != own[:-1] for own in (self.text, self.anchors, self.again)]
+        is_edge[1:-1] = np.any(changes, axis=0)
+        edges = np.flatnonzero(is_edge)
+        return self._listed(edges[:-1], np.diff(edges))
+
+    def anchored_at(self, anchors: pa.ListArray) -> pa.ListArray:
+        """Each text's distinct windows that have one of its ``anchors``."""
+        given = pc.list_flatten(anchors).to_numpy().view(np.uint64)
+        wanted = salted(given, owners(bounds_of(pc.list_value_length(anchors).to_numpy())))
+        at = np.flatnonzero(np.isin(salted(self.anchors, self.text), wanted) & ~self.again)
+        return self._listed(at, np.ones_like(at))
+
+    def _listed(self, at: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+        firsts, text, bounds = self.firsts[at], self.text[at], self.batch.bounds
+        offsets = np.append(self.words.starts, len(self.batch.data))
+        ends = np.minimum(offsets[firsts + sizes - 1 + self.width], bounds[text + 1])
+        found = as_structs(
+            hash=hash_runs(self.hashes, at, sizes).view(np.int64),
+            anchor=self.anchors[at].view(np.int64),
+            start=(offsets[firsts] - bounds[text]).astype(np.int32),
+            stop=(ends - bounds[text]).astype(np.int32),
+            again=self.again[at],
+        )
+        return as_lists(np.searchsorted(at, self.bounds), found)
+
+
+def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of ``values[i:i + width]`` for every i at which a whole window starts."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from ``text`` every sentence that lies in a span seen before, with the space after it.
+    """Cut from ``text`` every word that lies in a span seen before, with the space after it.
 
-    Adds ``n_repeated_spans``, and ``removed_spans`` as byte ranges of the original text. "Before"
-    means earlier in the same text, or in a row with a smaller ``doc_id``; null ids come last. Rows
-    that tie for the smallest id, such as repeated rows, all keep the span. Null stays null, and a
-    text that is too short for a span stays as it is.
+    Adds ``n_repeated_spans``, the number of ranges found, which may overlap, and ``removed_spans``
+    as merged byte ranges of the original text. "Before" means earlier in the same text, or in a row
+    with a smaller ``doc_id``; null ids come last. Rows that tie for the smallest id, such as
+    repeated rows, all keep the span. Null stays null, and a text that is too short for a span stays
+    as it is.
     """
-    spans = docs.select(doc_key().alias("doc"), map_texts("text", rule.spans, _SPANS).alias("own"))
-    spans = spans.selectExpr("doc", "inline(own)")
+    passages = materialize(_later_passages(docs, rule.passage_words))
+    release_shuffles(docs.sparkSession)
+    sentences = _later(_ranges_of(docs, rule.spans, _SPANS), "hash", "check")
+    return cut_out(docs, sentences.union(passages), "n_repeated_spans")
+
+
+def _ranges_of(
+    docs: DataFrame, find: Callable[..., pa.Array], returns: str, *beside: str
+) -> DataFrame:
+    own = map_texts("text", find, returns, *beside)
+    return docs.select(doc_key().alias("doc"), own.alias("own")).selectExpr("doc", "inline(own)")
+
+
+def _later(spans: DataFrame, *keys: str) -> DataFrame:
+    """The ranges whose keys have been seen before."""
     repeated = (
-        spans.groupBy("hash", "check")
+        spans.groupBy(*keys)
         .agg(*columns(first_id="min(doc.doc_id)", uses="count(*)"))
         .where("uses > 1")
     )
-    uses = join_summary(spans, repeated, "hash", "check")
-    later = uses.where("again OR NOT doc.doc_id <=> first_id")
-    return cut_out(docs, later.select("doc", "start", "stop"), "n_repeated_spans")
+    return join_summary(spans, repeated, *keys).where(_IS_LATER).select("doc", "start", "stop")
+
+
+def _later_passages(docs: DataFrame, width: int) -> DataFrame:
+    """Ranges that cover exactly the windows of so many words that have been seen before."""
+    stretches = _ranges_of(docs, lambda texts: _Windows(texts, width).stretches(), _STRETCHES)
+    stretches = as_table(stretches, "stretches")
+    shared = stretches.groupBy("anchor").count().where("count > 1").select("anchor")
+    uses = materialize(join_summary(stretches, shared, "anchor"))
+    kinds = materialize(uses.groupBy("hash", "anchor").agg(*columns(first_id="min(doc.doc_id)")))
+    uses = uses.join(kinds, ["hash", "anchor"])
+    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
+    unsettled = join_summary(uses.where(f"NOT ({_IS_LATER})"), mixed, "anchor")
+    wanted = unsettled.groupBy("doc").agg(*columns(anchors="collect_set(anchor)"))
+    windows = _ranges_of(
+        look_up(docs.select("doc_id", "text"), doc_key(), wanted, "own").where("own IS NOT NULL"),
+        lambda texts, anchors: _Windows(texts, width).anchored_at(anchors),
+        _STRETCHES,
+        "own",
+    )
+    whole = uses.where(_IS_LATER).select("doc", "start", "stop")
+    return whole.union(_later(windows, "hash", "anchor"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import compress
 from random import Random
 
 import pytest
@@ -33,7 +34,14 @@ def without_repeats(texts: list[str], rule: SpanRule) -> list[list[str]]:
             span = tuple(sentences[at] for at in run)
             cut.update(run if span in seen else ())
             seen.add(span)
-        results.append([w for at, own in enumerate(sentences) if at not in cut for w in own])
+        said = [word for own in sentences for word in own]
+        kept = [at not in cut for at, own in enumerate(sentences) for _ in own]
+        for at in range(len(said) - rule.passage_words + 1):
+            passage = " ".join(said[at : at + rule.passage_words])
+            if passage in seen:
+                kept[at : at + rule.passage_words] = [False] * rule.passage_words
+            seen.add(passage)
+        results.append(list(compress(said, kept)))
     return results
 
 
@@ -56,6 +64,19 @@ def test_a_passage_stays_where_it_comes_first(spark):
     assert found[0][1] == [(len(a) + 1, len(a) + len(passage) + 2)]
 
 
+def test_a_passage_of_over_fifty_words_goes_wherever_its_sentences_end(spark):
+    source = [f"word{at}" + "." * (at in (30, 42, 54, 85, 150)) for at in range(200)]
+    texts, expected = [], []
+    for size in (50, 51, 60):
+        for start in range(1, 140, 7):
+            own = [f"{size}x{start}{word}" for word in source[start - 1 : start + size + 1]]
+            texts += [" ".join(own), " ".join(["Before", *own[1:-1], "after."])]
+            expected += [texts[-2], "Before after." if size > 50 else None]
+    found = in_order(remove_repeated_spans(numbered(spark, texts)), "text")
+    assert [text for text, own in zip(found, expected) if own] == list(filter(None, expected))
+    assert [text.split() for text in found] == without_repeats(texts, SpanRule())
+
+
 def test_rows_that_tie_for_the_first_id_all_keep_a_passage(spark):
     passage = prose(Random(5), 60)
     rows = [(1, passage), (1, passage), (1, f"So. {passage}"), (2, passage), (2, passage)]
