@@ -34,6 +34,7 @@ from panelrisk.llm.latent import (
     plain_words,
     terms_of,
 )
+from panelrisk.llm.sums import in_few_tasks
 from panelrisk.llm.texts import map_texts, valid_text
 from panelrisk.storage import materialize
 
@@ -141,9 +142,10 @@ def flag_contamination(
     """
     found = [docs.limit(0).select(text_key(), F.inline(F.lit(None).cast(_list_of(_MATCH))))]
     if passages := list(_item_passages(benchmark, answer_column)):
-        idf = inverse_frequencies(docs)
+        corpus = in_few_tasks(docs)
+        idf = inverse_frequencies(corpus)
         blocks = batched((p for p in passages if idf[terms_of(p.words)].any()), block_passages)
-        found += [materialize(_search(docs, block, idf, rule)) for block in blocks]
+        found += [materialize(_search(docs, corpus, block, idf, rule)) for block in blocks]
     best = columns(cosine="max(cosine)", overlap="max(overlap)", has_answer="max(has_answer)")
     leaks = (
         reduce(DataFrame.union, found)
@@ -187,15 +189,22 @@ def _item_passages(benchmark: DataFrame, answer_column: str | None) -> Iterator[
 
 
 def _search(
-    docs: DataFrame, passages: Sequence[ItemPassage], idf: np.ndarray, rule: LeakRule
+    docs: DataFrame,
+    corpus: DataFrame,
+    passages: Sequence[ItemPassage],
+    idf: np.ndarray,
+    rule: LeakRule,
 ) -> DataFrame:
-    """The confirmed matches of one block of the benchmark, by the key of the text."""
+    """The confirmed matches of one block of the benchmark, by the key of the text.
+
+    ``corpus`` holds the texts of ``docs``, in the partitions that the latent space is summed over.
+    """
     used = [terms_of(passage.words) for passage in passages]
     terms = np.unique(np.concatenate(used))
     vectors = np.array([np.isin(terms, own) for own in used]) * idf[terms]
     norms = np.linalg.norm(vectors, axis=1)
     vectors /= norms[:, None]
-    space = fit_latent_space(docs, idf, terms, vectors, len(passages) + _SPARE_RANK)
+    space = fit_latent_space(corpus, idf, terms, vectors, len(passages) + _SPARE_RANK)
     # What the projection loses of a query is made up for, so that a copy keeps its true cosine.
     latent = vectors @ space.basis
     latent /= np.square(latent).sum(axis=1, keepdims=True)

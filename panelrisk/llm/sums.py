@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,22 @@ from pyspark.sql import functions as F
 from panelrisk.llm.arrays import as_lists
 from panelrisk.llm.texts import slices, valid_text
 
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 16 << 20, 128 << 20
 _PIECE_SIZE = 1 << 13
 
 
+def in_few_tasks(docs: DataFrame) -> DataFrame:
+    """The column ``text`` merged to a partition per core, as far as that gives each 16 to 128 MB.
+
+    A task of ``sum_over_tasks`` shuffles a whole array however little it has read. This keeps the
+    shuffle in proportion to the text, whatever the number of files or partitions that it came in.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, size // _LEAST_TASK_BYTES), ceil(size / _MOST_TASK_BYTES), 1)
+    return docs.select("text").coalesce(tasks)
+
+
 def sum_over_tasks(
     rows: DataFrame, fold: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:
