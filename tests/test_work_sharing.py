@@ -34,3 +34,9 @@ def test_a_cohort_stored_in_one_part_is_explained_by_all_cores(spark, odd_data,
     model, catalog = inputs.supplied_model(), inputs.catalog()
     watchlists.explained_watchlists(scored, model, catalog, inputs.register())
     assert tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_a_fit_of_middling_size_is_not_cut_into_small_blocks(spark):
+    data, sizes = numbered_rows(spark, 100), {FINAL: 60_000}
+    blocks = boosting._packed(data, sizes, lambda fit, _, y: {"y": y}, BoostingSettings())
+    assert (blocks.tasks, blocks.per_fit) == (1, 1)
