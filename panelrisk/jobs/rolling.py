@@ -52,7 +52,10 @@ def backtest(
     )
     years, carried = range(first, max(origins) + 1), [LABEL, "origin"]
     matrix = materialize(features.feature_matrix(members, model_ready, enrollment, years, carried))
-    fits = (partial(_scored, matrix, origin, settings) for origin in origins)
+    # The fits share the cluster by the number of cohorts that each learns from.
+    loads = [max(origin - study.horizon - first + 1, 1) for origin in origins]
+    shares = (replace(settings, core_share=settings.core_share * n / sum(loads)) for n in loads)
+    fits = (partial(_scored, matrix, origin, own) for origin, own in zip(origins, shares))
     scored = side_by_side(workspace.spark, *fits)
 
     exits = labels.with_exit(labels.history(model_ready, edition(editions, study.last_year)))

@@ -40,3 +40,24 @@ def test_a_fit_of_middling_size_is_not_cut_into_small_blocks(spark):
     data, sizes = numbered_rows(spark, 100), {FINAL: 60_000}
     blocks = boosting._packed(data, sizes, lambda fit, _, y: {"y": y}, BoostingSettings())
     assert (blocks.tasks, blocks.per_fit) == (1, 1)
+
+
+def test_a_fit_takes_its_share_of_the_cores_and_loads_them_equally(spark):
+    data, settings = numbered_rows(spark, 100), replace(BoostingSettings(), core_share=0.5)
+    blocks = boosting._packed(data, {FINAL: 8_000_000}, lambda fit, _, y: {"y": y}, settings)
+    assert blocks.tasks == cores_per_fit(data, 1, 0.5)
+    assert blocks.tasks == (spark.sparkContext.defaultParallelism + 1) // 2
+    assert blocks.per_fit % blocks.tasks == 0
+
+
+def test_the_years_of_a_backtest_share_the_cores(spark, odd_data, workspace, monkeypatch):
+    inputs, shares, fit = Inputs(spark, odd_data), [], boosting.fit_boosted_trees
+    monkeypatch.setattr(
+        boosting,
+        "fit_boosted_trees",
+        lambda data, fits, own: shares.append(own.core_share) or fit(data, fits, own),
+    )
+    tables = inputs.model_ready(), inputs.enrollment(), inputs.editions()
+    stump = BoostingSettings(trees=1, max_leaves=2)
+    rolling.backtest(*tables, workspace, [2018, 2020], settings=stump)
+    assert sorted(shares) == [0.25, 0.75]
