@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 
@@ -275,3 +276,18 @@ def test_a_fold_without_training_rows_or_positives_still_gets_scores(spark, plan
     fits = network.fit_networks(data, FEW_EPOCHS)
     assert (fits[0].aucs, fits[0].best_epoch) == ([None] * 4, 1)
     assert {row.p for row in network.with_held_out_scores(data, fits, "p").collect()} == {0.5}
+
+
+def test_scoring_never_holds_the_hidden_layers_of_a_whole_batch():
+    random = np.random.default_rng(0)
+    model = Network(NetworkSettings(), np.zeros(2), np.zeros(2), np.ones(2))
+    weights = random.normal(size=model.initial_state()["weights"].shape)
+    signal = distinct = random.normal(size=(101, 2))
+    for kernel, bias in model.layers(weights):
+        signal = np.maximum(expected := signal @ kernel + bias, 0)
+    tracemalloc.start()
+    margins = model.margins([weights], np.tile(distinct, (200, 1)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_allclose(margins[:101], expected)
+    assert len(np.unique(margins)) == 101 and peak < len(margins) * 64 * 8
