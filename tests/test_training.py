@@ -291,3 +291,15 @@ def test_scoring_never_holds_the_hidden_layers_of_a_whole_batch():
     tracemalloc.stop()
     np.testing.assert_allclose(margins[:101], expected)
     assert len(np.unique(margins)) == 101 and peak < len(margins) * 64 * 8
+
+
+def test_an_epoch_makes_no_copy_of_its_block():
+    model = Network(NetworkSettings(), np.zeros(37), np.zeros(37), np.ones(37))
+    inputs = np.random.default_rng(0).standard_normal((32_768, 37), np.float32)
+    block = {"inputs": inputs, "labels": np.float32(inputs[:, 0] > 0)}
+    block["row_weights"] = np.ones_like(block["labels"])
+    tracemalloc.start()
+    state = model.train_on(block, model.initial_state(), 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert state["steps"] == 64 and peak < inputs.nbytes
