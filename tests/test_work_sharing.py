@@ -61,3 +61,15 @@ def test_the_years_of_a_backtest_share_the_cores(spark, odd_data, workspace, mon
     stump = BoostingSettings(trees=1, max_leaves=2)
     rolling.backtest(*tables, workspace, [2018, 2020], settings=stump)
     assert sorted(shares) == [0.25, 0.75]
+
+
+def test_a_large_fold_that_trains_longest_still_has_many_tasks(spark):
+    settings, sizes = NetworkSettings(), dict.fromkeys(FOLDS, 2_000_000)
+    blocks = Blocks.pack(
+        numbered_rows(spark, 100),
+        sizes,
+        settings.rows_per_block,
+        lambda fit, _, y: {"y": y},
+        settings.blocks_per_task,
+    )
+    assert blocks.tasks >= 8
