@@ -146,3 +146,21 @@ def test_watchlists_from_the_supplied_model(results, expected, odd_data):
         actual_closed_by_2024=[None if pd.isna(label) else label == 1 for label in rows[LABEL]],
     )
     assert_same(results["stored_model_watchlists"], rows, KEYS)
+
+
+def test_a_long_path_is_solved_once_for_each_way_of_following_it(monkeypatch):
+    nodes = sorted(chain(NAMES), key=lambda node: node["node_no"])
+    for node in nodes:
+        node["feature"] = trees.LEAF if node["is_leaf"] else NAMES.index(node["feature"])
+    tree = np.array([tuple(node[name] for name in trees.NODE.names) for node in nodes], trees.NODE)
+    ensemble, rows = trees.Ensemble(NAMES, [tree]), np.random.default_rng(0).random((5, len(NAMES)))
+    expected = np.tile(explanation.shapley_values(ensemble, rows), (200, 1))
+    solve, cases = explanation._product_shapley, []
+    monkeypatch.setattr(
+        explanation,
+        "_product_shapley",
+        lambda shares, ways, points: cases.append(ways.shape[1]) or solve(shares, ways, points),
+    )
+    found = explanation.shapley_values(ensemble, np.tile(rows, (200, 1)))
+    np.testing.assert_array_equal(found, expected)
+    assert max(cases) == 256
