@@ -4,12 +4,16 @@ Rows start in round-robin order. In each sweep, a linked row asks to move to the
 most of its neighbours. Two shards swap as many rows as both have on offer, and further rows are
 admitted while the target has room (after Ugander and Backstrom, 2013). Rows without links fill
 what room is left. Everything here is built-in Spark SQL.
+
+A sweep is many short steps over a few numbers per row. Their tasks are counted by those rows: the
+session's shuffle partitions are meant for whole texts, and starting them would outweigh the work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +28,7 @@ from panelrisk.storage import materialize
 MAX_SHARDS = 2048
 SWEEPS = 6
 _GROUP_WEIGHT = 1024
+_ROWS_PER_TASK = 500_000
 _ROUTE = ("shard", "target")
 
 
@@ -49,12 +54,14 @@ def assign_shards(
         F.xxhash64(id_column, *keys).alias("draw"),
         F.spark_partition_id().alias("origin"),
     )
-    nodes = ranked(packed, [], ["draw", "origin"], "node")
+    tasks = _tasks(rows)
+    nodes = ranked(packed, [], ["draw", "origin"], "node", tasks)
     capacities = _capacities(nodes.count(), shards)
-    labels = propagate_labels(_group_links(nodes), capacities, sweeps)
-    unlinked = nodes.select("node").join(labels, "node", "left_anti")
-    placed = labels.union(_fill(unlinked, labels, capacities))
-    slotted = nodes.join(ranked(placed, ["shard"], ["node"], "place"), "node")
+    keyed = nodes.select("node", "keys").coalesce(tasks)
+    labels = propagate_labels(_group_links(keyed, tasks), capacities, sweeps)
+    unlinked = keyed.select("node").join(labels, "node", "left_anti").coalesce(tasks)
+    placed = labels.union(_fill(unlinked, labels, capacities, tasks))
+    slotted = nodes.join(ranked(placed, ["shard"], ["node"], "place", tasks), "node")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("place") - 1)
     return slotted.select(row.alias("row")).select("row.*")
 
@@ -74,13 +81,16 @@ def propagate_labels(
     """
     both_ways = "stack(2, one, two, two, one) AS (node, other)"
     edges = materialize(links.toDF("one", "two", "weight").selectExpr(both_ways, "weight"))
+    tasks = _tasks(edges)
+    edges = edges.coalesce(tasks)
     labels = derive(edges.select("node").distinct(), shard=f"int((node - 1) % {len(capacities)})")
     for number in range(sweeps):
-        wishes = materialize(_wishes(edges, as_table(labels, "labels"), number))
+        stored = as_table(labels.coalesce(tasks), "labels")
+        wishes = materialize(_wishes(edges, stored, number, tasks))
         labels = wishes.select("node", "shard")
         if wishes.where("restless").isEmpty():
             break
-        movers = ranked(wishes.where("gain > 0"), _ROUTE, [F.desc("gain"), "node"], "n")
+        movers = ranked(wishes.where("gain > 0"), _ROUTE, [F.desc("gain"), "node"], "n", tasks)
         moved = attach_summary(movers, _quotas(wishes, capacities), _ROUTE)
         labels = moved.selectExpr("node", "if(n <= quota, target, shard) AS shard").union(
             wishes.where("gain <= 0").select("node", "shard")
@@ -92,27 +102,35 @@ def _capacities(rows: int, shards: int) -> list[int]:
     return [rows // shards + (shard < rows % shards) for shard in range(shards)]
 
 
-def _group_links(nodes: DataFrame) -> DataFrame:
+def _tasks(rows: DataFrame) -> int:
+    """One task for each core, and more where they would get over ``_ROWS_PER_TASK`` rows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, ceil(rows.count() / _ROWS_PER_TASK))
+
+
+def _group_links(nodes: DataFrame, tasks: int) -> DataFrame:
     """A star for each group. All weigh about the same, so a giant cannot crowd out small ones."""
     members = nodes.selectExpr("node", "explode(array_compact(keys)) AS key")
     groups = members.groupBy("key").agg(*columns(hub="min(node)", others="count(*) - 1"))
-    spokes = join_summary(members, groups.where("others > 0"), "key").where("node != hub")
+    shared = groups.where("others > 0").coalesce(tasks)
+    spokes = join_summary(members, shared, "key").where("node != hub").coalesce(tasks)
     return spokes.selectExpr("node", "hub", f"ceil({_GROUP_WEIGHT} / others)")
 
 
-def _wishes(edges: DataFrame, labels: DataFrame, number: int) -> DataFrame:
+def _wishes(edges: DataFrame, labels: DataFrame, number: int, tasks: int) -> DataFrame:
     """Each node's ``shard``, its best ``target``, and the ``gain`` in weight from moving there.
 
     Two neighbours that followed each other would only trade places. So nodes follow smaller nodes
     in even sweeps and larger ones in odd sweeps. A node is ``restless`` if either would gain.
     """
     leads = "other > node" if number % 2 else "other < node"
-    around = edges.join(labels.withColumnRenamed("node", "other"), "other")
+    around = edges.join(labels.withColumnRenamed("node", "other"), "other").coalesce(tasks)
     pulls = (
         around.selectExpr("node", "shard", "weight", f"{leads} AS leads", "false AS home")
         .union(labels.selectExpr("node", "shard", "0", "false", "true"))
         .groupBy("node", "shard")
         .agg(*columns(pull="sum(weight)", leads="bool_or(leads)", home="bool_or(home)"))
+        .coalesce(tasks)
     )
     offer = f"struct(pull, hash(shard, {number}) AS draw, shard)"
     best = pulls.groupBy("node").agg(
@@ -123,7 +141,7 @@ def _wishes(edges: DataFrame, labels: DataFrame, number: int) -> DataFrame:
             offer=f"max(if(leads, {offer}, NULL))",
         )
     )
-    return best.selectExpr(
+    return best.coalesce(tasks).selectExpr(
         "node",
         "shard",
         "offer.shard AS target",
@@ -155,9 +173,12 @@ def _quotas(wishes: DataFrame, capacities: Sequence[int]) -> DataFrame:
     )
 
 
-def _fill(unlinked: DataFrame, labels: DataFrame, capacities: Sequence[int]) -> DataFrame:
+def _fill(
+    unlinked: DataFrame, labels: DataFrame, capacities: Sequence[int], tasks: int
+) -> DataFrame:
     """Deal the nodes without links into the room that the linked ones have left."""
-    loads = dict(collect_at_most(labels.groupBy("shard").count(), MAX_SHARDS, "the list of shards"))
+    counts = labels.groupBy("shard").count().coalesce(tasks)
+    loads = dict(collect_at_most(counts, MAX_SHARDS, "the list of shards"))
     rooms = (capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities))
     shard = f"size(filter({array_of(accumulate(rooms))}, last -> last < place))"
-    return ranked(unlinked, [], ["node"], "place").select("node", *columns(shard=shard))
+    return ranked(unlinked, [], ["node"], "place", tasks).select("node", *columns(shard=shard))

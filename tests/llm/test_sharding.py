@@ -66,3 +66,20 @@ def test_there_may_be_more_shards_than_rows_but_not_none(spark):
     assert_even_and_gapless(sharding.assign_shards(docs, 5, sweeps=2).toPandas(), 5)
     with pytest.raises(ValueError, match="number of shards"):
         sharding.assign_shards(docs, 0)
+
+
+def test_many_shuffle_partitions_do_not_multiply_the_tasks_of_a_sweep(spark, many_tasks, configure):
+    # The group is larger than a shard, so it never comes to rest and every sweep runs.
+    docs = numbered(spark, ["hot"] * 150 + [f"text {number % 70}" for number in range(150)])
+    expected = rows_of(sharding.assign_shards(docs, 8, sweeps=3))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    partitions = 12 * context.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    context.setLocalProperty("spark.jobGroup.id", "sharding")
+    try:
+        assert rows_of(sharding.assign_shards(docs, 8, sweeps=3)) == expected
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("sharding"))
+    stages = filter(None, map(tracker.getStageInfo, {s for job in jobs for s in job.stageIds}))
+    assert 0 < sum(stage.numCompletedTasks > partitions / 2 for stage in stages) <= 16
