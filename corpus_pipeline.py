@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from panelrisk.llm import bpe, decontamination, jaccard, language, line_templates
 from panelrisk.llm.tables import rank_file, read_table
 from panelrisk.session import build_session
-from panelrisk.storage import new_folder
+from panelrisk.storage import materialize, new_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -66,7 +66,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no tokens, and decodes as the empty text.
     """
     vocabulary = bpe.Vocabulary.read(rank_file())
-    return bpe.check_round_trip(bpe.encode(docs, vocabulary), vocabulary)
+    # In one task, the two steps would each take a Python worker, which the executor then keeps.
+    return bpe.check_round_trip(materialize(bpe.encode(docs, vocabulary)), vocabulary)
 
 
 STAGES: list[tuple[str, Stage]] = [

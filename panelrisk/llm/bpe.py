@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.arrays import as_lists, bounds_of, hash_bytes, ranges
+from panelrisk.llm.arrays import as_lists, bounds_of, hash_bytes, ranges, release_memory
 from panelrisk.llm.perfect_hash import PerfectHash
 from panelrisk.llm.texts import bytes_of, map_texts, valid_text
 
@@ -179,5 +179,6 @@ def _decoded(vocabulary: Vocabulary) -> Column:
         for batch in batches:
             for start in range(0, len(batch), _DECODED_ROWS):
                 yield joined(batch.slice(start, _DECODED_ROWS))
+        release_memory()
 
     return F.arrow_udf(token_bytes, "binary")("token_ids")

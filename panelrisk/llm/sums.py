@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrisk.llm.arrays import as_lists
+from panelrisk.llm.arrays import as_lists, release_memory
 from panelrisk.llm.texts import slices, valid_text
 
 _LEAST_TASK_BYTES, _MOST_TASK_BYTES = 16 << 20, 128 << 20
@@ -43,6 +43,7 @@ def sum_over_tasks(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = fold(batch[part] for batch in batches for part in slices(batch["text"]))
+        release_memory()
         yield pa.record_batch({"start": bounds[:-1], "own": as_lists(bounds, own.astype("f4"))})
 
     sums = (

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelrisk.llm.arrays import bounds_of, hash_bytes, ranges
+from panelrisk.llm.arrays import bounds_of, hash_bytes, ranges, release_memory
 
 SLICE_BYTES = 1 << 20
 LINE_FEED = 0x0A
@@ -109,6 +109,7 @@ def map_texts(text: str, compute: Callable[..., pa.Array], returns: str, *beside
             arrays = batch if beside else (batch,)
             for part in slices(arrays[0]):
                 yield compute(*(array[part] for array in arrays))
+        release_memory()
 
     # The mark keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(by_slices, returns).asNondeterministic()(valid_text(text), *beside)

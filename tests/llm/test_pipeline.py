@@ -13,8 +13,8 @@ import corpus_pipeline
 from panelrisk.llm import bpe
 from panelrisk.llm.tables import SCHEMAS, rank_file
 from panelrisk.sources.tables import table_path
-from tests.llm.corpus import AWKWARD_TEXTS, edited, prose, with_bystanders
-from tests.support import frame, rows_of, stored
+from tests.llm.corpus import AWKWARD_TEXTS, edited, numbered, prose, with_bystanders
+from tests.support import frame, plan_of, rows_of, stored
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,22 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, tmp_path, is_empty):
 def test_documents_are_not_lost_because_none_states_its_language(spark):
     docs = frame(spark, SCHEMAS["documents"], [(1, "some words"), (2, "12"), (3, None)])
     assert rows_of(corpus_pipeline.keep_identified_languages(spark, docs, ""), "doc_id") == [(1,)]
+
+
+def test_no_task_of_tokenizing_needs_two_python_workers(spark, monkeypatch):
+    docs, plans = numbered(spark, AWKWARD_TEXTS), []
+    checkpoint = type(docs).checkpoint
+    monkeypatch.setattr(
+        type(docs), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)
+    )
+    tokenized = corpus_pipeline.tokenize(spark, docs, "")
+    assert [plan.count("ArrowEvalPython") for plan in (*plans, plan_of(tokenized))] == [1, 1]
+    assert rows_of(tokenized, "round_trips") == [(True,)] * len(AWKWARD_TEXTS)
+
+
+@pytest.mark.parametrize("module", ["texts", "bpe"])
+def test_workers_release_their_memory_after_a_task(spark, monkeypatch, tmp_path, module):
+    mark = tmp_path / "released"
+    monkeypatch.setattr(f"panelrisk.llm.{module}.release_memory", lambda: mark.touch())
+    corpus_pipeline.tokenize(spark, numbered(spark, ["some words"]), "").collect()
+    assert mark.exists()
