@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 
 from panelrisk.jobs import rolling
+from panelrisk.models import blocks as blocks_module
 from panelrisk.models import boosting, explanation, trees
 from panelrisk.models.blocks import Blocks, TrainingSet, cores_per_fit
 from panelrisk.models.boosting import BoostingSettings
@@ -73,3 +74,23 @@ def test_a_large_fold_that_trains_longest_still_has_many_tasks(spark):
         settings.blocks_per_task,
     )
     assert blocks.tasks >= 8
+
+
+def test_the_fits_are_dealt_whole_blocks_of_their_own_rows(spark, monkeypatch):
+    data, fits, dealt = numbered_rows(spark, 1000), [FINAL, *FOLDS], []
+    deal = blocks_module._one_task_per_part
+    monkeypatch.setattr(
+        blocks_module,
+        "_one_task_per_part",
+        lambda rows, *others: dealt.append(rows.count()) or deal(rows, *others),
+    )
+    blocks = Blocks.pack(
+        replace(data, features=["id"]),
+        dict.fromkeys(fits, 1000),
+        250,
+        lambda fit, matrix, _: {"ids": matrix[:, 0].tolist()},
+        blocks_per_task=2,
+    )
+    assert dealt == [len(fits) * blocks.per_fit]
+    held = blocks.aggregate(lambda _, block: block, lambda _, total: sorted(total["ids"]))
+    assert held == {fit: [n for n in range(1000) if n % 5 != fit] for fit in fits}
