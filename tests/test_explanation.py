@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from panelrisk.models import explanation, trees
+from panelrisk.models.splits import with_leaves
 from panelrisk.plans.features import FEATURES
 from panelrisk.plans.study import LABEL
 from tests import brute_force
@@ -164,3 +165,20 @@ def test_a_long_path_is_solved_once_for_each_way_of_following_it(monkeypatch):
     found = explanation.shapley_values(ensemble, np.tile(rows, (200, 1)))
     np.testing.assert_array_equal(found, expected)
     assert max(cases) == 256
+
+
+def test_rows_that_a_tree_treats_alike_are_explained_once(monkeypatch):
+    random = np.random.default_rng(0)
+    splits = [(n, n % 3, random.integers(1, 6) / 6, n % 2 == 0, 0, 0) for n in range(1, 64)]
+    leaves = [(n, trees.LEAF, 0, False, 0, 0) for n in range(64, 128)]
+    bare = np.array(splits + leaves, trees.NODE)
+    tree = with_leaves(bare, random.normal(size=64), random.integers(1, 50, 64))
+    ensemble, rows = trees.Ensemble(NAMES[:3], [tree]), random.random((5000, 3))
+    rows[random.random(rows.shape) < 0.1] = np.nan
+    expected = [explanation.shapley_values(ensemble, row[None])[0] for row in rows[:100]]
+    look_up, sizes = explanation._patterns, []
+    monkeypatch.setattr(
+        explanation, "_patterns", lambda follows: sizes.append(follows.shape[1]) or look_up(follows)
+    )
+    np.testing.assert_array_equal(explanation.shapley_values(ensemble, rows)[:100], expected)
+    assert max(sizes) <= 7**3
